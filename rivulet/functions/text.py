@@ -104,3 +104,32 @@ def split_column(col, sep: str | None = None, element_type: str = "string") -> C
     if element_type == "string":
         return arr
     return F.transform(arr, lambda x: x.try_cast(element_type))
+
+
+# Spark's default English stop-word list (StopWordsRemover "english"), 181 words in its order.
+ENGLISH_STOP_WORDS = (
+    "i me my myself we our ours ourselves you your yours yourself yourselves he him his himself she her hers "
+    "herself it its itself they them their theirs themselves what which who whom this that these those am is "
+    "are was were be been being have has had having do does did doing a an the and but if or because as until "
+    "while of at by for with about against between into through during before after above below to from up "
+    "down in out on off over under again further then once here there when where why how all any both each few "
+    "more most other some such no nor not only own same so than too very s t can will just don should now i'll "
+    "you'll he'll she'll we'll they'll i'd you'd he'd she'd we'd they'd i'm you're he's she's it's we're "
+    "they're i've we've you've they've isn't aren't wasn't weren't haven't hasn't hadn't don't doesn't didn't "
+    "won't wouldn't shan't shouldn't mustn't can't couldn't cannot could here's how's let's ought that's "
+    "there's what's when's where's who's why's would"
+).split()
+
+
+def remove_stop_words(tokens, stop_words=ENGLISH_STOP_WORDS) -> Column:
+    """Drop stop words from a token array, keeping order and repeats."""
+    stop = F.array(*[F.lit(w) for w in stop_words])
+    return F.filter(_col(tokens), lambda t: ~F.array_contains(stop, t))
+
+
+def ngrams(tokens, n: int = 2) -> Column:
+    """Consecutive ``n``-token sequences joined by one space."""
+    t = _col(tokens)
+    idx = F.sequence(F.lit(0), F.size(t) - n)
+    grams = F.transform(idx, lambda i: F.array_join(F.slice(t, i + 1, n), " "))
+    return F.when(F.size(t) >= n, grams).otherwise(F.array().cast("array<string>"))
