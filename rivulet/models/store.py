@@ -36,10 +36,15 @@ def version_path(store: str, version: int) -> str:
 
 
 def publish_model(spark: SparkSession, model, store: str) -> int:
-    """Save ``model`` as the next version, then mark it current. Returns the version."""
+    """Save an MLlib ``model`` as the next version, then mark it current. Returns the version."""
+    return publish_with(spark, store, lambda path: model.write().overwrite().save(path))
+
+
+def publish_with(spark: SparkSession, store: str, save) -> int:
+    """Publish any model: ``save(path)`` writes it, then the version is marked current."""
     latest = current_version(spark, store)
     version = 1 if latest is None else latest + 1
-    model.write().overwrite().save(version_path(store, version))
+    save(version_path(store, version))
     spark.createDataFrame([(version, time.time())], "version long, published_at double").coalesce(1) \
         .write.mode("append").parquet(os.path.join(store, POINTER))
     return version
