@@ -80,6 +80,25 @@ def run_word_count(lines: DataFrame, output_path: str) -> None:
     counts.select(F.concat_ws("\t", "word", F.col("count").cast("string"))).write.mode("overwrite").text(output_path)
 
 
+def word_mapper(line):
+    """Mapper script: emit (word, 1) for every white-space separated word of a line."""
+    for w in (line or "").split():
+        yield w, 1
+
+
+def sum_reducer(key, values):
+    """Reducer script: add up a word's values (associative, so it also combines)."""
+    return sum(values)
+
+
+def script_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word count with caller-supplied mapper and reducer functions run on the workers."""
+    from rivulet.operators.udfs import map_then_reduce
+    lines = read_table(spark, data_dir, "socket_lines", ["value"])
+    out = map_then_reduce(lines, word_mapper, sum_reducer)
+    return out.select(F.col("key").alias("word"), F.col("value").alias("count"))
+
+
 INGEST_COLUMNS = ["reviewerID", "asin", "reviewerName", "helpful", "reviewText",
                   "overall", "summary", "unixReviewTime", "reviewTime"]
 
@@ -208,6 +227,8 @@ FROM (SELECT unnest(regexp_extract_all(value, '{WORD_REGEX_SQL}')) AS word FROM
 GROUP BY word
 """
 
+SCRIPT_WORD_COUNT_SQL = WORD_COUNT_SQL
+
 REVIEW_WORD_COUNT_SQL = f"""
 WITH v AS (SELECT value FROM review_lines WHERE json_valid(value)),
 t AS (SELECT value ->> '$.reviewText' AS text FROM v

@@ -123,3 +123,23 @@ def test_sample_fraction_within_bounds(spark, sf001):
     n = P.review_lines(spark, sf001).count()
     k = P.sample_review_lines(spark, sf001).count()
     assert abs(k - 0.1 * n) <= 4 * (0.09 * n) ** 0.5 + 1
+
+
+def test_script_word_count_equals_word_count(spark, sf001):
+    a = {r.word: r["count"] for r in P.script_word_count(spark, sf001).collect()}
+    b = {r.word: r["count"] for r in P.word_count(spark, sf001).collect()}
+    assert a == b
+
+
+def test_map_then_reduce_hot_key(spark):
+    from rivulet.operators.udfs import map_then_reduce
+    lines = spark.createDataFrame([("hot hot x",)] * 3000 + [(None,), ("",)], "value string").repartition(7)
+    got = {r.key: r.value for r in map_then_reduce(lines, P.word_mapper, P.sum_reducer, salt_buckets=4).collect()}
+    assert got == {"hot": 6000, "x": 3000}
+
+
+def test_custom_aggregate_mean_parts(spark):
+    from rivulet.operators.udfs import custom_aggregate
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 5.0)] * 10, "k string, v double").repartition(3)
+    got = {r.k: r.acc for r in custom_aggregate(df, "k", "v", 0.0, lambda a, v: a + v, lambda a, b: a + b).collect()}
+    assert got == {"a": 40.0, "b": 50.0}
