@@ -74,6 +74,8 @@ def _accumulate_block_pair(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def _heavy_pair_dots(r: DataFrame, block_size: int) -> DataFrame:
     """Dot products contributed by heavy users, accumulated per item-block pair."""
+    from rivulet.session import ship_package
+    ship_package(r.sparkSession)
     n_items = r.select("i").distinct().count()
     k = max(1, math.ceil(n_items / block_size))
     blocked = r.withColumn("blk", F.pmod(F.xxhash64("i"), F.lit(k)))

@@ -12,6 +12,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.session import ship_package
+
 
 def python_udf(fn, return_type):
     """A row-at-a-time Python function as a column function (Arrow-batched transfer)."""
@@ -30,6 +32,8 @@ def jvm_udf(spark, name: str, class_name: str, return_type=None) -> None:
 
 def map_partitions(df: DataFrame, fn, schema: str, setup=None) -> DataFrame:
     """Apply ``fn(pdf, state) -> pdf`` to every Arrow batch, with ``setup()`` run once per partition."""
+    ship_package(df.sparkSession)
+
     def run(batches):
         state = setup() if setup else None
         for pdf in batches:
@@ -39,10 +43,19 @@ def map_partitions(df: DataFrame, fn, schema: str, setup=None) -> DataFrame:
     return df.mapInPandas(run, schema)
 
 
-def _fold_groups(reducer, key_col: str, value_col: str):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        k = pdf[key_col].iloc[0]
-        return pd.DataFrame({key_col: [k], value_col: [reducer(k, list(pdf[value_col]))]})
+def _streaming_fold(reducer, schema: str, key_col: str = "key", value_col: str = "value"):
+    """A ``mapInPandas`` function folding every key's values as batches stream by.
+
+    Each key keeps one running value, so memory follows the number of keys in
+    the partition, never the number of values of a key.
+    """
+    def fold(batches):
+        acc: dict = {}
+        for pdf in batches:
+            for k, v in zip(pdf[key_col], pdf[value_col]):
+                acc[k] = reducer(k, [acc[k], v]) if k in acc else v
+        if acc:
+            yield pd.DataFrame({key_col: list(acc), value_col: list(acc.values())})
     return fold
 
 
@@ -55,29 +68,31 @@ def map_then_reduce(df: DataFrame, mapper, reducer, input_col: str = "value", ke
     must be associative and commutative (as a MapReduce combiner must be):
 
     1. map and combine inside each Arrow batch on the workers;
-    2. fold the combined partials per (key, salt) — a hot key is spread over
-       ``salt_buckets`` groups;
-    3. fold the at most ``salt_buckets`` partials left per key.
+    2. shuffle partials by (key, salt) and fold them as they stream in — a
+       hot key is spread over ``salt_buckets`` tasks;
+    3. shuffle the at most ``salt_buckets`` partials per key and fold again.
 
-    No group ever holds one value per input occurrence of a key.
+    Every fold keeps one running value per key, so no task ever holds all
+    values of a key.
     """
     schema = f"key {key_type}, value {value_type}"
+    ship_package(df.sparkSession)
 
     def map_and_combine(batches):
         for pdf in batches:
             acc: dict = {}
             for line in pdf[input_col]:
                 for k, v in mapper(line):
-                    acc.setdefault(k, []).append(v)
+                    acc[k] = reducer(k, [acc[k], v]) if k in acc else v
             if acc:
-                yield pd.DataFrame({"key": list(acc), "value": [reducer(k, vs) for k, vs in acc.items()]})
+                yield pd.DataFrame({"key": list(acc), "value": list(acc.values())})
 
+    fold = _streaming_fold(reducer, schema)
     partial = df.select(input_col).mapInPandas(map_and_combine, schema)
     # Partials of one map partition share a salt; a hot key spreads over partitions.
     salted = partial.withColumn("salt", F.pmod(F.spark_partition_id(), F.lit(salt_buckets)))
-    level1 = salted.groupBy("key", "salt").applyInPandas(
-        lambda pdf: _fold_groups(reducer, "key", "value")(pdf.drop(columns=["salt"])), schema)
-    return level1.groupBy("key").applyInPandas(_fold_groups(reducer, "key", "value"), schema)
+    level1 = salted.repartition("key", "salt").drop("salt").mapInPandas(fold, schema)
+    return level1.repartition("key").mapInPandas(fold, schema)
 
 
 def custom_aggregate(df: DataFrame, keys, value_col: str, zero, add, merge, result_type: str = "double") -> DataFrame:
@@ -89,6 +104,7 @@ def custom_aggregate(df: DataFrame, keys, value_col: str, zero, add, merge, resu
     keys = [keys] if isinstance(keys, str) else list(keys)
     key_schema = ", ".join(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys)
     schema = f"{key_schema}, acc {result_type}"
+    ship_package(df.sparkSession)
 
     def partials(batches):
         for pdf in batches:

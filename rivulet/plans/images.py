@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.hashing import hash_below
 from rivulet.models.scoring import argmax, dense_network_scorer
+from rivulet.session import ship_package
 from rivulet.sources.files import read_table
 
 
@@ -35,6 +36,7 @@ def classify_images(spark: SparkSession, data_dir: str, layers=None) -> DataFram
     Returns ``(vec_id, label, predicted, score)`` with ``score`` the winning
     class probability.
     """
+    ship_package(spark)
     emb = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding", "label"])
     if layers is None:
         layers = fit_softmax_network(emb.where(hash_below(5, 0.8, "vec_id")))

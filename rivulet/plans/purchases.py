@@ -304,6 +304,8 @@ def score_with_fitted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     the encoded features batch by batch.
     """
     from rivulet.models.scoring import linear_scorer
+    from rivulet.session import ship_package
+    ship_package(spark)
     coef = {r.term: r.coefficient for r in purchase_linear_regression(spark, data_dir).collect()}
     scorer = linear_scorer([coef[n] for n in FEATURES], coef["intercept"])
     e = encoded(purchases(spark, data_dir))

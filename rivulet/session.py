@@ -70,3 +70,24 @@ def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=eager)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``rivulet`` importable in Python workers (once per context).
+
+    Jobs that run Python on the executors (pandas UDFs, ``mapInPandas``,
+    ``applyInPandas``) need the package there. When it is not installed on
+    the cluster, a zip of the package is built on the driver and distributed
+    with ``addPyFile``.
+    """
+    import shutil
+
+    import rivulet
+    sc = spark.sparkContext
+    if getattr(sc, "_rivulet_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(rivulet.__file__))
+    build = tempfile.mkdtemp(prefix="rivulet-pyfiles-")
+    archive = shutil.make_archive(os.path.join(build, "rivulet"), "zip", os.path.dirname(pkg_dir), "rivulet")
+    sc.addPyFile(archive)
+    sc._rivulet_shipped = True
