@@ -271,15 +271,28 @@ def exact_quantile(df: DataFrame, col: str, p: float = 0.5) -> DataFrame:
 
 
 def correlation_matrix(df: DataFrame, cols) -> DataFrame:
-    """Pearson correlation of every ordered column pair over rows where both are set."""
-    rows = []
-    for a in cols:
-        for b in cols:
-            x = F.when(F.col(b).isNotNull(), F.col(a).cast("double"))
-            y = F.when(F.col(a).isNotNull(), F.col(b).cast("double"))
-            ok = (F.count(x) >= 2) & (F.var_samp(x) > 0) & (F.var_samp(y) > 0)
-            rows.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), F.when(ok, F.corr(x, y)).alias("corr")))
-    return df.agg(F.array(*rows).alias("a")).select(F.explode("a").alias("s")).select("s.*")
+    """Pearson correlation of every ordered column pair over rows where both are set.
+
+    Each row is unpivoted into one entry per unordered pair (diagonal
+    included) holding the two values when both are set; a small grouped
+    aggregate per pair (combined inside each task before the shuffle) gives
+    the correlation, which is mirrored for the reversed pairs. Null when a
+    pair has fewer than two rows or a zero variance.
+    """
+    cols = list(cols)
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    entries = F.array(*[F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"),
+                                 F.col(a).cast("double").alias("xv"), F.col(b).cast("double").alias("yv"))
+                        for a, b in pairs])
+    long = df.select(F.explode(entries).alias("e")).select("e.*").where(
+        F.col("xv").isNotNull() & F.col("yv").isNotNull())
+    stats = long.groupBy("x", "y").agg(F.count(F.lit(1)).alias("n"), F.var_samp("xv").alias("vx"),
+                                       F.var_samp("yv").alias("vy"), F.corr("xv", "yv").alias("c"))
+    ok = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
+    half = stats.select("x", "y", F.when(ok, F.col("c")).alias("corr"))
+    mirror = half.where(F.col("x") != F.col("y")).select(F.col("y").alias("x"), F.col("x").alias("y"), "corr")
+    names = df.sparkSession.createDataFrame([(a, b) for a in cols for b in cols], "x string, y string")
+    return names.join(half.unionByName(mirror), ["x", "y"], "left")
 
 
 # --- windows, sorts, limits and layout ----------------------------------------

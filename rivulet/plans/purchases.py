@@ -63,15 +63,8 @@ def purchase_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every ordered pair of numeric columns, over rows where both are set."""
-    p = purchases(spark, data_dir)
-    rows = []
-    for a in NUMERIC:
-        for b in NUMERIC:
-            x = F.when(F.col(b).isNotNull(), F.col(a).cast("double"))
-            y = F.when(F.col(a).isNotNull(), F.col(b).cast("double"))
-            ok = (F.count(x) >= 2) & (F.var_samp(x) > 0) & (F.var_samp(y) > 0)
-            rows.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), F.when(ok, F.corr(x, y)).alias("corr")))
-    return p.agg(F.array(*rows).alias("a")).select(F.explode("a").alias("s")).select("s.*")
+    from rivulet.operators.relational import correlation_matrix
+    return correlation_matrix(purchases(spark, data_dir), NUMERIC)
 
 
 def encoded(p: DataFrame) -> DataFrame:
