@@ -95,15 +95,16 @@ def shortest_paths(edges: DataFrame, source, target, max_len: int = 20) -> DataF
     visited = levels[0]
     found = False
     for depth in range(1, max_len + 1):
-        nxt = (pairs.join(levels[-1].withColumnRenamed("v", "src"), "src")
-               .select(F.col("dst").alias("v")).distinct()
-               .join(visited, "v", "left_anti"))
-        nxt = cut_lineage(nxt)
-        if nxt.isEmpty():
+        nxt = cut_lineage(pairs.join(levels[-1].withColumnRenamed("v", "src"), "src")
+                          .select(F.col("dst").alias("v")).distinct()
+                          .join(visited, "v", "left_anti"))
+        size, hits = nxt.agg(F.count(F.lit(1)), F.count(F.when(F.col("v") == int(target), 1))).first()
+        if size == 0:
             break
         levels.append(nxt)
-        visited = cut_lineage(visited.unionByName(nxt))
-        if not nxt.where(F.col("v") == int(target)).isEmpty():
+        # A union of checkpointed levels: its plan stays shallow without another checkpoint.
+        visited = visited.unionByName(nxt)
+        if hits:
             found = True
             break
     if not found:

@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rivulet.session import cut_lineage
+
 
 def latest_rating_per_pair(ratings: DataFrame, user: str = "userId", item: str = "movieId",
                            rating: str = "rating", ts: str = "timestamp") -> DataFrame:
@@ -96,7 +98,8 @@ def pair_dot_products(ratings: DataFrame, user: str = "userId", item: str = "mov
     """``(p1, p2, dot)`` for every item pair with ``p1 < p2`` rated by a common user."""
     r = ratings.select(F.col(user).alias("u"), F.col(item).alias("i"), F.col(rating).cast("double").alias("r"))
     sizes = r.groupBy("u").agg(F.count(F.lit(1)).alias("n"))
-    sized = r.join(sizes, "u")
+    # Both pair paths and the heavy-user test read this table: materialize it once.
+    sized = cut_lineage(r.join(sizes, "u"))
     light = _light_pair_dots(sized.where(F.col("n") <= heavy_threshold).drop("n"))
     heavy_rows = sized.where(F.col("n") > heavy_threshold).drop("n")
     if heavy_rows.isEmpty():

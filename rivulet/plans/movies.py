@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.hashing import hash_side
 from rivulet.operators import recommend as C
 from rivulet.operators.metrics import regression_metrics
-from rivulet.session import checkpoint_dir
+from rivulet.session import checkpoint_dir, cut_lineage
 from rivulet.sources.files import read_table
 
 SPLIT_SEED = 42
@@ -72,6 +72,16 @@ def reduced_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.latest_rating_per_pair(ratings(spark, data_dir))
 
 
+def reduced_ratings_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reduced ratings written once to the shared checkpoint folder.
+
+    The recommender reads them several times (pairs, norms, neighbours,
+    already-rated items); reading a checkpoint avoids repeating the
+    de-duplication shuffle for each.
+    """
+    return cut_lineage(reduced_ratings(spark, data_dir))
+
+
 def split_ratings(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED,
                   fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Deterministic train/test split by a seeded hash of ``seed:userId:movieId``."""
@@ -81,7 +91,7 @@ def split_ratings(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED,
 
 
 def _sides(spark, data_dir):
-    s = split_ratings(spark, data_dir)
+    s = cut_lineage(split_ratings(spark, data_dir))
     train = s.where(F.col("side") == "train").drop("side")
     test = s.where(F.col("side") == "test").drop("side")
     return train, test
@@ -89,19 +99,19 @@ def _sides(spark, data_dir):
 
 def item_similarity(spark: SparkSession, data_dir: str, top_n: int = 20) -> DataFrame:
     """Cosine item similarities, top ``top_n`` neighbours (ties kept) per lower item id."""
-    return C.item_similarity(reduced_ratings(spark, data_dir), top_n)
+    return C.item_similarity(reduced_ratings_once(spark, data_dir), top_n)
 
 
 def recommend_items(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
     """Each user's ``top_n`` best predicted unrated movies."""
-    r = reduced_ratings(spark, data_dir)
+    r = reduced_ratings_once(spark, data_dir)
     sims = C.item_similarity(r, 20)
     return C.recommend_items(r, sims, top_n)
 
 
 def recommend_grouped(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
     """The recommendations as one ordered list per known user."""
-    r = reduced_ratings(spark, data_dir)
+    r = reduced_ratings_once(spark, data_dir)
     recs = C.recommend_items(r, C.item_similarity(r, 20), top_n)
     return C.recommend_grouped(r, recs)
 
