@@ -37,6 +37,18 @@ def rating_interval_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.rating_interval_counts(review_lines(spark, data_dir))
 
 
+def rating_interval_counts_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating histogram in the original counter layout: (3,4] is counted under '3'."""
+    return R.rating_interval_counts(review_lines(spark, data_dir), merge_3_4=True)
+
+
+def review_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that are not CORRECT, with their status: what ingestion sets aside."""
+    from rivulet.sources.reviews import parse_review_lines
+    parsed = parse_review_lines(review_lines(spark, data_dir), ("asin", "overall"), keep_value=True)
+    return parsed.where(F.col("status") != CORRECT).select("value", "status")
+
+
 def rating_counts_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.rating_counts_sorted(review_lines(spark, data_dir))
 
@@ -191,6 +203,19 @@ k AS (SELECT * FROM (VALUES ('1'), ('2'), ('3'), ('4'), ('5')) t(bucket))
 SELECT k.bucket, count(c.bucket) AS count FROM k LEFT JOIN c ON c.bucket = k.bucket GROUP BY k.bucket
 """
 
+RATING_INTERVAL_COUNTS_MERGED_SQL = f"""
+WITH s AS ({REVIEW_STATUS_SQL}),
+c AS (SELECT CASE WHEN rating <= 1 THEN '1' WHEN rating <= 2 THEN '2' WHEN rating <= 4 THEN '3' ELSE '5' END AS bucket
+      FROM s WHERE status = 'CORRECT'),
+k AS (SELECT * FROM (VALUES ('1'), ('2'), ('3'), ('5')) t(bucket))
+SELECT k.bucket, count(c.bucket) AS count FROM k LEFT JOIN c ON c.bucket = k.bucket GROUP BY k.bucket
+"""
+
+REVIEW_QUARANTINE_SQL = f"""
+WITH s AS ({REVIEW_STATUS_SQL})
+SELECT value, status FROM s WHERE status <> 'CORRECT'
+"""
+
 RATING_COUNTS_SORTED_SQL = f"""
 WITH s AS ({REVIEW_STATUS_SQL})
 SELECT asin, rating, count(*) AS count FROM s WHERE status = 'CORRECT'

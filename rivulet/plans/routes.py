@@ -209,6 +209,10 @@ SELECT d.dst_airport_id, a.city AS dst_city, a.country AS dst_country, o.lat AS
 FROM d JOIN airports a ON a.airport_id = d.dst_airport_id JOIN airports o ON o.airport_id = 1
 """
 
+ENRICH_ROUTES_SUMMARY_SQL = f"""
+SELECT count(*) AS routes, count(DISTINCT dst_country) AS countries FROM ({ENRICH_ROUTES_SQL})
+"""
+
 # PageRank: five rounds unrolled, then rescaled to sum to the vertex count.
 def _pagerank_sql(rounds: int = 5, reset: float = 0.1) -> str:
     parts = [f"""WITH e AS ({EDGES_SQL}),

@@ -117,6 +117,17 @@ def event_numbers(events: DataFrame, value: str = "value") -> DataFrame:
     return events.select(j["number"].alias("number")).where(F.col("number").isNotNull())
 
 
+def stamp_arrival_time(df: DataFrame, source_col: str | None = None) -> DataFrame:
+    """The time each record was received, as ``arrival``.
+
+    Socket sources carry it in ``timestamp`` (pass ``source_col``); for file
+    streams it is the modification time of the file that brought the record.
+    """
+    if source_col:
+        return df.withColumn("arrival", F.col(source_col))
+    return df.withColumn("arrival", F.col("_metadata.file_modification_time"))
+
+
 def stamp_batch_time(df: DataFrame) -> DataFrame:
     """One timestamp shared by every row of a micro-batch (the batch's start time)."""
     return df.withColumn("batch_time", F.current_timestamp())
@@ -236,6 +247,19 @@ def start_windows_to_csv(df: DataFrame, output: str, checkpoint: str, key: str =
     return _start(writer, checkpoint, available_now)
 
 
+def start_text_sink(df: DataFrame, output: str | None, checkpoint: str, sep: str = "\t",
+                    available_now: bool = True):
+    """Print every batch (``output=None``) or save it as text lines in one folder per batch id."""
+    if output is None:
+        return _start(df.writeStream.format("console").option("truncate", "false"), checkpoint, available_now)
+    cols = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in df.columns]
+
+    def write(batch, batch_id):
+        sinks.write_batch(batch.select(F.concat_ws(sep, *cols).alias("value")), output, batch_id, fmt="text")
+
+    return _start(df.writeStream.foreachBatch(write), checkpoint, available_now)
+
+
 def start_append(df: DataFrame, output: str, checkpoint: str, fmt: str = "parquet", available_now: bool = True):
     """Append a stateless stream to files (exactly-once through the file sink's log)."""
     writer = df.writeStream.outputMode("append").format(fmt).option("path", output)

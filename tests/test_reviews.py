@@ -24,6 +24,9 @@ CASES = [
     (P.word_count, P.WORD_COUNT_SQL),
     (P.review_word_count, P.REVIEW_WORD_COUNT_SQL),
     (P.ingest_reviews, P.INGEST_REVIEWS_SQL),
+    (P.rating_interval_counts_merged, P.RATING_INTERVAL_COUNTS_MERGED_SQL),
+    (P.review_quarantine, P.REVIEW_QUARANTINE_SQL),
+    (P.script_word_count, P.SCRIPT_WORD_COUNT_SQL),
 ]
 
 

@@ -24,6 +24,7 @@ CASES = [
     (P.airports_with_departures, P.AIRPORTS_WITH_DEPARTURES_SQL),
     (P.airport_roles, P.AIRPORT_ROLES_SQL),
     (P.enrich_routes, P.ENRICH_ROUTES_SQL),
+    (P.enrich_routes_summary, P.ENRICH_ROUTES_SUMMARY_SQL),
 ]
 
 

@@ -162,3 +162,14 @@ def test_window_csv_round_trip(spark, sf001, tmp_out):
     written = P.stream_windows_to_csv(spark, sf001, out)
     back = P.read_window_csv(spark, out)
     assert sorted(map(tuple, written.collect()), key=repr) == sorted(map(tuple, back.collect()), key=repr)
+
+
+def test_arrival_time_and_text_sink(spark, tmp_out):
+    src = os.path.join(tmp_out, "src")
+    _write_batches(spark, src, [[("a b",)], [("c",)]], "value string")
+    stream = J.stamp_arrival_time(folder_stream(spark, src, "value string", max_files_per_trigger=1, recursive=True))
+    out, ckpt = os.path.join(tmp_out, "txt"), os.path.join(tmp_out, "ck")
+    J.start_text_sink(stream.select("value", "arrival"), out, ckpt).awaitTermination()
+    lines = [r.value for r in spark.read.text(out).collect()]
+    assert sorted(x.split("\t")[0] for x in lines) == ["a b", "c"]
+    assert all(x.split("\t")[1] != "null" for x in lines)
