@@ -21,8 +21,14 @@ def age_in_years(year_col, as_of=None) -> Column:
 def parse_timestamp(col) -> Column:
     """ISO-8601 date-time with optional fraction and optional ``Z`` (UTC); null otherwise."""
     c = _c(col)
-    return F.when(c.rlike(ISO_PATTERN),
-                  F.try_to_timestamp(F.regexp_replace(c, "Z$", ""), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]")))
+    utc_text = F.concat(F.regexp_replace(c, "Z$", ""), F.lit("+00:00"))
+    return F.when(c.rlike(ISO_PATTERN), F.try_to_timestamp(utc_text, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX")))
+
+
+def utc_year(ts) -> Column:
+    """Calendar year of an instant in UTC, whatever the session time zone."""
+    days = F.floor(F.unix_seconds(_c(ts)) / 86400).cast("int")
+    return F.year(F.date_add(F.lit("1970-01-01").cast("date"), days))
 
 
 def safe_divide(a, b) -> Column:

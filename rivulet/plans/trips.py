@@ -131,7 +131,8 @@ def run_clean_trips(spark: SparkSession, data_dir: str, output_path: str) -> Non
 
 def rider_age_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user type: trips, trips with a known age, and mean age in years."""
-    age = (F.year("starttime") - F.col("birth_year"))
+    from rivulet.functions.scalars import utc_year
+    age = utc_year(F.col("starttime")) - F.col("birth_year")
     return (trips(spark, data_dir).groupBy("usertype")
             .agg(F.count(F.lit(1)).alias("trips"), F.count(age).alias("with_age"), F.avg(age).alias("mean_age")))
 

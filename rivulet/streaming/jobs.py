@@ -60,9 +60,15 @@ CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrai
                "nullValue": "\\N"}
 
 
-def window_label(start: Column, end: Column, fmt: str = "HHmmss") -> Column:
-    """``start-end`` window label, each end formatted in the session time zone."""
-    return F.concat(F.date_format(start, fmt), F.lit("-"), F.date_format(end, fmt))
+def utc_clock(ts: Column) -> Column:
+    """``HHmmss`` of an instant in UTC, whatever the session time zone."""
+    sec = F.pmod(F.unix_seconds(ts), F.lit(86400))
+    return F.format_string("%02d%02d%02d", (sec / 3600).cast("int"), ((sec % 3600) / 60).cast("int"), sec % 60)
+
+
+def window_label(start: Column, end: Column) -> Column:
+    """``start-end`` window label, each end as ``HHmmss`` in UTC (no date)."""
+    return F.concat(utc_clock(start), F.lit("-"), utc_clock(end))
 
 
 MESSAGE_SCHEMA = T.StructType([T.StructField("uuid", T.StringType()), T.StructField("content", T.StringType())])
@@ -105,8 +111,10 @@ def parse_number_events(events: DataFrame, value: str = "value", arrival: str =
     num = j["number"]
     ts = j["timestamp"]
     number = F.when(num.rlike(r"^-?[0-9]+$"), num.try_cast("int"))
+    # An explicit +00:00 offset makes the parse independent of the session time zone.
+    utc_text = F.concat(F.regexp_replace(ts, "Z$", ""), F.lit("+00:00"))
     event_time = F.when(ts.rlike(ISO_DATETIME),
-                        F.try_to_timestamp(F.regexp_replace(ts, "Z$", ""), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]")))
+                        F.try_to_timestamp(utc_text, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX")))
     return events.select(F.col(value).alias("raw"), F.col(arrival).alias("arrival"),
                          number.alias("number"), event_time.alias("event_time"))
 

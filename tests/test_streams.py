@@ -173,3 +173,18 @@ def test_arrival_time_and_text_sink(spark, tmp_out):
     lines = [r.value for r in spark.read.text(out).collect()]
     assert sorted(x.split("\t")[0] for x in lines) == ["a b", "c"]
     assert all(x.split("\t")[1] != "null" for x in lines)
+
+
+def test_utc_results_do_not_depend_on_session_zone(spark):
+    from rivulet.functions.scalars import utc_year
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame([('{"number": "5", "timestamp": "2026-01-01T00:00:31.5Z"}',)], "value string")
+        p = J.parse_number_events(df.withColumn("timestamp", F.current_timestamp()))
+        r = p.select(F.unix_micros("event_time").alias("us"),
+                     J.window_label(F.col("event_time"), F.col("event_time")).alias("label"),
+                     utc_year(F.col("event_time")).alias("year")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert r.us == 1767225631500000 and r.label == "000031-000031" and r.year == 2026
