@@ -61,3 +61,20 @@ def binary_auc(df: DataFrame, label="label", score="prediction") -> tuple[float,
     roc = ev.setMetricName("areaUnderROC").evaluate(d)
     pr = ev.setMetricName("areaUnderPR").evaluate(d)
     return roc, pr
+
+
+def mean_baseline(train: DataFrame, test: DataFrame, label: str = "label") -> DataFrame:
+    """Score the constant prediction of the train mean on the test side.
+
+    The train mean is one number, read back and used as a literal, so the
+    test side is scored in a single pass without joining a one-row table.
+    """
+    m = train.agg(F.avg(F.col(label).cast("double"))).first()[0]
+    met = regression_metrics(test, label, F.lit(m))
+    return met.select(F.lit(m).cast("double").alias("train_mean"), "mse", "rmse", "mae", "r2")
+
+
+def constant_class_accuracy(test: DataFrame, label: str = "label", value=0) -> DataFrame:
+    """Accuracy of always answering ``value``: the bar any classifier must beat."""
+    return test.agg(F.count(F.lit(1)).alias("n_test"),
+                    F.avg((F.col(label) == F.lit(value)).cast("double")).alias("accuracy"))

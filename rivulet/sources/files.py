@@ -18,6 +18,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns=None) -> D
     return df.select(*columns) if columns else df
 
 
+def from_local(spark: SparkSession, data, schema=None) -> DataFrame:
+    """A table from local rows, tuples or a pandas frame (Arrow transfer for pandas)."""
+    return spark.createDataFrame(data, schema)
+
+
 def read_lines(spark: SparkSession, paths, with_file: bool = False) -> DataFrame:
     """One row per line of a file, folder or glob (local, HDFS or S3 URI).
 

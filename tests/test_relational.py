@@ -122,3 +122,18 @@ def test_scalar_functions(spark):
     assert r[0].t == dt.datetime(2026, 3, 2, 8, 0, 31, 500000) and r[1].t is None
     assert r[0].d is None and (r[0].code, r[1].code) == (1, None)
     assert r[0].s == [1, 2, None]
+
+
+def test_baselines_and_ordinal_index(spark):
+    from rivulet.models.features import ordinal_index
+    from rivulet.operators.metrics import constant_class_accuracy, mean_baseline
+    from rivulet.sources.files import from_local
+    train = from_local(spark, [(1.0,), (3.0,)], "label double")
+    test = from_local(spark, [(2.0,), (4.0,)], "label double")
+    r = mean_baseline(train, test).first()
+    assert (r.train_mean, r.mse, r.mae) == (2.0, 2.0, 1.0) and r.r2 == pytest.approx(-1.0)
+    acc = constant_class_accuracy(from_local(spark, [(0,), (0,), (1,)], "label int")).first()
+    assert acc.n_test == 3 and acc.accuracy == pytest.approx(2 / 3)
+    ages = from_local(spark, [("26-35",), ("0-17",), ("55+",), ("51-55",), ("26-35",)], "Age string")
+    idx = {r.value: r.index for r in ordinal_index(ages, ["Age"]).collect()}
+    assert idx == {"0-17": 0, "26-35": 1, "51-55": 2, "55+": 3}
