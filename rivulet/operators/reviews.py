@@ -9,7 +9,7 @@ per map task, not a skewed reduce task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import words
@@ -29,17 +29,22 @@ def run_avg_rating_job(lines: DataFrame, output_path: str, value_col: str = "val
                        mode: str = "overwrite") -> dict:
     """The average-rating batch job: write ``asin<TAB>mean`` lines and return side totals.
 
-    The status totals (CORRECT, MISSING_VALUE, INVALID_JSON) are gathered with
-    an ``Observation`` on the same scan that feeds the aggregate, so the input
-    is read once.
+    One scan feeds one aggregate keyed by (status, product): CORRECT lines are
+    summed per product, other lines per status only. That aggregate (one row
+    per product plus one per bad status) is checkpointed; the text output and
+    the status totals (CORRECT, MISSING_VALUE, INVALID_JSON) are both read
+    from it, so the input is parsed once.
     """
-    obs = Observation("review_status")
-    parsed = parse_review_lines(lines, ("asin", "overall"), value_col).observe(obs, *status_counts_exprs())
-    result = (parsed.where(F.col("status") == CORRECT)
-              .groupBy("asin").agg(F.avg("rating").alias("avg_rating")))
-    (result.select(F.concat_ws("\t", "asin", F.col("avg_rating").cast("string")).alias("value"))
+    from rivulet.session import cut_lineage
+    parsed = parse_review_lines(lines, ("asin", "overall"), value_col)
+    ok = F.col("status") == CORRECT
+    sums = cut_lineage(parsed.groupBy("status", F.when(ok, F.col("asin")).alias("asin"))
+                       .agg(F.sum(F.when(ok, F.col("rating"))).alias("s"), F.count(F.lit(1)).alias("n")))
+    means = sums.where(F.col("status") == CORRECT).select("asin", (F.col("s") / F.col("n")).alias("avg_rating"))
+    (means.select(F.concat_ws("\t", "asin", F.col("avg_rating").cast("string")).alias("value"))
      .write.mode(mode).text(output_path))
-    return dict(obs.get)
+    totals = {r.status: r.n for r in sums.groupBy("status").agg(F.sum("n").alias("n")).collect()}
+    return {name: int(totals.get(name, 0)) for name in STATUSES}
 
 
 def avg_rating_overall(lines: DataFrame, value_col: str = "value") -> DataFrame:
