@@ -137,3 +137,10 @@ def test_baselines_and_ordinal_index(spark):
     ages = from_local(spark, [("26-35",), ("0-17",), ("55+",), ("51-55",), ("26-35",)], "Age string")
     idx = {r.value: r.index for r in ordinal_index(ages, ["Age"]).collect()}
     assert idx == {"0-17": 0, "26-35": 1, "51-55": 2, "55+": 3}
+
+
+def test_stop_words_and_ngrams(spark):
+    from rivulet.functions.text import letter_tokens, ngrams, remove_stop_words
+    df = spark.createDataFrame([("The cat and THE dog's bone",), ("a",)], "t string")
+    out = df.select(ngrams(remove_stop_words(letter_tokens("t")), 2).alias("g")).collect()
+    assert out[0].g == ["cat dog's", "dog's bone"] and out[1].g == []
