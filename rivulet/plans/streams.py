@@ -275,7 +275,8 @@ p AS (SELECT value, t, max(t) OVER (ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING
 w AS (SELECT value, wm, unnest(generate_series(floor(t / {slide_s * 1_000_000})::BIGINT * {slide_s * 1_000_000} - {(length_s // slide_s - 1) * slide_s * 1_000_000},
                                             floor(t / {slide_s * 1_000_000})::BIGINT * {slide_s * 1_000_000}, {slide_s * 1_000_000})) AS s FROM p),
 f AS (SELECT max(epoch_us("timestamp")) - {delay_s * 1_000_000} AS fw FROM socket_lines)
-SELECT make_timestamp(s) AS window_start, make_timestamp(s + {length_s * 1_000_000}) AS window_end, value, count(*) AS count
+SELECT to_timestamp(s // 1000000) AS window_start, to_timestamp((s + {length_s * 1_000_000}) // 1000000) AS window_end,
+       value, count(*) AS count
 FROM w, f WHERE (wm IS NULL OR s + {length_s * 1_000_000} > wm) AND s + {length_s * 1_000_000} <= f.fw
 GROUP BY s, value
 """
