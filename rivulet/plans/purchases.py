@@ -27,6 +27,10 @@ STAY_CODES = {"0": 0, "1": 1, "2": 2, "3": 3, "4+": 5}
 SPLIT_SEED = 12
 TRAIN_FRACTION = 0.8
 
+# Tree training settings that change speed, not the model: node ids are cached
+# between levels, and more nodes are split per pass over the data.
+TREE_SPEED = {"cacheNodeIds": True, "maxMemoryInMB": 1024, "checkpointInterval": 10}
+
 
 def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "purchases")
@@ -164,7 +168,9 @@ def purchase_tree_regression(spark: SparkSession, data_dir: str, max_depth: int
     """A shallow variance-split regression tree; predictions for the test rows."""
     from pyspark.ml.regression import DecisionTreeRegressor
     train, test = _train_test(spark, data_dir)
-    model = DecisionTreeRegressor(featuresCol="fv", labelCol="label", maxDepth=max_depth, impurity="variance").fit(train)
+    checkpoint_dir(spark)
+    model = DecisionTreeRegressor(featuresCol="fv", labelCol="label", maxDepth=max_depth, impurity="variance",
+                                  **TREE_SPEED).fit(train)
     return _predictions(model, test)
 
 
@@ -179,7 +185,8 @@ def purchase_forest(spark: SparkSession, data_dir: str, trees: int = 10, max_dep
     from pyspark.ml.regression import RandomForestRegressor
     from pyspark.ml.tuning import ParamGridBuilder
     train, test = _train_test(spark, data_dir)
-    rf = RandomForestRegressor(featuresCol="fv", labelCol="label", numTrees=trees, maxDepth=max_depth, seed=seed)
+    rf = RandomForestRegressor(featuresCol="fv", labelCol="label", numTrees=trees, maxDepth=max_depth, seed=seed,
+                               **TREE_SPEED)
     grid = ParamGridBuilder().addGrid(rf.numTrees, [trees]).build()
     best = _cross_validated(rf, grid, _rmse_evaluator(), 4).fit(train).bestModel
     met = regression_metrics(best.transform(test), "label", "prediction").first()
@@ -196,7 +203,7 @@ def purchase_boosted_trees(spark: SparkSession, data_dir: str, max_iter: int = 1
     from pyspark.ml.tuning import ParamGridBuilder
     train, test = _train_test(spark, data_dir)
     gbt = GBTRegressor(featuresCol="fv", labelCol="label", maxIter=max_iter, maxDepth=max_depth, stepSize=step,
-                       seed=12, checkpointInterval=10)
+                       seed=12, **TREE_SPEED)
     grid = ParamGridBuilder().addGrid(gbt.maxIter, [max_iter]).build()
     best = _cross_validated(gbt, grid, _rmse_evaluator(), 4).fit(train).bestModel
     return _predictions(best, test)
@@ -250,7 +257,7 @@ def purchase_forest_grid_search(spark: SparkSession, data_dir: str, trees=(50, 1
     train, _ = _train_test(spark, data_dir)
     train = train.select("fv", "label").persist()
     try:
-        rf = RandomForestRegressor(featuresCol="fv", labelCol="label", seed=12)
+        rf = RandomForestRegressor(featuresCol="fv", labelCol="label", seed=12, **TREE_SPEED)
         grid = ParamGridBuilder().addGrid(rf.numTrees, list(trees)).addGrid(rf.maxDepth, list(depths)).build()
         ev = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="mae")
         cv = _cross_validated(rf, grid, ev, folds, parallelism=8).fit(train)
