@@ -221,7 +221,7 @@ def movie_rating_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over views ``ratings`` and ``movies``.
+# DuckDB SQL over views ``ratings`` and ``movies``.
 
 _STATS_SQL = """
 WITH c AS (SELECT movieId, count(*) AS movieCount, avg(rating) AS ratingMean FROM ratings GROUP BY movieId)

@@ -313,7 +313,7 @@ def score_with_fitted_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the view ``purchases``.
+# DuckDB SQL over the view ``purchases``.
 
 def _union(parts):
     return "\nUNION ALL\n".join(parts)

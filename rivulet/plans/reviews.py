@@ -153,7 +153,7 @@ def sample_review_lines(spark: SparkSession, data_dir: str, fraction: float = 0.
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the review jobs return, used by tests.
+# DuckDB SQL stating what the review jobs return, used by tests.
 # Tables are views named after the inputs (``review_lines``, ``socket_lines``).
 
 # Status, product and numeric rating of every review line.

@@ -146,7 +146,7 @@ def enrich_routes_summary(spark: SparkSession, data_dir: str, origin: int = 1) -
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over views ``airports`` and ``routes``.
+# DuckDB SQL over views ``airports`` and ``routes``.
 
 EDGES_SQL = """
 SELECT r.src_airport_id AS src, r.dst_airport_id AS dst, r.airline, r.airline_id FROM routes r

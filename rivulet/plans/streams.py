@@ -200,7 +200,7 @@ def stream_classify_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the final results.
+# DuckDB SQL for the final results.
 
 _WORDS_SQL = f"SELECT unnest(regexp_extract_all(value, '{WORD_REGEX_SQL}')) AS word FROM socket_lines"
 

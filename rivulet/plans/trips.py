@@ -138,7 +138,7 @@ def rider_age_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over views ``trips``, ``zones`` and ``topic_records``.
+# DuckDB SQL over views ``trips``, ``zones`` and ``topic_records``.
 
 EXTRACT_STATIONS_SQL = """
 SELECT DISTINCT start_station_id AS id, start_station_latitude AS lat, start_station_longitude AS lng FROM trips

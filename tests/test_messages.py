@@ -1,4 +1,4 @@
-"""Text-message jobs: reference SQL, parsing cases and classifier quality bars."""
+"""Text-message jobs: DuckDB SQL, parsing cases and classifier quality bars."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, job, sql, folder):
+def test_matches_duckdb_sql(spark, data_root, job, sql, folder):
     d = os.path.join(data_root, folder)
     assert_same(job(spark, d), d, sql)
 

@@ -1,4 +1,4 @@
-"""Review analytics: reference SQL on the shared tables, and known answers."""
+"""Review analytics: DuckDB SQL on the shared tables, and known answers."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, job, sql, folder):
+def test_matches_duckdb_sql(spark, data_root, job, sql, folder):
     d = os.path.join(data_root, folder)
     assert_same(job(spark, d), d, sql)
 
