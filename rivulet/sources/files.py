@@ -49,11 +49,18 @@ def read_csv(spark: SparkSession, path, schema, null_value: str = "",
     if mode.upper() != "DROPMALFORMED":
         return spark.read.csv(path, schema=schema, nullValue=null_value,
                               header=header, sep=sep, mode=mode)
-    lines = spark.read.text(path)
-    if header:
-        first = lines.limit(1)
-        lines = lines.join(first, "value", "left_anti")
-    return parse_delimited(lines, schema, sep=sep, null_tokens=(null_value,), drop_malformed=True)
+    # Every field as text plus the corrupt-record slot (wrong field counts);
+    # headers are skipped per file by the reader itself.
+    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]
+                               + [T.StructField("_corrupt", T.StringType())])
+    raw = spark.read.csv(path, schema=text_schema, nullValue=null_value, header=header, sep=sep,
+                         mode="PERMISSIVE", columnNameOfCorruptRecord="_corrupt")
+    typed, ok = [], F.col("_corrupt").isNull()
+    for f in schema.fields:
+        value = F.col(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name).try_cast(f.dataType)
+        ok = ok & (F.col(f.name).isNull() | value.isNotNull())
+        typed.append(value.alias(f.name))
+    return raw.where(ok).select(*typed)
 
 
 def read_csv_inferred(spark: SparkSession, path, sep: str = ",") -> DataFrame:

@@ -144,3 +144,21 @@ def test_stop_words_and_ngrams(spark):
     df = spark.createDataFrame([("The cat and THE dog's bone",), ("a",)], "t string")
     out = df.select(ngrams(remove_stop_words(letter_tokens("t")), 2).alias("g")).collect()
     assert out[0].g == ["cat dog's", "dog's bone"] and out[1].g == []
+
+
+def test_csv_drop_malformed_checks_whole_rows(spark, tmp_out):
+    import os
+    from rivulet.sources.files import read_csv, write_csv
+    # Made-up rows: one bad year, one row with a missing field, one with an empty grade.
+    text = "Id,Name,Year,Grade\n1,Ann,1990,5\n2,Bob,nineteen,3\n3,Cid,1985\n4,Dee,2000,\n"
+    path = os.path.join(tmp_out, "p.csv")
+    with open(path, "w") as fh:
+        fh.write(text)
+    df = read_csv(spark, path, "Id int, Name string, Year int, Grade int", mode="DROPMALFORMED", header=True)
+    assert sorted(tuple(r) for r in df.select("Id", "Grade").collect()) == [(1, 5), (4, None)]
+    assert read_csv(spark, path, "Id int, Name string, Year int, Grade int", mode="DROPMALFORMED",
+                    header=True).select("Id").count() == 2
+    out = os.path.join(tmp_out, "o")
+    write_csv(df, out, single_file=True, header=True)
+    back = read_csv(spark, out, "Id int, Name string, Year int, Grade int", header=True)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
