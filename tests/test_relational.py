@@ -135,7 +135,7 @@ def test_baselines_and_ordinal_index(spark):
     acc = constant_class_accuracy(from_local(spark, [(0,), (0,), (1,)], "label int")).first()
     assert acc.n_test == 3 and acc.accuracy == pytest.approx(2 / 3)
     ages = from_local(spark, [("26-35",), ("0-17",), ("55+",), ("51-55",), ("26-35",)], "Age string")
-    idx = {r.value: r.index for r in ordinal_index(ages, ["Age"]).collect()}
+    idx = {r.value: r["index"] for r in ordinal_index(ages, ["Age"]).collect()}
     assert idx == {"0-17": 0, "26-35": 1, "51-55": 2, "55+": 3}
 
 
