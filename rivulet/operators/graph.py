@@ -119,13 +119,13 @@ def shortest_paths(edges: DataFrame, source, target, max_len: int = 20) -> DataF
                 .join(keep[k + 1].withColumnRenamed("v", "dst"), "dst"))
         steps[k] = cut_lineage(step.select("src", "dst", "mult"))
         keep[k] = steps[k].select(F.col("src").alias("v")).distinct()
+    # Each step table is checkpointed, so the chain of joins below stays a shallow plan.
     paths = steps[0].select(F.array("src", "dst").alias("path"), F.col("dst").alias("last"),
                             F.col("mult").alias("edge_choices"))
     for k in range(1, d):
         paths = (paths.join(steps[k].withColumnRenamed("src", "last"), "last")
                  .select(F.concat("path", F.array("dst")).alias("path"), F.col("dst").alias("last"),
                          (F.col("edge_choices") * F.col("mult")).alias("edge_choices")))
-        paths = cut_lineage(paths)
     return paths.select("path", F.lit(d).cast("int").alias("legs"), F.col("edge_choices").cast("long"))
 
 
