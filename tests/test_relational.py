@@ -162,3 +162,26 @@ def test_csv_drop_malformed_checks_whole_rows(spark, tmp_out):
     write_csv(df, out, single_file=True, header=True)
     back = read_csv(spark, out, "Id int, Name string, Year int, Grade int", header=True)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_array_struct_json_helpers_and_text_styles(spark, tmp_out):
+    import os
+    from pyspark.ml.linalg import Vectors
+    from rivulet.sources.files import write_text
+    from pyspark.ml.linalg import VectorUDT
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("s", T.DoubleType()), T.StructField("v", VectorUDT()),
+                           T.StructField("a", T.ArrayType(T.IntegerType())), T.StructField("j", T.StringType()),
+                           T.StructField("st", T.StructType([T.StructField("k", T.StringType()),
+                                                             T.StructField("n", T.IntegerType())]))])
+    df = spark.createDataFrame([(1.0, Vectors.dense([2.0, 3.0]), [4, 5], '{"a": {"b": 7}}', ("x", 9))], schema)
+    r = df.select(S.build_array("s", ("vector", "v"), ("array", "a")).alias("arr"),
+                  S.json_field("j", "$.a.b").alias("jb"), S.extract_fields("st", "n").alias("n")).first()
+    assert r.arr == [1.0, 2.0, 3.0, 4.0, 5.0] and r.jb == "7" and r.n == 9
+    kv = spark.createDataFrame([("a", 1), ("b", None)], "k string, v int")
+    for style, want in (("tab", ["a\t1", "b\tnull"]), ("tuple", ["(a,1)", "(b,None)"])):
+        out = os.path.join(tmp_out, style)
+        write_text(kv, out, style=style)
+        assert sorted(x.value for x in spark.read.text(out).collect()) == want
+    prof = R.partition_profile(spark.range(10).repartition(3)).collect()
+    assert sum(x.rows for x in prof) == 10 and all(x.mean_rows == pytest.approx(10 / len(prof)) for x in prof)
