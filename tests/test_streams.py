@@ -188,3 +188,20 @@ def test_utc_results_do_not_depend_on_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert r.us == 1767225631500000 and r.label == "000031-000031" and r.year == 2026
+
+
+def test_upsert_replay_and_snapshot_pointer(spark, tmp_out):
+    target = os.path.join(tmp_out, "upsert")
+    b0 = spark.createDataFrame([("a", 1), ("b", 2)], "word string, count long")
+    b1 = spark.createDataFrame([("a", 3)], "word string, count long")
+    for batch_id, df in ((0, b0), (1, b1), (1, b1)):  # batch 1 is replayed
+        sinks.write_batch(df, target, batch_id)
+    table = {r.word: r["count"] for r in sinks.latest_per_key(sinks.read_batches(spark, target), "word").collect()}
+    assert table == {"a": 3, "b": 2}
+    board = os.path.join(tmp_out, "board")
+    sinks.publish_snapshot(J.top_k_rows(b0, 10), board, 0)
+    # a version folder written without its pointer entry is not visible to readers
+    J.top_k_rows(b1, 10).write.parquet(os.path.join(board, "versions", f"{5:012d}"))
+    assert [(r.rank, r.word) for r in sinks.read_snapshot(spark, board).orderBy("rank").collect()] == [(1, "b"), (2, "a")]
+    sinks.publish_snapshot(J.top_k_rows(b1, 10), board, 1)
+    assert [(r.word, r["count"]) for r in sinks.read_snapshot(spark, board).collect()] == [("a", 3)]
