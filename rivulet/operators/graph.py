@@ -74,7 +74,7 @@ def two_hop_paths(edges: DataFrame, first_leg=None, second_leg=None, carry=("air
     return left.join(right, "b")
 
 
-def shortest_paths(edges: DataFrame, source, target, max_len: int = 20) -> DataFrame:
+def shortest_paths(edges: DataFrame, source, target, max_len: int = 20, edge_filter=None) -> DataFrame:
     """All shortest vertex paths from ``source`` to ``target`` with at most ``max_len`` edges.
 
     Returns ``(path array<bigint>, legs int, edge_choices long)``, where
@@ -87,6 +87,8 @@ def shortest_paths(edges: DataFrame, source, target, max_len: int = 20) -> DataF
     """
     spark = edges.sparkSession
     schema = "path array<bigint>, legs int, edge_choices long"
+    if edge_filter is not None:
+        edges = edges.where(edge_filter)
     if source == target:
         return spark.createDataFrame([], schema)
     pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")).where(F.col("src") != F.col("dst"))

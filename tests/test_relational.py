@@ -185,3 +185,13 @@ def test_array_struct_json_helpers_and_text_styles(spark, tmp_out):
         assert sorted(x.value for x in spark.read.text(out).collect()) == want
     prof = R.partition_profile(spark.range(10).repartition(3)).collect()
     assert sum(x.rows for x in prof) == 10 and all(x.mean_rows == pytest.approx(10 / len(prof)) for x in prof)
+
+
+def test_standardize_sample_and_population(spark):
+    from rivulet.models.features import standardize_array
+    df = spark.createDataFrame([([1.0, 5.0],), ([3.0, 5.0],)], "f array<double>")
+    samp = [r.scaled for r in standardize_array(df, "f", 2).collect()]
+    pop = [r.scaled for r in standardize_array(df, "f", 2, ddof=0).collect()]
+    assert sorted(x[0] for x in samp) == pytest.approx([-0.7071067811865475, 0.7071067811865475])
+    assert sorted(x[0] for x in pop) == pytest.approx([-1.0, 1.0])
+    assert all(x[1] == 0.0 for x in samp + pop)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from rivulet.operators import graph as G
 from rivulet.plans import routes as P
@@ -63,3 +64,11 @@ def test_adjacency_lists_fill_missing_side(spark):
     _, e = _graph(spark, [(1, 2), (1, 2), (3, 1)])
     got = {r.id: (r.out_dsts, r.in_srcs) for r in G.adjacency_lists(e).collect()}
     assert got == {1: ([2, 2], [3]), 2: ([], [1, 1]), 3: ([1], [])}
+
+
+def test_shortest_paths_edge_filter(spark):
+    e = spark.createDataFrame([(1, 2, "A"), (2, 4, "A"), (1, 3, "B"), (3, 4, "B"), (1, 4, "C")],
+                              "src long, dst long, airline string")
+    assert [tuple(r.path) for r in G.shortest_paths(e, 1, 4).collect()] == [(1, 4)]
+    got = sorted(tuple(r.path) for r in G.shortest_paths(e, 1, 4, edge_filter=F.col("airline") != "C").collect())
+    assert got == [(1, 2, 4), (1, 3, 4)]
