@@ -31,13 +31,7 @@ def _edge(ring: Column, i: Column):
     return a["x"], a["y"], b["x"], b["y"]
 
 
-def contains_or_touches(ring: Column, px: Column, py: Column) -> Column:
-    """True when ``(px, py)`` is inside the closed ring or on its boundary.
-
-    Ray casting counts crossings of a horizontal ray with the edges; a point
-    on an edge is detected separately (collinear and within the edge's
-    extent), since ray casting alone includes some edges and not others.
-    """
+def _crossings_inside(ring: Column, px: Column, py: Column) -> Column:
     n = F.size(ring)
     idx = F.sequence(F.lit(0), n - 2)
 
@@ -46,14 +40,37 @@ def contains_or_touches(ring: Column, px: Column, py: Column) -> Column:
         hit = ((yi > py) != (yj > py)) & (px < F.try_divide((xj - xi) * (py - yi), yj - yi) + xi)
         return acc + F.when(hit, 1).otherwise(0)
 
+    return F.aggregate(idx, F.lit(0), crosses) % 2 == 1
+
+
+def on_boundary(ring: Column, px: Column, py: Column) -> Column:
+    """True when ``(px, py)`` lies on an edge of the ring (collinear and within the edge's extent)."""
+    idx = F.sequence(F.lit(0), F.size(ring) - 2)
+
     def on_edge(i):
         xi, yi, xj, yj = _edge(ring, i)
         cross = (xj - xi) * (py - yi) - (yj - yi) * (px - xi)
         return ((cross == 0) & (px >= F.least(xi, xj)) & (px <= F.greatest(xi, xj))
                 & (py >= F.least(yi, yj)) & (py <= F.greatest(yi, yj)))
 
-    inside = F.aggregate(idx, F.lit(0), crosses) % 2 == 1
-    return F.when(n >= 2, F.exists(idx, on_edge) | inside).otherwise(F.lit(False))
+    return F.exists(idx, on_edge)
+
+
+def contains_or_touches(ring: Column, px: Column, py: Column) -> Column:
+    """True when ``(px, py)`` is inside the closed ring or on its boundary.
+
+    Ray casting counts crossings of a horizontal ray with the edges; a point
+    on an edge is detected separately, since ray casting alone includes some
+    edges and not others.
+    """
+    n = F.size(ring)
+    return F.when(n >= 2, on_boundary(ring, px, py) | _crossings_inside(ring, px, py)).otherwise(F.lit(False))
+
+
+def strictly_contains(ring: Column, px: Column, py: Column) -> Column:
+    """True when ``(px, py)`` is inside the ring and not on its boundary."""
+    n = F.size(ring)
+    return F.when(n >= 2, ~on_boundary(ring, px, py) & _crossings_inside(ring, px, py)).otherwise(F.lit(False))
 
 
 def default_cell_size(rings: DataFrame) -> float:
@@ -69,13 +86,17 @@ def _cell(v: Column, size: float) -> Column:
 
 
 def point_in_polygon_join(points: DataFrame, rings: DataFrame, x: str = "lng", y: str = "lat",
-                          zone_cols=("location_id", "zone"), cell_size: float | None = None) -> DataFrame:
-    """Left join of points to the zones whose outline contains or touches them.
-
-    ``points`` must carry the coordinate columns ``x`` and ``y``; every
-    point row is returned once per matching zone (a point on an edge shared
-    by several zones gets one row per zone), or once with null zone columns
-    when nothing matches.
+                          zone_cols=("location_id", "zone"), cell_size: float | None = None,
+                          mode: str = "touches", order: str | None = None) -> DataFrame:
+    """Left join of points to the zones whose outline contains them.
+
+    ``points`` must carry the coordinate columns ``x`` and ``y``. With
+    ``mode="touches"`` every point row is returned once per zone that
+    contains or touches it (a point on an edge shared by several zones gets
+    one row per zone). With ``mode="first_strict"`` only zones that strictly
+    contain the point count, and only the first of them by ``order``
+    (default: the first zone column). A point matching nothing is returned
+    once with null zone columns.
     """
     size = cell_size or default_cell_size(rings)
     bounded = rings.select(
@@ -93,8 +114,17 @@ def point_in_polygon_join(points: DataFrame, rings: DataFrame, x: str = "lng", y
     cand = keyed.join(cells, ["cx", "cy"])
     px, py = F.col("_px"), F.col("_py")
     in_box = (px >= F.col("minx")) & (px <= F.col("maxx")) & (py >= F.col("miny")) & (py <= F.col("maxy"))
-    matched = (cand.where(in_box & contains_or_touches(F.col("ring"), px, py))
-               .select("_px", "_py", *zone_cols).distinct())
+    if mode == "touches":
+        matched = (cand.where(in_box & contains_or_touches(F.col("ring"), px, py))
+                   .select("_px", "_py", *zone_cols).distinct())
+    elif mode == "first_strict":
+        key = order or zone_cols[0]
+        hits = cand.where(in_box & strictly_contains(F.col("ring"), px, py))
+        first = F.min(F.struct(F.col(key).alias("_k"), *[F.col(c) for c in zone_cols])).alias("_first")
+        matched = hits.groupBy("_px", "_py").agg(first).select("_px", "_py", *[F.col(f"_first.{c}").alias(c)
+                                                                                 for c in zone_cols])
+    else:
+        raise ValueError(f"unknown mode {mode!r}")
     cond = (F.col(x) == F.col("_px")) & (F.col(y) == F.col("_py"))
     return points.join(matched, cond, "left").drop("_px", "_py")
 

@@ -87,3 +87,15 @@ def test_station_clusters_laws(spark, sf001):
     for r in got:
         d = math.dist((r.lat, r.lng), (r.center_lat, r.center_lng))
         assert all(d <= math.dist((r.lat, r.lng), c) + 1e-9 for c in centers)
+
+
+def test_first_strict_mode(spark):
+    a = _f([[[0, 0], [2, 0], [2, 2], [0, 2], [0, 0]]])
+    b = _f([[[1, 0], [3, 0], [3, 2], [1, 2], [1, 0]]])
+    zones = spark.createDataFrame([("a", "A", "x", [a]), ("b", "B", "x", [b])],
+                                  "location_id string, zone string, borough string, coordinates array<array<array<array<double>>>>")
+    pts = spark.createDataFrame([(1, 1.5, 1.0), (2, 1.0, 1.0), (3, 2.5, 1.0), (4, 0.0, 1.0)], "id long, lng double, lat double")
+    got = {r.id: r.location_id for r in geo.point_in_polygon_join(pts, geo.outer_rings(zones), cell_size=1.0,
+                                                                   mode="first_strict").collect()}
+    # 1.5 lies inside both: the first zone wins; 1.0 is on b's edge but inside a; 0.0 is only on a's edge.
+    assert got == {1: "a", 2: "a", 3: "b", 4: None}
