@@ -66,8 +66,20 @@ def utc_clock(ts: Column) -> Column:
     return F.format_string("%02d%02d%02d", (sec / 3600).cast("int"), ((sec % 3600) / 60).cast("int"), sec % 60)
 
 
-def window_label(start: Column, end: Column) -> Column:
-    """``start-end`` window label, each end as ``HHmmss`` in UTC (no date)."""
+def utc_day(ts: Column) -> Column:
+    """``yyyyMMdd`` of an instant in UTC, whatever the session time zone."""
+    days = F.floor(F.unix_seconds(ts) / 86400).cast("int")
+    return F.date_format(F.date_add(F.lit("1970-01-01").cast("date"), days), "yyyyMMdd")
+
+
+def window_label(start: Column, end: Column, dated: bool = False) -> Column:
+    """``start-end`` window label, each end as ``HHmmss`` in UTC.
+
+    Labels carry no date by default, so windows of different days share a
+    label; ``dated=True`` prefixes each end with ``yyyyMMdd`` for multi-day data.
+    """
+    if dated:
+        return F.concat(utc_day(start), utc_clock(start), F.lit("-"), utc_day(end), utc_clock(end))
     return F.concat(utc_clock(start), F.lit("-"), utc_clock(end))
 
 

@@ -205,3 +205,11 @@ def test_upsert_replay_and_snapshot_pointer(spark, tmp_out):
     assert [(r.rank, r.word) for r in sinks.read_snapshot(spark, board).orderBy("rank").collect()] == [(1, "b"), (2, "a")]
     sinks.publish_snapshot(J.top_k_rows(b1, 10), board, 1)
     assert [(r.word, r["count"]) for r in sinks.read_snapshot(spark, board).collect()] == [("a", 3)]
+
+
+def test_dated_window_labels(spark):
+    t = dt.datetime(2026, 1, 1, 23, 59, 45)
+    df = spark.createDataFrame([(t, t + dt.timedelta(seconds=30))], "s timestamp, e timestamp")
+    r = df.select(J.window_label(F.col("s"), F.col("e")).alias("a"),
+                  J.window_label(F.col("s"), F.col("e"), dated=True).alias("b")).first()
+    assert r.a == "235945-000015" and r.b == "20260101235945-20260102000015"
