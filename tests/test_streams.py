@@ -213,3 +213,20 @@ def test_dated_window_labels(spark):
     r = df.select(J.window_label(F.col("s"), F.col("e")).alias("a"),
                   J.window_label(F.col("s"), F.col("e"), dated=True).alias("b")).first()
     assert r.a == "235945-000015" and r.b == "20260101235945-20260102000015"
+
+
+def test_upsert_job_restart_from_checkpoint(spark, tmp_out):
+    src = os.path.join(tmp_out, "src")
+    _write_batches(spark, src, [[("a b",), ("a",)]], "value string")
+    out, ckpt = os.path.join(tmp_out, "t"), os.path.join(tmp_out, "ck")
+
+    def run():
+        lines = folder_stream(spark, src, "value string", max_files_per_trigger=1, recursive=True)
+        J.start_upsert_counts(J.running_word_counts(lines), out, ckpt).awaitTermination()
+        return {r.word: r["count"] for r in sinks.latest_per_key(sinks.read_batches(spark, out), "word").collect()}
+
+    first = run()
+    assert first == {"a": 2, "b": 1}
+    assert run() == first  # nothing new: the restart replays nothing and changes nothing
+    _write_batches(spark, os.path.join(src, "more"), [[("b c",)]], "value string")
+    assert run() == {"a": 2, "b": 2, "c": 1}
