@@ -23,7 +23,8 @@ from rivulet.sources.files import read_table
 #: Lines under the rolling hash, and one boundary in so many lines on average.
 WINDOW, MEAN_LINES = 2, 3
 
-CHUNKS = "doc_id long, text_key long, first int, last int, hash_a long, hash_b long, chunk string"
+CHUNKS = "doc_id long, text_key long, first int, last int, hash_a long, hash_b long"
+ORIGINALS = "hash_a long, hash_b long, original string"
 
 
 def cut_lines(lines: list[str], window: int = WINDOW, mean_lines: int = MEAN_LINES) -> Iterator[tuple[int, int]]:
@@ -41,47 +42,40 @@ def cut_lines(lines: list[str], window: int = WINDOW, mean_lines: int = MEAN_LIN
         yield start, len(lines) - 1
 
 
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    types = {"long": pa.int64(), "int": pa.int32(), "string": pa.string()}
+    fields = [c.split() for c in schema.split(", ")]
+    columns = zip(*rows, strict=True) if rows else [[]] * len(fields)
+    return pa.record_batch([pa.array(c, types[t]) for c, (_, t) in zip(columns, fields, strict=True)], [n for n, _ in fields])
+
+
 def _chunks_of(window: int, mean_lines: int):
     def chunks(batches):
         for batch in batches:
             rows: list[tuple] = []
-            size = 0
-            for doc_id, key, text in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-                lines = text.split("\n")
-                for first, last in cut_lines(lines, window, mean_lines):
-                    if last > first:
-                        chunk = "\n".join(lines[first:last + 1])
-                        h = xxhash.xxh3_128_intdigest(chunk.encode("utf-8", "surrogatepass"))
-                        a, b = h >> 64, h & ((1 << 64) - 1)
-                        rows.append((doc_id, key, first, last, a - (a >> 63 << 64), b - (b >> 63 << 64), chunk))
-                size += len(text)
-                if size > 4 << 20:
-                    yield _batch(rows)
-                    rows, size = [], 0
-            yield _batch(rows)
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                for doc_id, key, text in zip(*(part.column(i).to_pylist() for i in range(3)), strict=True):
+                    lines = text.split("\n")
+                    for first, last in cut_lines(lines, window, mean_lines):
+                        if last > first:
+                            h = xxhash.xxh3_128_intdigest("\n".join(lines[first:last + 1]).encode("utf-8", "surrogatepass"))
+                            a, b = h >> 64, h & ((1 << 64) - 1)
+                            rows.append((doc_id, key, first, last, a - (a >> 63 << 64), b - (b >> 63 << 64)))
+            yield _batch(rows, CHUNKS)
     return chunks
 
 
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.string()]
-    columns = zip(*rows, strict=True) if rows else [[]] * len(types)
-    names = [c.split()[0] for c in CHUNKS.split(", ")]
-    return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
-
-
-def repeated_spans(docs: DataFrame, window: int = WINDOW, mean_lines: int = MEAN_LINES) -> DataFrame:
-    """Line ranges to remove: ``doc_id``, ``text_key`` and ``spans``, an array of (first, last)."""
-    ship_package(docs.sparkSession)
-    chunks = store(docs.where(F.col("text").contains("\n")).select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
-                   .mapInArrow(_chunks_of(window, mean_lines), CHUNKS), "line-chunks")
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "first", "last")
-    repeated = (chunks.groupBy("hash_a", "hash_b").agg(F.min(place).alias("keep"), F.count(F.lit(1)).alias("n"))
-                .where("n > 1").select("hash_a", "hash_b", "keep"))
-    hashes = ["hash_a", "hash_b"]
-    first = (chunks.join(repeated, hashes).where(place == F.col("keep"))
-             .select(*hashes, "keep", F.col("chunk").alias("original")).dropDuplicates(hashes))
-    return (chunks.join(first, hashes).where((place != F.col("keep")) & (F.col("chunk") == F.col("original")))
-            .groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "last")).alias("spans")))
+def _cut_originals(batches):
+    """Text of the chunks that ``_firsts`` names in each document."""
+    for batch in batches:
+        rows = []
+        for at in range(0, batch.num_rows, 256):
+            part = batch.slice(at, 256)
+            for text, firsts in zip(part.column("text").to_pylist(), part.column("_firsts").to_pylist(), strict=True):
+                lines = text.split("\n")
+                rows += [(f["hash_a"], f["hash_b"], "\n".join(lines[f["first"]:f["last"] + 1])) for f in firsts]
+        yield _batch(rows, ORIGINALS)
 
 
 def drop_repeated_lines(docs: DataFrame, window: int = WINDOW, mean_lines: int = MEAN_LINES) -> DataFrame:
@@ -93,15 +87,33 @@ def drop_repeated_lines(docs: DataFrame, window: int = WINDOW, mean_lines: int =
     rows equal in doc_id and text count as one document and are treated alike.
     ``n_chars``, if present, follows the new text.
     """
+    ship_package(docs.sparkSession)
     columns = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
-    spans = repeated_spans(docs, window, mean_lines).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans"))
+    keyed = docs.select(*columns, F.xxhash64("text").alias("_text_key"))
+    chunks = store(docs.where(F.col("text").contains("\n"))
+                   .select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
+                   .mapInArrow(_chunks_of(window, mean_lines), CHUNKS), "line-chunks")
+
+    def with_spans(spans: DataFrame, how: str) -> DataFrame:
+        return keyed.join(spans, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), how)
+
+    hashes = ["hash_a", "hash_b"]
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "first", "last")
+    repeated = chunks.groupBy(*hashes).agg(F.min(place).alias("keep"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    firsts = (repeated.groupBy(F.col("keep.doc_id").alias("_id"), F.col("keep.text_key").alias("_key"))
+              .agg(F.collect_list(F.struct("keep.first", "keep.last", *hashes)).alias("_firsts")))
+    originals = with_spans(firsts, "inner").mapInArrow(_cut_originals, ORIGINALS).dropDuplicates(hashes)
+    spans = (chunks.join(repeated, hashes).where(place != F.col("keep")).join(originals, hashes)
+             .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+             .agg(F.collect_set(F.struct("first", "last", "original")).alias("_spans")))
+
     lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda _, i: ~F.exists("_spans", lambda s: i.between(s["first"], s["last"])))
-    out = (docs.select(*columns).withColumn("_text_key", F.xxhash64("text"))
-           .join(spans, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left")
+    same = F.filter("_spans", lambda s: F.array_join(F.slice(lines, s["first"] + 1, s["last"] - s["first"] + 1), "\n") == s["original"])
+    kept = F.filter(lines, lambda _, i: ~F.exists("_same", lambda s: i.between(s["first"], s["last"])))
+    out = (with_spans(spans, "left").withColumn("_same", same)
            .withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)))
-           .withColumn("n_removed", F.coalesce(F.aggregate("_spans", F.lit(0), lambda n, s: n + s["last"] - s["first"] + 1), F.lit(0)))
-           .withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))))
+           .withColumn("n_removed", F.coalesce(F.aggregate("_same", F.lit(0), lambda n, s: n + s["last"] - s["first"] + 1), F.lit(0)))
+           .withColumn("text", F.when(F.col("_same").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))))
     if "n_chars" in columns:
         out = out.withColumn("n_chars", F.length("text").cast("long"))
     return out.select(*columns, "n_lines", "n_removed")
