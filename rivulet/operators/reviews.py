@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import words
-from rivulet.sources.reviews import (CORRECT, STATUSES, correct_ratings, numeric_value,
-                                     parse_review_lines, raw_field_schema,
-                                     STRICT_JSON_OPTIONS, CORRUPT_FIELD, status_counts_exprs)
+from rivulet.functions.json_text import json_object, json_scalar_text, json_string
+from rivulet.sources.reviews import CORRECT, STATUSES, correct_ratings, numeric_value, parse_review_lines, status_counts_exprs
 
 
 def avg_rating_by_product(lines: DataFrame, value_col: str = "value") -> DataFrame:
@@ -52,19 +51,15 @@ def avg_rating_overall(lines: DataFrame, value_col: str = "value") -> DataFrame:
 
     ``asin`` is not required, so reviews without a product still count.
     """
-    parsed = F.from_json(F.col(value_col), raw_field_schema(["overall"]), STRICT_JSON_OPTIONS)
-    ok = parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull()
-    rating = F.when(ok, numeric_value(parsed.getField("overall")))
+    rating = numeric_value(json_scalar_text(json_object(F.col(value_col), "overall variant")["overall"]))
     return (lines.select(rating.alias("rating"))
             .agg(F.avg("rating").alias("avg_rating"), F.count("rating").alias("count")))
 
 
 def filter_by_rating(lines: DataFrame, threshold: float = 5.0, value_col: str = "value") -> DataFrame:
     """The original lines whose numeric rating is at least ``threshold``."""
-    parsed = F.from_json(F.col(value_col), raw_field_schema(["overall"]), STRICT_JSON_OPTIONS)
-    ok = parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull()
-    rating = numeric_value(parsed.getField("overall"))
-    return lines.where(ok & (rating >= F.lit(float(threshold)))).select(F.col(value_col).alias("value"))
+    rating = numeric_value(json_scalar_text(json_object(F.col(value_col), "overall variant")["overall"]))
+    return lines.where(rating >= F.lit(float(threshold))).select(F.col(value_col).alias("value"))
 
 
 def record_quality_counts(lines: DataFrame, value_col: str = "value") -> DataFrame:
@@ -129,11 +124,9 @@ def review_word_count(lines: DataFrame, field: str = "reviewText", mode: str = "
                       value_col: str = "value") -> DataFrame:
     """Word frequencies over one text field of a JSON-lines dump, most frequent first.
 
-    Lines that are not JSON objects, or that lack the field, are skipped.
+    Lines that are not JSON objects, or whose field is not a string, are skipped.
     Ties in frequency are ordered by word, so the order is total.
     """
-    parsed = F.from_json(F.col(value_col), raw_field_schema([field]), STRICT_JSON_OPTIONS)
-    text = parsed.getField(field)
-    ok = parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull() & text.isNotNull()
-    counted = lines.where(ok).select(text.alias("text"))
+    text = json_string(json_object(F.col(value_col), f"`{field}` variant")[field])
+    counted = lines.select(text.alias("text")).where(F.col("text").isNotNull())
     return word_count(counted, "text", mode).orderBy(F.desc("count"), F.asc("word"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.operators import geo
+from rivulet.functions.json_text import json_object
 from rivulet.sources.files import read_table
 
 
@@ -72,17 +73,13 @@ def trip_duration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY tripduration)").cast("int").alias("median"))
 
 
-POST_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("text", T.StringType()),
-    T.StructField("extended_tweet", T.StructType([T.StructField("full_text", T.StringType())])),
-    T.StructField("coordinates", T.StructType([T.StructField("coordinates", T.ArrayType(T.DoubleType()))])),
-])
+POST_FIELDS = ("id long, text string, extended_tweet struct<full_text string>, "
+               "coordinates struct<coordinates array<double>>")
 
 
 def posts(records: DataFrame) -> DataFrame:
     """Parsed posts: ``(id, lng, lat, text)``; text is the full text of a truncated post."""
-    j = F.from_json(F.col("value"), POST_SCHEMA, {"mode": "PERMISSIVE"})
+    j = json_object(F.col("value"), POST_FIELDS)
     p = records.where(F.col("topic") == "posts").select(j.alias("j"))
     c = F.col("j.coordinates.coordinates")
     return p.select(F.col("j.id").alias("id"),

@@ -20,21 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rivulet.functions.json_text import json_object, json_scalar_text, json_string
+
 CORRECT = "CORRECT"
 MISSING_VALUE = "MISSING_VALUE"
 INVALID_JSON = "INVALID_JSON"
 STATUSES = (INVALID_JSON, MISSING_VALUE, CORRECT)
 
-CORRUPT_FIELD = "_corrupt_record"
-
-# JSON reader options: reject the lenient extensions Spark enables by default.
-STRICT_JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT_FIELD,
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
-
 # Optional surrounding white space, then a decimal number (JSON numbers may
 # carry an exponent).
 DECIMAL_TEXT = r"^[ \t\n\r]*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)[ \t\n\r]*$"
@@ -55,16 +47,6 @@ TYPED_REVIEW_SCHEMA = T.StructType([
 ])
 
 
-def raw_field_schema(fields) -> T.StructType:
-    """Each requested field as raw text, plus the corrupt-record slot.
-
-    Reading every field as a string never fails on a wrong JSON type, so the
-    corrupt-record slot flags only lines that are not JSON objects.
-    """
-    return T.StructType([T.StructField(f, T.StringType()) for f in fields]
-                        + [T.StructField(CORRUPT_FIELD, T.StringType())])
-
-
 def numeric_value(raw: Column) -> Column:
     """A JSON number, or a string holding a decimal number, as a double."""
     number = F.regexp_extract(raw, DECIMAL_TEXT, 1)
@@ -80,13 +62,15 @@ def parse_review_lines(lines: DataFrame, fields=("asin", "overall"),
     ``keep_value`` the original line is kept as ``value``.
     """
     fields = list(dict.fromkeys(list(fields) + ["asin", "overall"]))
-    parsed = F.from_json(F.col(value_col), raw_field_schema(fields), STRICT_JSON_OPTIONS)
+    parsed = json_object(F.col(value_col), ", ".join(f"{f} variant" for f in fields))
     df = lines.select(F.col(value_col).alias("value"), parsed.alias("j"))
-    rating = numeric_value(F.col("j.overall"))
-    status = (F.when(F.col("j").isNull() | F.col(f"j.{CORRUPT_FIELD}").isNotNull(), F.lit(INVALID_JSON))
-              .when(F.col("j.asin").isNull() | rating.isNull(), F.lit(MISSING_VALUE))
+    rating = numeric_value(json_scalar_text(F.col("j.overall")))
+    status = (F.when(F.col("j").isNull(), F.lit(INVALID_JSON))
+              .when(json_string(F.col("j.asin")).isNull() | rating.isNull(), F.lit(MISSING_VALUE))
               .otherwise(F.lit(CORRECT)))
-    cols = [F.col(f"j.{f}").alias(f) for f in fields if f != "overall"]
+    typed = {"helpful": "array<int>", "unixReviewTime": "bigint"}
+    cols = [(F.when(F.schema_of_variant(f"j.{f}").isin("BIGINT", "ARRAY<BIGINT>", "ARRAY<VOID>"), F.try_variant_get(F.col(f"j.{f}"), "$", typed[f]))
+             if f in typed else json_string(F.col(f"j.{f}"))).alias(f) for f in fields if f != "overall"]
     cols.append(rating.alias("rating"))
     cols.append(status.alias("status"))
     if keep_value:
@@ -116,12 +100,11 @@ def typed_reviews(lines: DataFrame, value_col: str = "value") -> DataFrame:
     return parsed.select(
         "value",
         "reviewerID", "asin", "reviewerName",
-        F.from_json(F.col("helpful"), T.ArrayType(T.IntegerType())).alias("helpful"),
+        "helpful",
         "reviewText",
         F.col("rating").alias("overall"),
         "summary",
-        F.when(F.col("unixReviewTime").rlike(r"^-?[0-9]+$"),
-               F.col("unixReviewTime").try_cast("long")).alias("unixReviewTime"),
+        "unixReviewTime",
         "reviewTime",
         "status",
     )

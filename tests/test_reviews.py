@@ -146,3 +146,15 @@ def test_custom_aggregate_mean_parts(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 5.0)] * 10, "k string, v double").repartition(3)
     got = {r.k: r.acc for r in custom_aggregate(df, "k", "v", 0.0, lambda a, v: a + v, lambda a, b: a + b).collect()}
     assert got == {"a": 40.0, "b": 50.0}
+
+
+def test_only_whole_objects_with_the_right_types_count(spark):
+    lines = ['{"asin": "A", "overall": 4}', '{"asin": 123, "overall": 4}', '{"asin": "A", "overall": 4} trailing',
+             '{"asin": "A", "overall": 4}, {"asin": "B", "overall": 2}', '{"asin": "A", "overall": {"x": 1}}', '[1]', '5', '', None,
+             '{"asin": "A", "overall": "3.5", "helpful": "[1,2]", "reviewerName": 7, "unixReviewTime": "12"}',
+             '{"asin": "A", "overall": 1, "helpful": [1, 2], "reviewerName": "n", "unixReviewTime": 12}']
+    rows = typed_reviews(spark.createDataFrame([(v,) for v in lines], "value string")).collect()
+    assert [r["status"] for r in rows] == ["CORRECT", "MISSING_VALUE", "INVALID_JSON", "INVALID_JSON", "MISSING_VALUE",
+                                           *["INVALID_JSON"] * 4, "CORRECT", "CORRECT"]
+    assert [(r["overall"], r["helpful"], r["reviewerName"], r["unixReviewTime"]) for r in rows[-2:]] == [
+        (3.5, None, None, None), (1.0, [1, 2], "n", 12)]
