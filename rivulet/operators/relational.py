@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.hashing import TWO_POW_32, seeded_hash
+from rivulet.session import cut_lineage
 
 
 def _c(x) -> Column:
@@ -153,21 +154,6 @@ def join_on_keys(left: DataFrame, right: DataFrame, pairs, how: str = "inner") -
     return left.join(right, cond, how)
 
 
-def pairs_within_key(df: DataFrame, key: str, item: str, max_group: int = 2000) -> DataFrame:
-    """``(key, i1, i2)`` for every pair of items with ``i1 < i2`` under the same key.
-
-    Pair counts grow with the square of a group, so the largest group is
-    checked first and the call refuses groups above ``max_group``; aggregate
-    pair statistics over big groups with ``recommend.pair_dot_products``,
-    which handles heavy keys without listing their pairs.
-    """
-    largest = df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-    if largest > max_group:
-        raise ValueError(f"a group of {largest} rows exceeds max_group={max_group}")
-    a, b = df.select(key, F.col(item).alias("i1")), df.select(key, F.col(item).alias("i2"))
-    return a.join(b, key).where(F.col("i1") < F.col("i2"))
-
-
 def cogroup(left: DataFrame, right: DataFrame, key: str, left_value: str, right_value: str) -> DataFrame:
     """Each key of either side with both sides' value lists (``[]`` for a missing side)."""
     lv = left.groupBy(key).agg(F.collect_list(left_value).alias("left_values"))
@@ -182,10 +168,11 @@ def row_index(df: DataFrame, order) -> DataFrame:
 
     Rows are range-partitioned and sorted; each partition numbers its rows
     locally and adds the row count of all earlier partitions (a table with
-    one row per partition).
+    one row per partition). The partitioned rows are stored once, because a
+    second range partitioning of the same table may draw other borders.
     """
     order = [order] if isinstance(order, (str, Column)) else list(order)
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_p", F.spark_partition_id())
+    ranged = cut_lineage(df.repartitionByRange(*order).withColumn("_p", F.spark_partition_id()))
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_p").orderBy(*order)) - 1)
     counts = ranged.groupBy("_p").count()
     offsets = counts.withColumn("_off", F.coalesce(F.sum("count").over(

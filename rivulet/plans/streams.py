@@ -76,8 +76,9 @@ def stream_trailing_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _socket_lines_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Row order of the stored file: ids rise with file position.
-    return read_table(spark, data_dir, "socket_lines").withColumn("_order", F.monotonically_increasing_id())
+    # Stored order: files by name, then the row's place in its file.
+    return read_table(spark, data_dir, "socket_lines").withColumn(
+        "_order", F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")))
 
 
 def stream_window_line_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rivulet.functions.json_text import json_object, json_string
 from rivulet.functions.text import pad_repeat, words
+from rivulet.session import cut_lineage
 from rivulet.streaming import sinks
 
 
@@ -83,31 +85,21 @@ def window_label(start: Column, end: Column, dated: bool = False) -> Column:
     return F.concat(utc_clock(start), F.lit("-"), utc_clock(end))
 
 
-MESSAGE_SCHEMA = T.StructType([T.StructField("uuid", T.StringType()), T.StructField("content", T.StringType())])
-
-
 def message_contents(records: DataFrame, topic: str = "messages") -> DataFrame:
     """``content`` of ``{uuid, content}`` JSON messages; unparseable records are skipped."""
-    j = F.from_json(F.col("value"), MESSAGE_SCHEMA, {"allowSingleQuotes": "false"})
-    return (records.where(F.col("topic") == topic).select(j.alias("j"))
-            .where(F.col("j.content").isNotNull()).select(F.col("j.content").alias("content")))
-
-
-POST_SCHEMA = T.StructType([
-    T.StructField("text", T.StringType()),
-    T.StructField("extended_tweet", T.StructType([T.StructField("full_text", T.StringType())])),
-])
+    content = json_string(json_object(F.col("value"), "content variant")["content"])
+    return records.where(F.col("topic") == topic).select(content.alias("content")).where(F.col("content").isNotNull())
 
 
 def post_texts(records: DataFrame, topic: str = "posts") -> DataFrame:
     """Full text of truncated posts, else their text; records with neither are skipped."""
-    j = F.from_json(F.col("value"), POST_SCHEMA, {"allowSingleQuotes": "false"})
+    j = json_object(F.col("value"), "text string, extended_tweet struct<full_text string>")
     text = F.coalesce(F.col("j.extended_tweet.full_text"), F.col("j.text"))
     return (records.where(F.col("topic") == topic).select(j.alias("j"))
             .select(text.alias("text")).where(F.col("text").isNotNull()))
 
 
-EVENT_SCHEMA = T.StructType([T.StructField("number", T.StringType()), T.StructField("timestamp", T.StringType())])
+EVENT_FIELDS = "number string, timestamp string"
 ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z?$"
 
 
@@ -119,7 +111,7 @@ def parse_number_events(events: DataFrame, value: str = "value", arrival: str =
     optional ``Z``, read as UTC. A payload that is not a JSON object gives
     null for both.
     """
-    j = F.from_json(F.col(value), EVENT_SCHEMA, {"allowSingleQuotes": "false"})
+    j = json_object(F.col(value), EVENT_FIELDS)
     num = j["number"]
     ts = j["timestamp"]
     number = F.when(num.rlike(r"^-?[0-9]+$"), num.try_cast("int"))
@@ -133,7 +125,7 @@ def parse_number_events(events: DataFrame, value: str = "value", arrival: str =
 
 def event_numbers(events: DataFrame, value: str = "value") -> DataFrame:
     """The ``number`` text of parseable events; rows without it are skipped."""
-    j = F.from_json(F.col(value), EVENT_SCHEMA, {"allowSingleQuotes": "false"})
+    j = json_object(F.col(value), EVENT_FIELDS)
     return events.select(j["number"].alias("number")).where(F.col("number").isNotNull())
 
 
@@ -167,8 +159,9 @@ def closed_window_counts(df: DataFrame, order: str, key: str = "value", ts: str
     maxima of all earlier partitions, so no single task sees the whole input.
     """
     # Range partitioning makes every partition a contiguous run of the order.
+    # Both branches below read the stored rows: partitioning again could draw other borders.
     ranged = df.select(F.col(order).alias("_o"), F.col(key).alias("value"), F.col(ts).alias("_ts")).repartitionByRange("_o")
-    base = ranged.withColumn("_p", F.spark_partition_id())
+    base = cut_lineage(ranged.withColumn("_p", F.spark_partition_id()))
     local = base.withColumn("_prev", F.max("_ts").over(
         Window.partitionBy("_p").orderBy("_o").rowsBetween(Window.unboundedPreceding, -1)))
     part_max = base.groupBy("_p").agg(F.max("_ts").alias("_pm"), F.min("_o").alias("_first"))

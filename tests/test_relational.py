@@ -50,11 +50,10 @@ def test_joins_keep_the_right_rows(persons, items):
     assert cg[9] == ([], ["hat"]) and cg[2] == (["Bob"], []) and cg[1] == (["Ann"], ["ink", "pen"])
 
 
-def test_pairs_within_key_and_guard(spark):
-    df = spark.createDataFrame([(1, 10), (1, 11), (1, 12), (2, 5)], "k int, i int")
-    assert R.pairs_within_key(df, "k", "i").count() == 3
-    with pytest.raises(ValueError):
-        R.pairs_within_key(df, "k", "i", max_group=2)
+def test_row_positions_hold_on_many_rows(spark):
+    wide = spark.range(1_000_000).select("id", F.xxhash64("id").alias("k"), F.repeat(F.lit("x"), 60).alias("filler"))
+    pairs = R.zip_rows(wide, wide.select(F.col("id").alias("other"), F.col("k").alias("k2")), "k", "k2")
+    assert pairs.agg(F.count(F.lit(1)), F.count_if(F.col("id") != F.col("other"))).first() == (1_000_000, 0)
 
 
 def test_zip_rows_by_order(spark):
