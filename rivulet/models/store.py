@@ -23,12 +23,16 @@ def _versions_dir(store: str) -> str:
 
 
 def current_version(spark: SparkSession, store: str) -> int | None:
-    """The highest published version, or None when nothing was published."""
-    try:
-        row = spark.read.parquet(os.path.join(store, POINTER)).agg(F.max("version")).first()
-    except Exception:
+    """The highest published version, or None when nothing was published.
+
+    A pointer that exists but can't be read is an error: taking it for an empty
+    store would let the next publish overwrite a version in use.
+    """
+    pointer = os.path.join(store, POINTER)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pointer)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         return None
-    return row[0]
+    return spark.read.parquet(pointer).agg(F.max("version")).first()[0]
 
 
 def version_path(store: str, version: int) -> str:

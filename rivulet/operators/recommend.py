@@ -62,11 +62,13 @@ def _accumulate_block_pair(pdf: pd.DataFrame) -> pd.DataFrame:
     ids_a = np.unique(np.concatenate([np.asarray(x, dtype=np.int64) for x in pdf["ia"]]))
     ids_b = np.unique(np.concatenate([np.asarray(x, dtype=np.int64) for x in pdf["ib"]]))
     gram = np.zeros((len(ids_a), len(ids_b)))
+    met = np.zeros(gram.shape, dtype=bool)  # pairs with a common user count even if their product is 0
     for ia, va, ib, vb in zip(pdf["ia"], pdf["va"], pdf["ib"], pdf["vb"]):
         xa = np.searchsorted(ids_a, np.asarray(ia, dtype=np.int64))
         xb = np.searchsorted(ids_b, np.asarray(ib, dtype=np.int64))
+        met[np.ix_(xa, xb)] = True
         gram[np.ix_(xa, xb)] += np.outer(np.asarray(va, dtype=float), np.asarray(vb, dtype=float))
-    rows, cols = np.nonzero(gram)
+    rows, cols = np.nonzero(met)
     p, q, d = ids_a[rows], ids_b[cols], gram[rows, cols]
     if same_block:
         keep = p < q
@@ -124,7 +126,7 @@ def item_similarity(ratings: DataFrame, top_n: int = 20, user: str = "userId", i
     n1 = norms.select(F.col("i").alias("p1"), F.col("norm").alias("n1"))
     n2 = norms.select(F.col("i").alias("p2"), F.col("norm").alias("n2"))
     sims = (dots.join(n1, "p1").join(n2, "p2")
-            .select("p1", "p2", F.round(F.col("dot") / (F.col("n1") * F.col("n2")), digits).alias("sim")))
+            .select("p1", "p2", F.round(F.coalesce(F.try_divide("dot", F.col("n1") * F.col("n2")), F.lit(0.0)), digits).alias("sim")))
     w = Window.partitionBy("p1").orderBy(F.desc("sim"))
     return sims.withColumn("rk", F.rank().over(w)).where(F.col("rk") <= top_n).select("p1", "p2", "sim")
 
