@@ -36,7 +36,7 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
     form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody tfoot thead tr ul""".split())
 SPACES = frozenset(["br", "td", "th", "option", "img"])
 #: Elements that can be template when they hold the same text again.
-CONTAINERS = frozenset("center details div dl fieldset figure header menu ol section table ul".split())
+CONTAINERS = frozenset("center details div dl fieldset figure menu ol section table ul".split())
 FURNITURE = frozenset("aside button dialog footer form head input label menu nav select textarea title".split())
 #: Words in a class, id or role that mark furniture.
 FURNITURE_NAMES = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
