@@ -57,27 +57,6 @@ def dense_network_scorer(layers):
     return score
 
 
-def onnx_scorer(model_path: str, input_name: str | None = None):
-    """A pandas UDF running an ONNX network, with one session per Python worker.
-
-    The session is created lazily on the worker and reused for every batch.
-    """
-    import onnxruntime as ort
-    cache = {}
-
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def score(pixels: pd.Series) -> pd.Series:
-        sess = cache.get("s")
-        if sess is None:
-            sess = cache["s"] = ort.InferenceSession(model_path)
-        name = input_name or sess.get_inputs()[0].name
-        x = _matrix(pixels).astype(np.float32)
-        out = sess.run(None, {name: x})[0] if len(x) else np.zeros((0, 0))
-        return pd.Series([list(map(float, r)) for r in out])
-
-    return score
-
-
 def argmax(scores: Column) -> Column:
     """Zero-based index of the first maximum of an array column."""
     return F.array_position(scores, F.array_max(scores)) - 1

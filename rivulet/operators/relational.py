@@ -155,12 +155,14 @@ def join_on_keys(left: DataFrame, right: DataFrame, pairs, how: str = "inner") -
 
 
 def cogroup(left: DataFrame, right: DataFrame, key: str, left_value: str, right_value: str) -> DataFrame:
-    """Each key of either side with both sides' value lists (``[]`` for a missing side)."""
-    lv = left.groupBy(key).agg(F.collect_list(left_value).alias("left_values"))
-    rv = right.groupBy(key).agg(F.collect_list(right_value).alias("right_values"))
-    out = lv.join(rv, key, "full")
-    return out.select(key, F.coalesce("left_values", F.array().cast(lv.schema["left_values"].dataType)).alias("left_values"),
-                      F.coalesce("right_values", F.array().cast(rv.schema["right_values"].dataType)).alias("right_values"))
+    """Each key of either side with both sides' value lists (``[]`` for a missing side).
+
+    Null keys form one group and null values stay in the lists.
+    """
+    kinds = left.schema[left_value].dataType.simpleString(), right.schema[right_value].dataType.simpleString()
+    both = left.select(key, F.struct(F.col(left_value).alias("v")).alias("l"), F.lit(None).cast(f"struct<v:{kinds[1]}>").alias("r")).union(
+        right.select(key, F.lit(None).cast(f"struct<v:{kinds[0]}>"), F.struct(F.col(right_value).alias("v"))))
+    return both.groupBy(key).agg(F.collect_list("l")["v"].alias("left_values"), F.collect_list("r")["v"].alias("right_values"))
 
 
 def row_index(df: DataFrame, order) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.hashing import hash_side
 from rivulet.operators import recommend as C
 from rivulet.operators.metrics import regression_metrics
+from rivulet.operators.relational import cogroup
 from rivulet.session import checkpoint_dir, cut_lineage
 from rivulet.sources.files import read_table
 
@@ -355,3 +356,17 @@ SELECT coalesce(m.movieId, c.movieId) AS movieId, m.title, coalesce(c.n, 0) AS n
        m.movieId IS NOT NULL AS in_catalog
 FROM movies m FULL OUTER JOIN c ON c.movieId = m.movieId
 """
+
+
+def cogroup_ratings_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each user, the movies they rated and the items they bought, both sorted, repeats kept."""
+    both = cogroup(ratings(spark, data_dir), read_table(spark, data_dir, "user_items"), "userId", "movieId", "item")
+    return both.select("userId", F.array_sort("left_values").alias("movie_ids"), F.array_sort("right_values").alias("items"))
+
+
+COGROUP_RATINGS_PURCHASES_SQL = """
+WITH r AS (SELECT userId, list(movieId ORDER BY movieId) AS movie_ids FROM ratings GROUP BY userId),
+     b AS (SELECT userId, list(item ORDER BY item) AS items FROM user_items GROUP BY userId)
+SELECT coalesce(r.userId, b.userId) AS userId, coalesce(movie_ids, []) AS movie_ids, coalesce(items, []) AS items
+FROM r FULL JOIN b ON r.userId = b.userId
+"""

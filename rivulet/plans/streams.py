@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.operators.relational import row_index
 from rivulet.models.store import load_current, publish_with
 from rivulet.plans.reviews import WORD_REGEX_SQL
 from rivulet.session import scratch_path
@@ -289,3 +290,21 @@ STREAM_WINDOWS_TO_CSV_SQL = f"""
 SELECT strftime(window_start, '%H%M%S') || '-' || strftime(window_end, '%H%M%S') AS window, value, count
 FROM ({STREAM_WINDOW_LINE_COUNT_SQL})
 """
+
+
+def ordered_row_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Socket lines and number events side by side, each in order of time and text."""
+    lines, events = (row_index(read_table(spark, data_dir, t).select("value", "timestamp"), ["timestamp", "value"])
+                     for t in ("socket_lines", "number_events"))
+    return (lines.select("_idx", F.col("value").alias("line"), F.col("timestamp").alias("line_time"))
+            .join(events.select("_idx", F.col("value").alias("event"), F.col("timestamp").alias("event_time")), "_idx", "full")
+            .select((F.col("_idx") + 1).alias("position"), "line", "line_time", "event", "event_time"))
+
+
+ORDERED_ROW_PAIRS_SQL = """
+WITH l AS (SELECT row_number() OVER (ORDER BY timestamp, value) AS position, value, timestamp FROM socket_lines),
+     e AS (SELECT row_number() OVER (ORDER BY timestamp, value) AS position, value, timestamp FROM number_events)
+SELECT coalesce(l.position, e.position) AS position, l.value AS line, l.timestamp AS line_time,
+       e.value AS event, e.timestamp AS event_time
+FROM l FULL JOIN e ON l.position = e.position
+"""

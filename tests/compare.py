@@ -1,4 +1,4 @@
-"""Multiset comparison of Spark results with DuckDB DuckDB SQL."""
+"""Multiset comparison of Spark results with DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = ("review_lines", "ratings", "movies", "sms_lines", "airports", "routes", "trips",
-          "zones", "socket_lines", "number_events", "topic_records", "purchases")
+          "zones", "socket_lines", "number_events", "topic_records", "purchases", "user_items")
 
 
 def duck(data_dir: str, sql: str):

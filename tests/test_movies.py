@@ -16,6 +16,7 @@ CASES = [
     (P.best_rated_movies, P.BEST_RATED_MOVIES_SQL),
     (P.worst_rated_movies, P.WORST_RATED_MOVIES_SQL),
     (P.user_history, P.USER_HISTORY_SQL),
+    (P.cogroup_ratings_purchases, P.COGROUP_RATINGS_PURCHASES_SQL),
     (P.split_ratings, P.SPLIT_RATINGS_SQL),
     (P.item_similarity, P.ITEM_SIMILARITY_SQL),
     (P.recommend_items, P.RECOMMEND_ITEMS_SQL),

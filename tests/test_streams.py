@@ -17,6 +17,7 @@ from tests.compare import assert_same
 
 CASES = [
     (P.stream_running_word_count, P.STREAM_RUNNING_WORD_COUNT_SQL),
+    (P.ordered_row_pairs, P.ORDERED_ROW_PAIRS_SQL),
     (P.stream_top_words, P.STREAM_TOP_WORDS_SQL),
     (P.stream_batch_word_count, P.STREAM_BATCH_WORD_COUNT_SQL),
     (P.stream_trailing_word_count, P.STREAM_TRAILING_WORD_COUNT_SQL),
