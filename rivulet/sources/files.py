@@ -82,7 +82,7 @@ def parse_delimited(lines: DataFrame, schema, sep: str = ",", null_tokens=("",),
     n = len(schema.fields)
     raw_cols, typed_cols, bad = [], [], []
     for i, field in enumerate(schema.fields):
-        raw = parts.getItem(i)
+        raw = F.get(parts, F.lit(i))  # null where the line has too few fields
         raw = F.when(raw.isin(*null_tokens), F.lit(None)).otherwise(raw)
         typed = raw if isinstance(field.dataType, T.StringType) else raw.try_cast(field.dataType)
         raw_cols.append(raw)

@@ -261,16 +261,19 @@ def start_windows_to_csv(df: DataFrame, output: str, checkpoint: str, key: str =
 
 
 def start_text_sink(df: DataFrame, output: str | None, checkpoint: str, sep: str = "\t",
-                    available_now: bool = True):
-    """Print every batch (``output=None``) or save it as text lines in one folder per batch id."""
+                    available_now: bool = True, mode: str = "append"):
+    """Print every batch (``output=None``) or save it as text lines in one folder per batch id.
+
+    Running counts need ``mode`` ``update`` (changed totals) or ``complete`` (all totals).
+    """
     if output is None:
-        return _start(df.writeStream.format("console").option("truncate", "false"), checkpoint, available_now)
+        return _start(df.writeStream.outputMode(mode).format("console").option("truncate", "false"), checkpoint, available_now)
     cols = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in df.columns]
 
     def write(batch, batch_id):
         sinks.write_batch(batch.select(F.concat_ws(sep, *cols).alias("value")), output, batch_id, fmt="text")
 
-    return _start(df.writeStream.foreachBatch(write), checkpoint, available_now)
+    return _start(df.writeStream.outputMode(mode).foreachBatch(write), checkpoint, available_now)
 
 
 def start_append(df: DataFrame, output: str, checkpoint: str, fmt: str = "parquet", available_now: bool = True):

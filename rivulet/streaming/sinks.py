@@ -16,6 +16,8 @@ sees an empty or half-written snapshot.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -62,17 +64,23 @@ def last_batch(batches: DataFrame) -> DataFrame:
 
 
 def publish_snapshot(df: DataFrame, path: str, version: int) -> None:
-    """Write a snapshot version, then append it to the pointer log."""
-    df.write.mode("overwrite").parquet(os.path.join(path, "versions", f"{version:012d}"))
+    """Write a snapshot to a folder of its own, then name that folder in the pointer log.
+
+    A repeated version gets a new folder, so readers keep a complete snapshot
+    while it is written.
+    """
+    folder = f"{version:012d}-{uuid.uuid4().hex}"
+    df.write.parquet(os.path.join(path, "versions", folder))
     spark = df.sparkSession
-    spark.createDataFrame([(version,)], "version long").coalesce(1).write.mode("append").parquet(
-        os.path.join(path, POINTER))
+    spark.createDataFrame([(version, time.time(), folder)], "version long, published_at double, folder string").coalesce(1) \
+        .write.mode("append").parquet(os.path.join(path, POINTER))
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The newest published snapshot."""
-    version = spark.read.parquet(os.path.join(path, POINTER)).agg(F.max("version")).first()[0]
-    return spark.read.parquet(os.path.join(path, "versions", f"{version:012d}"))
+    log = spark.read.parquet(os.path.join(path, POINTER))
+    folder = log.orderBy(F.desc("version"), F.desc("published_at")).first()["folder"]
+    return spark.read.parquet(os.path.join(path, "versions", folder))
 
 
 def run_available(query_writer, checkpoint: str, timeout: float | None = None):

@@ -194,3 +194,9 @@ def test_standardize_sample_and_population(spark):
     assert sorted(x[0] for x in samp) == pytest.approx([-0.7071067811865475, 0.7071067811865475])
     assert sorted(x[0] for x in pop) == pytest.approx([-1.0, 1.0])
     assert all(x[1] == 0.0 for x in samp + pop)
+
+
+def test_short_lines_give_nulls(spark):
+    from rivulet.sources.files import parse_delimited
+    rows = parse_delimited(spark.createDataFrame([("1,a",), ("2",)], "value string"), "n int, s string").collect()
+    assert [tuple(r) for r in rows] == [(1, "a"), (2, None)]

@@ -176,6 +176,16 @@ def test_arrival_time_and_text_sink(spark, tmp_out):
     assert all(x.split("\t")[1] != "null" for x in lines)
 
 
+def test_running_counts_can_be_saved_as_text(spark, tmp_out):
+    src = os.path.join(tmp_out, "src")
+    _write_batches(spark, src, [[("a",)], [("a",)]], "value string")
+    counts = folder_stream(spark, src, "value string", max_files_per_trigger=1, recursive=True).groupBy("value").count()
+    for mode in ("update", "complete"):
+        out = os.path.join(tmp_out, mode)
+        J.start_text_sink(counts, out, out + "-ck", mode=mode).awaitTermination()
+        assert sorted(r.value for r in spark.read.text(out).collect()) == ["a\t1", "a\t2"]
+
+
 def test_utc_results_do_not_depend_on_session_zone(spark):
     from rivulet.functions.scalars import utc_year
     old = spark.conf.get("spark.sql.session.timeZone")
@@ -206,6 +216,9 @@ def test_upsert_replay_and_snapshot_pointer(spark, tmp_out):
     assert [(r.rank, r.word) for r in sinks.read_snapshot(spark, board).orderBy("rank").collect()] == [(1, "b"), (2, "a")]
     sinks.publish_snapshot(J.top_k_rows(b1, 10), board, 1)
     assert [(r.word, r["count"]) for r in sinks.read_snapshot(spark, board).collect()] == [("a", 3)]
+    reader = sinks.read_snapshot(spark, board)
+    sinks.publish_snapshot(J.top_k_rows(b0, 10), board, 1)  # a replayed batch leaves the version in use alone
+    assert reader.count() == 1 and sinks.read_snapshot(spark, board).count() == 2
 
 
 def test_dated_window_labels(spark):
