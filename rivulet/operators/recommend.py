@@ -2,16 +2,16 @@
 
 Item similarity is the cosine of two items' rating vectors: the dot product
 over users who rated both, divided by the norms over all of each item's
-ratings. Computing the dot products means summing ``r(u,i) * r(u,j)`` over
+ratings; each rating is divided by its item's norm beforehand. Computing the dot products means summing ``r(u,i) * r(u,j)`` over
 every user's pairs of rated items, which is quadratic in a user's history.
 A single user with a huge history would turn a plain self-join into one
 enormous task, so the work is split by history length:
 
 - users with at most ``heavy_threshold`` ratings emit their item pairs with
   a self-join on the user (at most ``T(T-1)/2`` rows per user);
-- heavier users are cut into item blocks; every pair of blocks becomes one
-  group in which a dense block of the Gram matrix is accumulated with NumPy
-  over all heavy users, so no single user's pairs are ever listed as rows
+- heavier users are cut into item blocks; every pair of blocks and share of
+  the users becomes one group in which a dense block of the Gram matrix is
+  accumulated with NumPy, so no single user's pairs are ever listed as rows
   and the work of one hot user is spread over all block pairs.
 
 Both partial dot products are summed per item pair, so the result is exact.
@@ -42,8 +42,19 @@ def latest_rating_per_pair(ratings: DataFrame, user: str = "userId", item: str =
             .select(user, item, F.col("best.r").alias(rating), F.col("best.t").alias(ts)))
 
 
-def item_norms(ratings: DataFrame, item: str = "movieId", rating: str = "rating") -> DataFrame:
-    return ratings.groupBy(item).agg(F.sqrt(F.sum(F.col(rating) * F.col(rating))).alias("norm"))
+def with_item_weights(ratings: DataFrame, user: str = "userId", item: str = "movieId",
+                      rating: str = "rating") -> DataFrame:
+    """Ratings with ``weight`` (rating over the item's norm) and ``history`` (the user's number of ratings).
+
+    The dot product of two items' weights is their cosine similarity, so pairs
+    need no norms later. An item rated only 0 gets weight 0. The rows are stored
+    once: forming pairs and predicting both read them several times.
+    """
+    norms = ratings.groupBy(item).agg(F.sqrt(F.sum(F.col(rating) * F.col(rating))).alias("_norm"))
+    sizes = ratings.groupBy(user).agg(F.count(F.lit(1)).alias("history"))
+    weight = F.coalesce(F.try_divide(F.col(rating), F.col("_norm")), F.lit(0.0)).alias("weight")
+    joined = ratings.join(norms, item).join(sizes, user)
+    return cut_lineage(joined.select(*ratings.columns, weight, "history"))
 
 
 _DOT_SCHEMA = "p1 long, p2 long, dot double"
@@ -76,61 +87,59 @@ def _accumulate_block_pair(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"p1": np.minimum(p, q), "p2": np.maximum(p, q), "dot": d})
 
 
-def _heavy_pair_dots(r: DataFrame, block_size: int) -> DataFrame:
-    """Dot products contributed by heavy users, accumulated per item-block pair."""
+def _heavy_pair_dots(r: DataFrame, n_users: int, n_items: int, block_size: int, users_per_task: int) -> DataFrame:
+    """Dot products contributed by heavy users, accumulated per item-block pair and share of the users."""
     from rivulet.session import ship_package
     ship_package(r.sparkSession)
-    n_items = r.select("i").distinct().count()
-    k = max(1, math.ceil(n_items / block_size))
-    blocked = r.withColumn("blk", F.pmod(F.xxhash64("i"), F.lit(k)))
+    blocked = r.withColumn("blk", F.pmod(F.xxhash64("i"), F.lit(math.ceil(n_items / block_size))))
     vec = (blocked.groupBy("u", "blk")
            .agg(F.sort_array(F.collect_list(F.struct("i", "r"))).alias("v"))
            .select("u", "blk", F.col("v.i").alias("ids"), F.col("v.r").alias("vals")))
     a, b = vec.alias("a"), vec.alias("b")
     block_pairs = a.join(b, (F.col("a.u") == F.col("b.u")) & (F.col("a.blk") <= F.col("b.blk"))).select(
         F.col("a.blk").alias("bi"), F.col("b.blk").alias("bj"),
+        F.pmod(F.xxhash64("a.u"), F.lit(math.ceil(n_users / users_per_task))).alias("part"),
         F.col("a.ids").alias("ia"), F.col("a.vals").alias("va"),
         F.col("b.ids").alias("ib"), F.col("b.vals").alias("vb"))
-    return block_pairs.groupBy("bi", "bj").applyInPandas(_accumulate_block_pair, _DOT_SCHEMA)
-
-
-def pair_dot_products(ratings: DataFrame, user: str = "userId", item: str = "movieId",
-                      rating: str = "rating", heavy_threshold: int = 1000,
-                      block_size: int = 2000) -> DataFrame:
-    """``(p1, p2, dot)`` for every item pair with ``p1 < p2`` rated by a common user."""
-    r = ratings.select(F.col(user).alias("u"), F.col(item).alias("i"), F.col(rating).cast("double").alias("r"))
-    sizes = r.groupBy("u").agg(F.count(F.lit(1)).alias("n"))
-    # Both pair paths and the heavy-user test read this table: materialize it once.
-    sized = cut_lineage(r.join(sizes, "u"))
-    light = _light_pair_dots(sized.where(F.col("n") <= heavy_threshold).drop("n"))
-    heavy_rows = sized.where(F.col("n") > heavy_threshold).drop("n")
-    if heavy_rows.isEmpty():
-        dots = light
-    else:
-        dots = light.unionByName(_heavy_pair_dots(heavy_rows, block_size))
+    return block_pairs.groupBy("bi", "bj", "part").applyInPandas(_accumulate_block_pair, _DOT_SCHEMA)
+
+
+def pair_dot_products(weighted: DataFrame, user: str = "userId", item: str = "movieId", value: str = "weight",
+                      heavy_threshold: int = 1000, block_size: int = 2000, users_per_task: int = 500) -> DataFrame:
+    """``(p1, p2, dot)`` for every item pair with ``p1 < p2`` rated by a common user.
+
+    Takes the rows of ``with_item_weights``.
+    """
+    r = weighted.select(F.col(user).alias("u"), F.col(item).alias("i"), F.col(value).cast("double").alias("r"), "history")
+    dots = _light_pair_dots(r.where(F.col("history") <= heavy_threshold).drop("history"))
+    heavy = r.where(F.col("history") > heavy_threshold).drop("history")
+    n_users, n_items = heavy.agg(F.count_distinct("u"), F.count_distinct("i")).first()
+    if n_users:
+        dots = dots.unionByName(_heavy_pair_dots(heavy, n_users, n_items, block_size, users_per_task))
     return dots.groupBy("p1", "p2").agg(F.sum("dot").alias("dot"))
 
 
-def item_similarity(ratings: DataFrame, top_n: int = 20, user: str = "userId", item: str = "movieId",
-                    rating: str = "rating", heavy_threshold: int = 1000, block_size: int = 2000,
-                    digits: int = 12) -> DataFrame:
+def similar_items(weighted: DataFrame, top_n: int = 20, user: str = "userId", item: str = "movieId",
+                  heavy_threshold: int = 1000, block_size: int = 2000, digits: int = 12) -> DataFrame:
     """``(p1, p2, sim)`` with ``p1 < p2``: cosine similarity, top ``top_n`` per p1 with ties.
 
-    ``sim`` is rounded to ``digits`` places before ranking so that equal
-    similarities tie reliably; ``rank`` keeps ties, so a p1 may keep more
-    than ``top_n`` pairs. The rank filter lets Spark cut each p1's candidates
-    inside the map tasks before the window shuffle.
+    Takes the rows of ``with_item_weights``. ``sim`` is rounded to ``digits``
+    places before ranking so that equal similarities tie reliably; ``rank`` keeps
+    ties, so a p1 may keep more than ``top_n`` pairs. The rank filter lets Spark
+    cut each p1's candidates inside the map tasks before the window shuffle.
     """
-    dots = pair_dot_products(ratings, user, item, rating, heavy_threshold, block_size)
-    norms = item_norms(ratings.select(F.col(item).alias("i"), F.col(rating).alias("r")), "i", "r")
-    n1 = norms.select(F.col("i").alias("p1"), F.col("norm").alias("n1"))
-    n2 = norms.select(F.col("i").alias("p2"), F.col("norm").alias("n2"))
-    sims = (dots.join(n1, "p1").join(n2, "p2")
-            .select("p1", "p2", F.round(F.coalesce(F.try_divide("dot", F.col("n1") * F.col("n2")), F.lit(0.0)), digits).alias("sim")))
+    dots = pair_dot_products(weighted, user, item, "weight", heavy_threshold, block_size)
+    sims = dots.select("p1", "p2", F.round("dot", digits).alias("sim"))
     w = Window.partitionBy("p1").orderBy(F.desc("sim"))
     return sims.withColumn("rk", F.rank().over(w)).where(F.col("rk") <= top_n).select("p1", "p2", "sim")
 
 
+def item_similarity(ratings: DataFrame, top_n: int = 20, user: str = "userId", item: str = "movieId",
+                    rating: str = "rating", **limits) -> DataFrame:
+    """``similar_items`` of plain ratings."""
+    return similar_items(with_item_weights(ratings, user, item, rating), top_n, user, item, **limits)
+
+
 def mirrored(sims: DataFrame) -> DataFrame:
     """Read kept pairs in both directions as ``(item, neighbour, sim)``."""
     return (sims.select(F.col("p1").alias("item"), F.col("p2").alias("nbr"), "sim")
@@ -147,14 +156,19 @@ def neighbour_scores(ratings: DataFrame, sims: DataFrame, user: str = "userId",
 
 
 def recommend_items(ratings: DataFrame, sims: DataFrame, top_n: int | None = 10, user: str = "userId",
-                    item: str = "movieId", rating: str = "rating") -> DataFrame:
+                    item: str = "movieId", rating: str = "rating", users: DataFrame | None = None) -> DataFrame:
     """``(user, item, rating_pred)``: ``sum(sim*r)/sum(sim)`` over rated neighbours.
 
+    ``users`` (a table with the user column) asks for these users only; those
+    without ratings get no row.
+
     Only items the user has not rated, and only positive denominators and
     predictions. With ``top_n`` each user keeps the best ``top_n`` predictions,
     ties broken by the smaller item; predictions equal to 9 places count as
     ties, so the order does not hinge on floating-point summation order.
     """
+    if users is not None:
+        ratings = ratings.join(users.select(user), user, "left_semi")
     scores = neighbour_scores(ratings, sims, user, item, rating)
     rated = ratings.select(F.col(user).alias("user"), F.col(item).alias("item"))
     preds = (scores.join(rated, ["user", "item"], "left_anti")
@@ -172,10 +186,11 @@ def _rank_key():
     return F.round(F.col("rating_pred"), 9)
 
 
-def recommend_grouped(ratings: DataFrame, recs: DataFrame, user: str = "userId") -> DataFrame:
+def recommend_grouped(ratings: DataFrame, recs: DataFrame, user: str = "userId",
+                      users: DataFrame | None = None) -> DataFrame:
     """One ordered list per known user; ``[]`` for a user without candidates.
 
-    Lists are bounded by the per-user cut of ``recs``.
+    ``users`` limits the lists to these users. Lists are bounded by the per-user cut of ``recs``.
     """
     lists = (recs.groupBy("user")
              .agg(F.sort_array(F.collect_list(F.struct((-_rank_key()).alias("k"), "item", "rating_pred")))
@@ -183,9 +198,10 @@ def recommend_grouped(ratings: DataFrame, recs: DataFrame, user: str = "userId")
              .select("user", F.transform("l", lambda x: F.struct(x["item"].alias("item"),
                                                                    x["rating_pred"].alias("rating_pred")))
                      .alias("recommendations")))
-    users = ratings.select(F.col(user).alias("user")).distinct()
+    known = ratings if users is None else ratings.join(users.select(user), user, "left_semi")
+    known = known.select(F.col(user).alias("user")).distinct()
     empty = F.array().cast("array<struct<item:bigint,rating_pred:double>>")
-    return (users.join(lists, "user", "left")
+    return (known.join(lists, "user", "left")
             .select("user", F.coalesce("recommendations", empty).alias("recommendations")))
 
 

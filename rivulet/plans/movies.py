@@ -13,7 +13,7 @@ from rivulet.functions.hashing import hash_side
 from rivulet.operators import recommend as C
 from rivulet.operators.metrics import regression_metrics
 from rivulet.operators.relational import cogroup
-from rivulet.session import checkpoint_dir, cut_lineage
+from rivulet.session import checkpoint_dir
 from rivulet.sources.files import read_table
 
 SPLIT_SEED = 42
@@ -73,14 +73,9 @@ def reduced_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.latest_rating_per_pair(ratings(spark, data_dir))
 
 
-def reduced_ratings_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reduced ratings written once to the shared checkpoint folder.
-
-    The recommender reads them several times (pairs, norms, neighbours,
-    already-rated items); reading a checkpoint avoids repeating the
-    de-duplication shuffle for each.
-    """
-    return cut_lineage(reduced_ratings(spark, data_dir))
+def weighted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reduced ratings prepared for the item-based recommender, stored once."""
+    return C.with_item_weights(reduced_ratings(spark, data_dir))
 
 
 def split_ratings(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED,
@@ -92,7 +87,7 @@ def split_ratings(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED,
 
 
 def _sides(spark, data_dir):
-    s = cut_lineage(split_ratings(spark, data_dir))
+    s = split_ratings(spark, data_dir)
     train = s.where(F.col("side") == "train").drop("side")
     test = s.where(F.col("side") == "test").drop("side")
     return train, test
@@ -100,32 +95,47 @@ def _sides(spark, data_dir):
 
 def item_similarity(spark: SparkSession, data_dir: str, top_n: int = 20) -> DataFrame:
     """Cosine item similarities, top ``top_n`` neighbours (ties kept) per lower item id."""
-    return C.item_similarity(reduced_ratings_once(spark, data_dir), top_n)
+    return C.similar_items(weighted_ratings(spark, data_dir), top_n)
 
 
 def recommend_items(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
     """Each user's ``top_n`` best predicted unrated movies."""
-    r = reduced_ratings_once(spark, data_dir)
-    sims = C.item_similarity(r, 20)
-    return C.recommend_items(r, sims, top_n)
+    r = weighted_ratings(spark, data_dir)
+    return C.recommend_items(r, C.similar_items(r), top_n)
 
 
 def recommend_grouped(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
     """The recommendations as one ordered list per known user."""
-    r = reduced_ratings_once(spark, data_dir)
-    recs = C.recommend_items(r, C.item_similarity(r, 20), top_n)
-    return C.recommend_grouped(r, recs)
+    r = weighted_ratings(spark, data_dir)
+    return C.recommend_grouped(r, C.recommend_items(r, C.similar_items(r), top_n))
+
+
+def recommend_for_chosen_users(spark: SparkSession, data_dir: str, users: DataFrame | None = None, top_n: int = 10,
+                               grouped: bool = False) -> DataFrame:
+    """Recommendations for the users in column ``userId`` of a table, by default everyone who bought something.
+
+    ``grouped`` gives one ordered list per chosen user instead of one row per movie.
+    """
+    if users is None:
+        users = read_table(spark, data_dir, "user_items", ["userId"])
+    r = weighted_ratings(spark, data_dir)
+    recs = C.recommend_items(r, C.similar_items(r), top_n, users=users)
+    return C.recommend_grouped(r, recs, users=users) if grouped else recs
+
+
+def _item_predictions(train: DataFrame, test: DataFrame) -> DataFrame:
+    """``(userId, movieId, item_based)`` for the test pairs that the item-based model predicts."""
+    r = C.with_item_weights(train)
+    p = C.predict_pairs(r, C.similar_items(r), test)
+    return p.select(F.col("user").alias("userId"), F.col("item").alias("movieId"), F.col("prediction").alias("item_based"))
 
 
 def recommender_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out RMSE and coverage of the item-based recommender."""
     train, test = _sides(spark, data_dir)
-    sims = C.item_similarity(train, 20)
-    preds = C.predict_pairs(train, sims, test)
-    t = test.select(F.col("userId").alias("user"), F.col("movieId").alias("item"), "rating")
-    scored = t.join(preds, ["user", "item"], "left")
-    e = F.col("prediction") - F.col("rating")
-    agg = scored.agg(F.count(F.lit(1)).alias("n_test"), F.count("prediction").alias("n_predicted"),
+    scored = test.join(_item_predictions(train, test), ["userId", "movieId"], "left")
+    e = F.col("item_based") - F.col("rating")
+    agg = scored.agg(F.count(F.lit(1)).alias("n_test"), F.count("item_based").alias("n_predicted"),
                      F.avg(e * e).alias("mse"))
     return agg.select("n_test", "n_predicted",
                       (F.col("n_predicted") / F.col("n_test")).alias("coverage"),
@@ -150,15 +160,38 @@ def _als(rank=10, max_iter=10, reg=0.1, seed=123):
                ratingCol="rating", coldStartStrategy="nan", nonnegative=False)
 
 
+def _als_predictions(train: DataFrame, test: DataFrame, mean: float) -> DataFrame:
+    """The test rows with an ALS ``prediction``; unseen ids get the mean."""
+    checkpoint_dir(train.sparkSession)
+    scored = _als().fit(train).transform(test)
+    return scored.withColumn("prediction", F.coalesce(F.nanvl(F.col("prediction").cast("double"), F.lit(mean)), F.lit(mean)))
+
+
 def als_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """ALS predictions for the test side; unseen ids fall back to the train mean."""
-    checkpoint_dir(spark)
     train, test = _sides(spark, data_dir)
-    model = _als().fit(train)
-    m = _train_mean(train)
-    pred = model.transform(test)
-    return pred.select("userId", "movieId", "rating",
-                       F.coalesce(F.nanvl(F.col("prediction").cast("double"), F.lit(m)), F.lit(m)).alias("prediction"))
+    return _als_predictions(train, test, _train_mean(train)).select("userId", "movieId", "rating", "prediction")
+
+
+def compare_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out errors of the mean, the item-based model and ALS, to decide which one to use.
+
+    ``rmse`` covers the rows that a model predicts, ``rmse_common`` only those
+    that the item-based model predicts, so that all are judged on equal rows.
+    """
+    train, test = _sides(spark, data_dir)
+    mean = _train_mean(train)
+    scored = (_als_predictions(train, test, mean)
+              .join(_item_predictions(train, test), ["userId", "movieId"], "left"))
+    common = F.col("item_based").isNotNull()
+    models = {"mean": F.lit(mean), "item_based": F.col("item_based"), "als": F.col("prediction")}
+    rows = []
+    for name, prediction in models.items():
+        error = F.pow(prediction - F.col("rating"), F.lit(2))
+        rows.append(F.struct(F.lit(name).alias("model"), F.count(F.lit(1)).alias("n_test"),
+                             F.count(prediction).alias("n_predicted"), F.sqrt(F.avg(error)).alias("rmse"),
+                             F.sqrt(F.avg(F.when(common, error))).alias("rmse_common")))
+    return scored.agg(F.array(*rows).alias("m")).select(F.inline("m"))
 
 
 def als_recommend(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

@@ -59,9 +59,9 @@ def test_known_similarities_and_prediction(spark):
 
 
 def test_heavy_user_path_matches_pair_path(spark, sf001):
-    r = P.reduced_ratings(spark, sf001)
+    r = C.with_item_weights(P.reduced_ratings(spark, sf001))
     direct = C.pair_dot_products(r, heavy_threshold=10 ** 9).collect()
-    blocked = C.pair_dot_products(r, heavy_threshold=5, block_size=7).collect()
+    blocked = C.pair_dot_products(r, heavy_threshold=5, block_size=7, users_per_task=3).collect()
     a = {(x.p1, x.p2): x.dot for x in direct}
     b = {(x.p1, x.p2): x.dot for x in blocked}
     assert a.keys() == b.keys()
@@ -80,6 +80,26 @@ def test_user_zero_is_ordinary_and_grouped_lists(spark):
     assert grouped[2] == []
 
 
+def test_chosen_users_get_the_rows_of_all_recommendations(spark, odd_dir):
+    chosen = {r.userId for r in spark.read.parquet(os.path.join(odd_dir, "user_items.parquet")).collect()}
+    want = [(r.user, r.item) for r in P.recommend_items(spark, odd_dir).collect() if r.user in chosen]
+    got = [(r.user, r.item) for r in P.recommend_for_chosen_users(spark, odd_dir).collect()]
+    assert sorted(got) == sorted(want)
+    users = spark.createDataFrame([(0,), (0,), (-5,)], "userId long")  # repeated and unknown ids
+    lists = P.recommend_for_chosen_users(spark, odd_dir, users, grouped=True).collect()
+    assert {r.user for r in lists} <= {0} and len(lists) <= 1
+
+
+def test_compared_recommenders_agree_with_their_own_reports(spark, sf001):
+    got = {r.model: r for r in P.compare_recommenders(spark, sf001).collect()}
+    item, mean = P.recommender_rmse(spark, sf001).first(), P.mean_rating_baseline(spark, sf001).first()
+    assert set(got) == {"mean", "item_based", "als"}
+    assert got["item_based"].rmse == pytest.approx(item.rmse) == pytest.approx(got["item_based"].rmse_common)
+    assert got["item_based"].n_predicted == item.n_predicted
+    assert got["mean"].rmse == pytest.approx(mean.rmse)
+    assert got["als"].n_predicted == got["mean"].n_predicted == item.n_test
+
+
 def test_split_is_partition_independent(spark, sf001):
     a = P.split_ratings(spark, sf001)
     b = P.split_ratings(spark, sf001).repartition(7)
