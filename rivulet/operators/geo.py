@@ -5,11 +5,12 @@ Only the first ring of each polygon (its outline) is used; holes are
 ignored. A point matches a polygon when it lies inside it or on its
 boundary.
 
-The join never compares every point with every polygon. Each outline's
-bounding box is cut into square grid cells and each point falls in exactly
-one cell, so candidates are found with an equi-join on the cell id; the
-exact test (ray casting plus an on-edge test) runs only on those
-candidates, as a higher-order SQL expression inside the JVM.
+The join never compares every point with every polygon. Each outline is put
+into a grid whose cells are about as wide as the outline, so it touches at
+most four of them however large it is, and each point falls in one cell of
+every grid in use. Candidates are found with an equi-join on the cell id; the
+exact test (ray casting plus an on-edge test) runs only on those candidates,
+as a higher-order SQL expression inside the JVM.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 def outer_rings(zones: DataFrame, coords: str = "coordinates", keep=("location_id", "zone", "borough")) -> DataFrame:
     """One row per polygon: its index and outline as ``array<struct<x,y>>``."""
     exploded = zones.select(*keep, F.posexplode(coords).alias("polygon_index", "rings"))
-    ring = F.transform(F.col("rings")[0], lambda p: F.struct(p[0].alias("x"), p[1].alias("y")))
+    ring = F.transform(F.get("rings", F.lit(0)), lambda p: F.struct(p[0].alias("x"), p[1].alias("y")))
     return (exploded.select(*keep, F.col("polygon_index").cast("int").alias("polygon_index"), ring.alias("ring"))
             .withColumn("n_points", F.size("ring").cast("int")))
 
@@ -73,58 +74,61 @@ def strictly_contains(ring: Column, px: Column, py: Column) -> Column:
     return F.when(n >= 2, ~on_boundary(ring, px, py) & _crossings_inside(ring, px, py)).otherwise(F.lit(False))
 
 
-def default_cell_size(rings: DataFrame) -> float:
-    """Median outline extent: each outline then spans only a few cells."""
-    ext = rings.select(F.greatest(F.array_max(F.col("ring.x")) - F.array_min(F.col("ring.x")),
-                                  F.array_max(F.col("ring.y")) - F.array_min(F.col("ring.y"))).alias("e"))
-    size = ext.where(F.col("e") > 0).agg(F.percentile_approx("e", 0.5)).first()[0]
-    return float(size) if size else 1.0
+#: Smallest grid: cells of 4^-20 (about 1e-12) units, for outlines that are points.
+FINEST_GRID = -20
 
 
-def _cell(v: Column, size: float) -> Column:
-    return F.floor(v / F.lit(size)).cast("long")
+def _cell(v: Column, grid: Column) -> Column:
+    return F.floor(v / F.pow(F.lit(4.0), grid)).cast("long")
+
+
+def _candidates(coords: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Pairs ``(_px, _py, _ring)`` of points and outlines whose bounding box holds them."""
+    boxes = outlines.select(
+        "_ring", F.array_min("ring.x").alias("minx"), F.array_max("ring.x").alias("maxx"),
+        F.array_min("ring.y").alias("miny"), F.array_max("ring.y").alias("maxy")).distinct()
+    extent = F.greatest(F.col("maxx") - F.col("minx"), F.col("maxy") - F.col("miny"))
+    # The logarithm of 0 is null, which greatest() skips.
+    grid = F.greatest(F.ceil(F.log2(extent) / 2), F.lit(FINEST_GRID)).cast("int")
+    boxes = boxes.withColumn("grid", grid)
+    cells = (boxes.withColumn("cx", F.explode(F.sequence(_cell(F.col("minx"), F.col("grid")), _cell(F.col("maxx"), F.col("grid")))))
+             .withColumn("cy", F.explode(F.sequence(_cell(F.col("miny"), F.col("grid")), _cell(F.col("maxy"), F.col("grid"))))))
+    # One grid per power of 4 between the smallest and the largest outline: a few numbers.
+    grids = [r.grid for r in boxes.select("grid").distinct().collect() if r.grid is not None]
+    keyed = (coords.withColumn("grid", F.explode(F.array(*[F.lit(g) for g in grids]).cast("array<int>")))
+             .withColumn("cx", _cell(F.col("_px"), F.col("grid"))).withColumn("cy", _cell(F.col("_py"), F.col("grid"))))
+    in_box = F.col("_px").between(F.col("minx"), F.col("maxx")) & F.col("_py").between(F.col("miny"), F.col("maxy"))
+    return keyed.join(cells, ["grid", "cx", "cy"]).where(in_box).select("_px", "_py", "_ring").distinct()
 
 
 def point_in_polygon_join(points: DataFrame, rings: DataFrame, x: str = "lng", y: str = "lat",
-                          zone_cols=("location_id", "zone"), cell_size: float | None = None,
-                          mode: str = "touches", order: str | None = None) -> DataFrame:
+                          zone_cols=("location_id", "zone"), mode: str = "touches", order=None) -> DataFrame:
     """Left join of points to the zones whose outline contains them.
 
     ``points`` must carry the coordinate columns ``x`` and ``y``. With
     ``mode="touches"`` every point row is returned once per zone that
     contains or touches it (a point on an edge shared by several zones gets
     one row per zone). With ``mode="first_strict"`` only zones that strictly
-    contain the point count, and only the first of them by ``order``
-    (default: the first zone column). A point matching nothing is returned
-    once with null zone columns.
+    contain the point count, and only the first of them by the columns or
+    expressions in ``order`` (default: the first zone column). A point matching
+    nothing is returned once with null zone columns.
     """
-    size = cell_size or default_cell_size(rings)
-    bounded = rings.select(
-        *zone_cols, "ring",
-        F.array_min("ring.x").alias("minx"), F.array_max("ring.x").alias("maxx"),
-        F.array_min("ring.y").alias("miny"), F.array_max("ring.y").alias("maxy"))
-    cells = bounded.select(
-        "*",
-        F.explode(F.sequence(_cell(F.col("minx"), size), _cell(F.col("maxx"), size))).alias("cx")).select(
-        "*",
-        F.explode(F.sequence(_cell(F.col("miny"), size), _cell(F.col("maxy"), size))).alias("cy"))
+    if mode not in ("touches", "first_strict"):
+        raise ValueError(f"unknown mode {mode!r}")
     # Test each distinct coordinate once, then attach zones to every point row.
     coords = points.select(F.col(x).alias("_px"), F.col(y).alias("_py")).distinct()
-    keyed = coords.select("_px", "_py", _cell(F.col("_px"), size).alias("cx"), _cell(F.col("_py"), size).alias("cy"))
-    cand = keyed.join(cells, ["cx", "cy"])
+    # Outlines are long: only their hash and box take part in the search for candidates.
+    outlines = rings.select(*zone_cols, "ring", F.xxhash64("ring").alias("_ring"))
+    cand = _candidates(coords, outlines).join(outlines, "_ring")
     px, py = F.col("_px"), F.col("_py")
-    in_box = (px >= F.col("minx")) & (px <= F.col("maxx")) & (py >= F.col("miny")) & (py <= F.col("maxy"))
     if mode == "touches":
-        matched = (cand.where(in_box & contains_or_touches(F.col("ring"), px, py))
+        matched = (cand.where(contains_or_touches(F.col("ring"), px, py))
                    .select("_px", "_py", *zone_cols).distinct())
-    elif mode == "first_strict":
-        key = order or zone_cols[0]
-        hits = cand.where(in_box & strictly_contains(F.col("ring"), px, py))
-        first = F.min(F.struct(F.col(key).alias("_k"), *[F.col(c) for c in zone_cols])).alias("_first")
-        matched = hits.groupBy("_px", "_py").agg(first).select("_px", "_py", *[F.col(f"_first.{c}").alias(c)
-                                                                                 for c in zone_cols])
     else:
-        raise ValueError(f"unknown mode {mode!r}")
+        keys = [F.col(k) if isinstance(k, str) else k for k in order or zone_cols[:1]]
+        first = F.min(F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(keys)], *zone_cols)).alias("_first")
+        matched = (cand.where(strictly_contains(F.col("ring"), px, py)).groupBy("_px", "_py").agg(first)
+                   .select("_px", "_py", *[F.col(f"_first.{c}").alias(c) for c in zone_cols]))
     cond = (F.col(x) == F.col("_px")) & (F.col(y) == F.col("_py"))
     return points.join(matched, cond, "left").drop("_px", "_py")
 

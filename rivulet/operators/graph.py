@@ -131,6 +131,23 @@ def shortest_paths(edges: DataFrame, source, target, max_len: int = 20, edge_fil
     return paths.select("path", F.lit(d).cast("int").alias("legs"), F.col("edge_choices").cast("long"))
 
 
+def reachable(edges: DataFrame, source: int) -> DataFrame:
+    """``(id, legs)``: every vertex that a directed path leads to, with the fewest edges; the source has 0."""
+    pairs = cut_lineage(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
+    level = edges.sparkSession.createDataFrame([(int(source), 0)], "id long, legs int")
+    seen = level
+    depth = 0
+    while not level.isEmpty():
+        depth += 1
+        ahead = pairs.join(level, pairs["src"] == level["id"]).select(
+            F.col("dst").alias("id"), (F.col("legs") + 1).alias("legs"))
+        level = cut_lineage(ahead.distinct().join(seen, "id", "left_anti"))
+        seen = seen.union(level)
+        if depth % 20 == 0:  # keeps the union short on long paths
+            seen = cut_lineage(seen.repartition("id"))
+    return seen
+
+
 def adjacency_lists(edges: DataFrame) -> DataFrame:
     """``(id, out_dsts, in_srcs)``: sorted neighbour ids with duplicates; ``[]`` for a missing side."""
     out = edges.groupBy(F.col("src").alias("id")).agg(F.sort_array(F.collect_list("dst")).alias("out_dsts"))

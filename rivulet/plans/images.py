@@ -1,46 +1,41 @@
-"""Image scoring over the ``embeddings`` table: flat pixel arrays and class labels."""
+"""Image scoring: flat pixel arrays through a trained network."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.hashing import hash_below
 from rivulet.models.scoring import argmax, dense_network_scorer
 from rivulet.session import ship_package
 from rivulet.sources.files import read_table
 
 
-def fit_softmax_network(train: DataFrame, features: str = "embedding", label: str = "label"):
-    """Fit a one-layer softmax network (multinomial logistic regression) with MLlib.
+def network_layers(weights: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
+    """``[(weights, bias), ...]`` from rows ``(layer, unit, input, weight)``; input -1 is the bias.
 
-    Returns ``[(weights, bias)]`` in the layout ``dense_network_scorer`` takes:
-    weights of shape (inputs, classes). Classes are the label values 0..k-1.
+    A network has a fixed size, whatever the number of images, and fits on the driver.
     """
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.functions import array_to_vector
-    d = train.select(array_to_vector(F.col(features).cast("array<double>")).alias("fv"),
-                     F.col(label).cast("double").alias("y"))
-    model = LogisticRegression(featuresCol="fv", labelCol="y", family="multinomial", maxIter=100, regParam=1e-3).fit(d)
-    w = model.coefficientMatrix.toArray().T
-    b = model.interceptVector.toArray()
-    return [(w, b)]
+    w = weights.select("layer", "unit", "input", "weight").toPandas()
+    layers = []
+    for _, rows in w.sort_values("layer").groupby("layer"):
+        matrix = np.zeros((rows["input"].max() + 2, rows["unit"].max() + 1))
+        matrix[rows["input"] + 1, rows["unit"]] = rows["weight"]
+        layers.append((matrix[1:], matrix[0]))
+    return layers
 
 
 def classify_images(spark: SparkSession, data_dir: str, layers=None) -> DataFrame:
-    """Score every pixel array with a network and take the arg-max class.
+    """Score every pixel array with a trained network and take the arg-max class.
 
-    ``layers`` is a pretrained network as ``[(weights, bias), ...]``. Without
-    one, a softmax network is first fitted on the rows whose seeded hash
-    falls in the lowest 80%, and every row is then scored in Arrow batches.
-    Returns ``(vec_id, label, predicted, score)`` with ``score`` the winning
-    class probability.
+    ``layers`` is a network as ``[(weights, bias), ...]``; by default the stored
+    one, whose units are plain weighted sums. Returns ``(image_id, filename,
+    label, predicted, score)`` with ``score`` the winning class probability; both
+    are null for an image without the right number of pixels.
     """
     ship_package(spark)
-    emb = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding", "label"])
-    if layers is None:
-        layers = fit_softmax_network(emb.where(hash_below(5, 0.8, "vec_id")))
-    scores = dense_network_scorer(layers)(F.col("embedding"))
-    scored = emb.select("vec_id", "label", scores.alias("s"))
-    return scored.select("vec_id", "label", argmax(F.col("s")).cast("int").alias("predicted"),
+    images = read_table(spark, data_dir, "images", ["image_id", "filename", "label", "image"])
+    scorer = dense_network_scorer(layers or network_layers(read_table(spark, data_dir, "image_network")), relu=False)
+    scored = images.select("image_id", "filename", "label", scorer(F.col("image")).alias("s"))
+    return scored.select("image_id", "filename", "label", argmax(F.col("s")).cast("int").alias("predicted"),
                          F.array_max("s").alias("score"))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.hashing import hash_below
 from rivulet.models import features as FX
+from rivulet.models.scoring import linear_prediction
 from rivulet.operators.metrics import regression_metrics
-from rivulet.session import checkpoint_dir
+from rivulet.session import checkpoint_dir, store
 from rivulet.sources.files import read_table
 
 NUMERIC = ["Occupation", "Marital_Status", "Product_Category_1", "Product_Category_2", "Product_Category_3", "Purchase"]
@@ -102,8 +103,8 @@ def index_purchase_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicator vectors for city and age band from their frequency indexes."""
     p = purchases(spark, data_dir).select("City_Category", "Age")
-    idx = FX.frequency_index(p, ["City_Category", "Age"])
-    idx = idx.withColumn("m", F.count(F.lit(1)).over(Window.partitionBy("attribute")))
+    # Read back from files, the index has a known size: Spark broadcasts it unless it is large.
+    idx = store(FX.frequency_index(p, ["City_Category", "Age"]), "category-index")
     out = FX.one_hot_from_index(p, "City_Category", idx.where(F.col("attribute") == "City_Category"), "city_vec")
     out = FX.one_hot_from_index(out, "Age", idx.where(F.col("attribute") == "Age"), "age_vec")
     return out.select("City_Category", "Age", "city_vec", "age_vec")
@@ -296,20 +297,18 @@ def polynomial_ridge_regression(spark: SparkSession, data_dir: str, degree: int
     return spark.createDataFrame(rows, "term string, coefficient double, train_rmse double, train_r2 double")
 
 
-def score_with_fitted_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply a linear model fitted elsewhere to every row, in Arrow batches on the workers.
+def score_with_fitted_model(spark: SparkSession, data_dir: str, coefficients=None, intercept: float = 0.0) -> DataFrame:
+    """Apply a linear model fitted elsewhere to every row.
 
-    The model here is the least-squares fit of ``purchase_linear_regression``;
-    its coefficients are broadcast inside a vectorized pandas UDF that scores
-    the encoded features batch by batch.
+    ``coefficients`` has one number per encoded feature. Without them, the model
+    is the least-squares fit of ``purchase_linear_regression``.
     """
-    from rivulet.models.scoring import linear_scorer
-    from rivulet.session import ship_package
-    ship_package(spark)
-    coef = {r.term: r.coefficient for r in purchase_linear_regression(spark, data_dir).collect()}
-    scorer = linear_scorer([coef[n] for n in FEATURES], coef["intercept"])
+    if coefficients is None:
+        terms = {r.term: r.coefficient for r in purchase_linear_regression(spark, data_dir).collect()}
+        coefficients, intercept = [terms[n] for n in FEATURES], terms["intercept"]
     e = encoded(purchases(spark, data_dir))
-    return e.select("User_ID", "Product_ID", "Purchase", scorer(F.col("features")).alias("prediction"))
+    return e.select("User_ID", "Product_ID", "Purchase",
+                    linear_prediction(F.col("features"), coefficients, intercept).alias("prediction"))
 
 
 # ---------------------------------------------------------------------------

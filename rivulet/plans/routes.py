@@ -85,6 +85,15 @@ def shortest_route_paths(spark: SparkSession, data_dir: str, source: int = 26, t
     return G.shortest_paths(graph_edges(spark, data_dir), source, target, max_len)
 
 
+def reachable_airports(spark: SparkSession, data_dir: str, origin: int = 1) -> DataFrame:
+    """Every airport that non-stop flights from ``origin`` lead to, with the fewest flights needed.
+
+    The origin itself has 0 legs; an unknown origin gives no rows.
+    """
+    found = G.reachable(graph_edges(spark, data_dir), origin)
+    return graph_vertices(spark, data_dir).join(found, "id").select("id", "name", "country", "legs")
+
+
 def airport_route_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outgoing destinations and incoming sources per airport id, any number of stops."""
     r = routes(spark, data_dir).where(F.col("src_airport_id").isNotNull() & F.col("dst_airport_id").isNotNull())
@@ -270,3 +279,13 @@ WHERE {source} <> {target}""")
 
 
 SHORTEST_ROUTE_PATHS_SQL = _shortest_paths_sql()
+
+REACHABLE_AIRPORTS_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT src_airport_id AS src, dst_airport_id AS dst FROM routes
+                     WHERE stops = 0 AND src_airport_id IN (SELECT airport_id FROM airports)
+                       AND dst_airport_id IN (SELECT airport_id FROM airports)),
+w AS (SELECT airport_id AS id, 0 AS legs FROM airports WHERE airport_id = 1
+      UNION SELECT e.dst, w.legs + 1 FROM w JOIN e ON e.src = w.id WHERE w.legs < (SELECT least(count(*), 40) FROM airports))
+SELECT a.airport_id AS id, a.name, a.country, CAST(min(w.legs) AS INTEGER) AS legs
+FROM w JOIN airports a ON a.airport_id = w.id GROUP BY ALL
+"""

@@ -76,26 +76,50 @@ def stream_trailing_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
         "window_start", "window_end", "word", "count")
 
 
-def _socket_lines_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Stored order: files by name, then the row's place in its file.
-    return read_table(spark, data_dir, "socket_lines").withColumn(
-        "_order", F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")))
+def stream_window_line_count(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Counts of identical lines in 30-second windows every 15 seconds, each written once when it closes.
+
+    A backlog is read in one batch, so none of its rows is late; a second batch
+    emits the windows that the watermark has passed. ``max_files_per_trigger``
+    bounds a batch; files then have to arrive in time order.
+    """
+    out, ckpt = _paths(spark, "window-line-count")
+    counts = J.window_line_counts(table_stream(spark, data_dir, "socket_lines", max_files_per_trigger))
+    _await(J.start_append(counts, out, ckpt))
+    return spark.read.schema(counts.schema).parquet(out)
 
 
-def stream_window_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closed 30-second windows (sliding 15 s) of identical lines, late rows dropped per row."""
-    return J.closed_window_counts(_socket_lines_in_order(spark, data_dir), "_order")
+def _windows_to_csv(spark: SparkSession, data_dir: str, output: str | None, dated: bool) -> DataFrame:
+    out, ckpt = _paths(spark, "windows-csv")
+    out = output or out
+    _await(J.start_windows_to_csv(table_stream(spark, data_dir, "socket_lines"), out, ckpt, dated=dated))
+    return read_window_csv(spark, out)
 
 
 def stream_windows_to_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Closed window counts written as CSV under one folder per ``HHmmss-HHmmss`` label."""
-    counts = stream_window_line_count(spark, data_dir)
-    labelled = counts.select(J.window_label(F.col("window_start"), F.col("window_end")).alias("window"),
-                             "value", "count")
-    out = output or scratch_path(spark, "windows-csv")
-    # One task per label folder, so each folder gets one file instead of one per task.
-    labelled.repartition("window").write.mode("overwrite").partitionBy("window").options(**J.CSV_OPTIONS).csv(out)
-    return labelled
+    return _windows_to_csv(spark, data_dir, output, dated=False)
+
+
+def stream_windows_to_csv_dated(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The same under labels with dates, so that different days never share a folder."""
+    return _windows_to_csv(spark, data_dir, output, dated=True)
+
+
+def stream_saved_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running word totals saved as text after every batch, highest first; returns the last batch's lines."""
+    out, ckpt = _paths(spark, "saved-counts")
+    counts = J.running_word_counts(table_stream(spark, data_dir, "socket_lines"))
+    _await(J.start_text_sink(counts.orderBy(F.desc("count"), "word"), out, ckpt, mode="complete"))
+    return sinks.last_batch(spark.read.text(out)).select(F.col("value").alias("line"))
+
+
+def stream_arrival_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of a file stream with the time at which its file arrived."""
+    out, ckpt = _paths(spark, "arrival-time")
+    stamped = J.stamp_arrival_time(table_stream(spark, data_dir, "number_events"))
+    _await(J.start_append(stamped.select(F.col("value").alias("number"), F.col("arrival").alias("timestamp")), out, ckpt))
+    return spark.read.schema("number string, timestamp timestamp").parquet(out)
 
 
 def read_window_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -270,27 +294,27 @@ SELECT number, repeat(lpad(number, CAST(greatest(2, length(number)) AS INTEGER),
 """
 
 
-def _window_counts_sql(length_s: int = 30, slide_s: int = 15, delay_s: int = 15) -> str:
-    return f"""
-WITH r AS (SELECT value, epoch_us("timestamp") AS t, row_number() OVER () AS i FROM socket_lines),
-p AS (SELECT value, t, max(t) OVER (ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - {delay_s * 1_000_000} AS wm FROM r),
-w AS (SELECT value, wm, unnest(generate_series(floor(t / {slide_s * 1_000_000})::BIGINT * {slide_s * 1_000_000} - {(length_s // slide_s - 1) * slide_s * 1_000_000},
-                                            floor(t / {slide_s * 1_000_000})::BIGINT * {slide_s * 1_000_000}, {slide_s * 1_000_000})) AS s FROM p),
-f AS (SELECT max(epoch_us("timestamp")) - {delay_s * 1_000_000} AS fw FROM socket_lines)
-SELECT to_timestamp(s // 1000000) AS window_start, to_timestamp((s + {length_s * 1_000_000}) // 1000000) AS window_end,
-       value, count(*) AS count
-FROM w, f WHERE (wm IS NULL OR s + {length_s * 1_000_000} > wm) AND s + {length_s * 1_000_000} <= f.fw
-GROUP BY s, value
+# A backlog is read in one batch, so every row counts in each of its closed windows.
+STREAM_WINDOW_LINE_COUNT_SQL = """
+WITH w AS (SELECT value, unnest([e - 15, e]) AS s
+           FROM (SELECT value, epoch_us("timestamp") // 15000000 * 15 AS e FROM socket_lines)),
+f AS (SELECT max(epoch_us("timestamp")) / 1000000 - 15 AS closed FROM socket_lines)
+SELECT to_timestamp(s) AS window_start, to_timestamp(s + 30) AS window_end, value, count(*) AS count
+FROM w, f WHERE s + 30 <= closed GROUP BY s, value
 """
 
-
-STREAM_WINDOW_LINE_COUNT_SQL = _window_counts_sql()
-
 STREAM_WINDOWS_TO_CSV_SQL = f"""
 SELECT strftime(window_start, '%H%M%S') || '-' || strftime(window_end, '%H%M%S') AS window, value, count
 FROM ({STREAM_WINDOW_LINE_COUNT_SQL})
 """
 
+STREAM_WINDOWS_TO_CSV_DATED_SQL = f"""
+SELECT strftime(window_start, '%Y%m%d%H%M%S') || '-' || strftime(window_end, '%Y%m%d%H%M%S') AS window, value, count
+FROM ({STREAM_WINDOW_LINE_COUNT_SQL})
+"""
+
+STREAM_SAVED_COUNTS_SQL = f"SELECT word || chr(9) || count AS line FROM ({STREAM_RUNNING_WORD_COUNT_SQL})"
+
 
 def ordered_row_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Socket lines and number events side by side, each in order of time and text."""

@@ -13,7 +13,9 @@ from pyspark.sql import types as T
 
 from rivulet.operators import geo
 from rivulet.functions.json_text import json_object
-from rivulet.sources.files import read_table
+from rivulet.session import scratch_path
+from rivulet.sources.files import parse_csv_lines, read_table
+from rivulet.sources.geojson import write_geojson_zones
 
 
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +61,24 @@ def departures_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return located.groupBy("location_id", "zone").agg(F.sum("n").alias("count"))
 
 
+def station_first_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station point with the one zone strictly around it, the lowest zone number if there are several."""
+    rings = geo.outer_rings(zones(spark, data_dir))
+    located = geo.point_in_polygon_join(extract_stations(spark, data_dir), rings, mode="first_strict",
+                                        order=[F.length("location_id"), "location_id"])
+    return located.select("id", "lat", "lng", "location_id", "zone")
+
+
+def zone_station_map(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every zone with its number of station points, also written to ``output`` as a GeoJSON map layer."""
+    counts = (station_zones(spark, data_dir).where(F.col("location_id").isNotNull())
+              .groupBy("location_id").agg(F.count(F.lit(1)).alias("stations")))
+    layer = zones(spark, data_dir).join(counts, "location_id", "left").select(
+        "location_id", "zone", "borough", F.coalesce("stations", F.lit(0)).cast("long").alias("stations"), "coordinates")
+    write_geojson_zones(layer, output or scratch_path(spark, "zone-stations"))
+    return layer.drop("coordinates")
+
+
 def trip_duration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample deviation, extremes and the lower median of trip durations.
 
@@ -122,6 +142,22 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     }).select(*TRIP_COLUMNS)
 
 
+TRIP_FILE_SCHEMA = ("tripduration int, starttime timestamp, stoptime timestamp, start_station_id long, "
+                    "start_station_name string, start_station_latitude double, start_station_longitude double, "
+                    "end_station_id long, end_station_name string, end_station_latitude double, "
+                    "end_station_longitude double, bikeid long, usertype string, birth_year int, gender int")
+
+
+def ingest_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed trips from the lines of monthly CSV files.
+
+    Headers, lines with missing or unreadable fields and the extra columns of
+    newer files are left out; times are UTC.
+    """
+    lines = read_table(spark, data_dir, "trip_lines", ["line_no", "value"]).where("line_no > 1")
+    return parse_csv_lines(lines, TRIP_FILE_SCHEMA, null_tokens=("", "null"))
+
+
 def run_clean_trips(spark: SparkSession, data_dir: str, output_path: str) -> None:
     clean_trips(spark, data_dir).write.mode("overwrite").parquet(output_path)
 
@@ -164,11 +200,13 @@ SELECT location_id, zone, coordinates[i][1] AS ring
 FROM (SELECT *, unnest(range(1, len(coordinates) + 1)) AS i FROM zones)
 """
 
-_PIP_SQL = """(
+_EDGE_SQL = """
   list_bool_or(list_transform(range(1, len(ring)), lambda k:
       (ring[k + 1][1] - ring[k][1]) * (py - ring[k][2]) - (ring[k + 1][2] - ring[k][2]) * (px - ring[k][1]) = 0
       AND px BETWEEN least(ring[k][1], ring[k + 1][1]) AND greatest(ring[k][1], ring[k + 1][1])
-      AND py BETWEEN least(ring[k][2], ring[k + 1][2]) AND greatest(ring[k][2], ring[k + 1][2])))
+      AND py BETWEEN least(ring[k][2], ring[k + 1][2]) AND greatest(ring[k][2], ring[k + 1][2])))"""
+
+_PIP_SQL = f"""({_EDGE_SQL}
   OR list_sum(list_transform(range(1, len(ring)), lambda k:
       CASE WHEN (ring[k][2] > py) <> (ring[k + 1][2] > py)
                 AND px < (ring[k + 1][1] - ring[k][1]) * (py - ring[k][2]) / (ring[k + 1][2] - ring[k][2]) + ring[k][1]
@@ -222,3 +260,17 @@ SELECT usertype, count(*) AS trips, count(year(starttime) - birth_year) AS with_
        avg(year(starttime) - birth_year) AS mean_age
 FROM trips GROUP BY usertype
 """
+
+STATION_FIRST_ZONE_SQL = f"""
+WITH p AS ({EXTRACT_STATIONS_SQL}),
+r AS ({_RINGS_SQL}),
+m AS (SELECT px, py, arg_min({{'location_id': location_id, 'zone': zone}}, CAST(location_id AS INTEGER)) AS z
+      FROM (SELECT DISTINCT lng AS px, lat AS py FROM p), r WHERE {_PIP_SQL} AND NOT {_EDGE_SQL} GROUP BY px, py)
+SELECT p.id, p.lat, p.lng, m.z.location_id AS location_id, m.z.zone AS zone
+FROM p LEFT JOIN m ON m.px = p.lng AND m.py = p.lat
+"""
+
+ZONE_STATION_MAP_SQL = f"""
+SELECT z.location_id, z.zone, z.borough, count(s.id) AS stations
+FROM zones z LEFT JOIN ({STATION_ZONES_SQL}) s ON s.location_id = z.location_id GROUP BY ALL
+"""

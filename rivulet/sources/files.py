@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,8 +42,8 @@ def read_csv(spark: SparkSession, path, schema, null_value: str = "",
     With ``mode="DROPMALFORMED"`` Spark only validates the columns a query
     reads, so rows are validated here against the whole schema instead:
     every row is parsed as text and each field converted with ``try_cast``;
-    a row is malformed when a non-empty field fails to convert or the
-    column count is wrong.
+    a row is malformed when a non-empty field fails to convert or fields are
+    missing. Columns beyond the schema are ignored.
     """
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
@@ -55,7 +56,9 @@ def read_csv(spark: SparkSession, path, schema, null_value: str = "",
                                + [T.StructField("_corrupt", T.StringType())])
     raw = spark.read.csv(path, schema=text_schema, nullValue=null_value, header=header, sep=sep,
                          mode="PERMISSIVE", columnNameOfCorruptRecord="_corrupt")
-    typed, ok = [], F.col("_corrupt").isNull()
+    # The reader also calls a line corrupt when it has more fields than the schema.
+    enough = F.size(F.split("_corrupt", re.escape(sep), -1) if sep != "," else csv_fields(F.col("_corrupt"))) >= len(schema.fields)
+    typed, ok = [], F.col("_corrupt").isNull() | enough
     for f in schema.fields:
         value = F.col(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name).try_cast(f.dataType)
         ok = ok & (F.col(f.name).isNull() | value.isNotNull())
@@ -75,7 +78,6 @@ def parse_delimited(lines: DataFrame, schema, sep: str = ",", null_tokens=("",),
     Fields equal to one of ``null_tokens`` become null. A field that fails to
     convert becomes null, or drops the whole row with ``drop_malformed``.
     """
-    import re
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
     parts = F.split(F.col(value_col), re.escape(sep), -1)
@@ -97,6 +99,49 @@ def parse_delimited(lines: DataFrame, schema, sep: str = ",", null_tokens=("",),
     return df.select(*[f.name for f in schema.fields])
 
 
+#: A comma and the field after it: quoted, plain, or empty.
+CSV_FIELD = r',(?:"(?:[^"]++|"")*+"(?=,|\z)|[^",][^,]*+|(?=,|\z))'
+
+
+def csv_fields(line: Column) -> Column:
+    """The fields of a CSV line as texts without their quotes; null for a null line or a faulty quote."""
+    marked = F.concat(F.lit(","), line)
+    found = F.regexp_extract_all(marked, F.lit(CSV_FIELD), F.lit(0))
+
+    def plain(field: Column) -> Column:
+        text = F.substring(field, 2, 2**31 - 1)
+        inner = F.regexp_replace(text, r'^"|"\z', "")
+        return F.when(text.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(text)
+
+    return F.when(F.length(F.array_join(found, "")) == F.length(marked), F.transform(found, plain))
+
+
+def parse_csv_lines(lines: DataFrame, schema, null_tokens=("",), value_col: str = "value") -> DataFrame:
+    """Typed rows from the lines of CSV files whose leading columns are those of ``schema``.
+
+    Further columns are ignored, and fields equal to one of ``null_tokens`` give
+    null. A line is dropped when fields are missing, a quote isn't closed or a
+    field can't be read as its type. Times without a zone are UTC.
+    """
+    if isinstance(schema, str):
+        schema = T._parse_datatype_string(schema)
+    split = lines.select(csv_fields(F.col(value_col)).alias("f")).where(F.size("f") >= len(schema.fields))
+    texts = split.select(*[F.when(~F.get("f", F.lit(i)).isin(*null_tokens), F.get("f", F.lit(i))).alias(f.name)
+                           for i, f in enumerate(schema.fields)])
+    ok, typed = F.lit(True), []
+    for f in schema.fields:
+        text = F.col(f.name)
+        if isinstance(f.dataType, T.StringType):
+            value = text
+        elif isinstance(f.dataType, T.TimestampType):
+            value = F.when(text.rlike(r"^\d{4}-\d\d-\d\d[ T]\d"), F.concat(text, F.lit("+00:00")).try_cast(f.dataType))
+        else:
+            value = text.try_cast(f.dataType)
+        ok = ok & (text.isNull() | value.isNotNull())
+        typed.append(value.alias(f.name))
+    return texts.where(ok).select(*typed)
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False, null_value: str = "",
               header: bool = False, mode: str = "overwrite") -> None:
     """CSV that reads back with the same schema; one file only on request."""

@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from rivulet.functions.json_text import json_object, json_string
 from rivulet.functions.text import pad_repeat, words
-from rivulet.session import cut_lineage
 from rivulet.streaming import sinks
 
 
@@ -58,7 +57,7 @@ def window_line_counts(df: DataFrame, key: str = "value", ts: str = "timestamp",
 
 # CSV options that keep values exactly: no trimming, and nulls spelled \N so
 # that an empty string reads back as an empty string.
-CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                "nullValue": "\\N"}
 
 
@@ -145,50 +144,6 @@ def stamp_batch_time(df: DataFrame) -> DataFrame:
     return df.withColumn("batch_time", F.current_timestamp())
 
 
-# --- exact per-row watermark semantics (batch) -------------------------------
-
-def closed_window_counts(df: DataFrame, order: str, key: str = "value", ts: str = "timestamp",
-                         length_s: int = 30, slide_s: int = 15, delay_s: int = 15) -> DataFrame:
-    """Sliding-window counts as if every row were its own trigger.
-
-    Before row ``i`` (in ``order``) the watermark is the largest earlier
-    timestamp minus ``delay_s``; row ``i`` counts in a window only when the
-    window ends after that watermark. Only windows that end at or before the
-    final watermark are returned. The running maximum is computed as a
-    parallel prefix scan: a running maximum within each partition plus the
-    maxima of all earlier partitions, so no single task sees the whole input.
-    """
-    # Range partitioning makes every partition a contiguous run of the order.
-    # Both branches below read the stored rows: partitioning again could draw other borders.
-    ranged = df.select(F.col(order).alias("_o"), F.col(key).alias("value"), F.col(ts).alias("_ts")).repartitionByRange("_o")
-    base = cut_lineage(ranged.withColumn("_p", F.spark_partition_id()))
-    local = base.withColumn("_prev", F.max("_ts").over(
-        Window.partitionBy("_p").orderBy("_o").rowsBetween(Window.unboundedPreceding, -1)))
-    part_max = base.groupBy("_p").agg(F.max("_ts").alias("_pm"), F.min("_o").alias("_first"))
-    # One row per input partition: bounded by the partition count.
-    offsets = part_max.withColumn("_before", F.max("_pm").over(
-        Window.orderBy("_first").rowsBetween(Window.unboundedPreceding, -1))).select("_p", "_before")
-    rows = local.join(F.broadcast(offsets), "_p")
-    prev = F.greatest(F.col("_prev"), F.col("_before"))
-    wm = F.when(prev.isNotNull(), F.unix_micros(prev) - F.lit(delay_s * 1_000_000))
-    tsu = F.unix_micros("_ts")
-    step = slide_s * 1_000_000
-    first_start = (F.floor(tsu / step) * step) - F.lit((length_s // slide_s - 1) * step)
-    starts = F.sequence(first_start, F.floor(tsu / step) * step, F.lit(step))
-    exploded = rows.select("value", wm.alias("_wm"), F.explode(starts).alias("_start"))
-    live = exploded.where(F.col("_wm").isNull() | (F.col("_start") + F.lit(length_s * 1_000_000) > F.col("_wm")))
-    latest = df.agg(F.unix_micros(F.max(ts))).first()[0]
-    if latest is None:
-        return df.sparkSession.createDataFrame(
-            [], "window_start timestamp, window_end timestamp, value string, count long")
-    final_us = latest - delay_s * 1_000_000
-    counts = (live.where(F.col("_start") + F.lit(length_s * 1_000_000) <= F.lit(final_us))
-              .groupBy("_start", "value").agg(F.count(F.lit(1)).alias("count")))
-    return counts.select(F.timestamp_micros("_start").alias("window_start"),
-                         F.timestamp_micros(F.col("_start") + F.lit(length_s * 1_000_000)).alias("window_end"),
-                         "value", "count")
-
-
 # --- jobs (sinks, modes, checkpoints) ----------------------------------------
 
 def start_running_word_count(lines: DataFrame, output: str, checkpoint: str, mode: str = "update",
@@ -251,11 +206,15 @@ def start_leaderboard(counts: DataFrame, target: str, checkpoint: str, k: int =
 
 
 def start_windows_to_csv(df: DataFrame, output: str, checkpoint: str, key: str = "value", ts: str = "timestamp",
-                         available_now: bool = True):
-    """Closed sliding-window counts as CSV, one folder per ``HHmmss-HHmmss`` label (append mode)."""
+                         available_now: bool = True, dated: bool = False):
+    """Closed sliding-window counts as CSV, one folder per label (append mode).
+
+    Labels are ``HHmmss-HHmmss``, or ``yyyyMMddHHmmss-yyyyMMddHHmmss`` with ``dated``.
+    """
     counts = window_line_counts(df, key, ts)
-    labelled = counts.select(window_label(F.col("window_start"), F.col("window_end")).alias("window"), "value", "count")
-    writer = (labelled.writeStream.outputMode("append").format("csv").options(**CSV_OPTIONS)
+    labelled = counts.select(window_label(F.col("window_start"), F.col("window_end"), dated).alias("window"), "value", "count")
+    # One task per label, so each folder gets one file instead of one per task.
+    writer = (labelled.repartition("window").writeStream.outputMode("append").format("csv").options(**CSV_OPTIONS)
               .partitionBy("window").option("path", output))
     return _start(writer, checkpoint, available_now)
 
@@ -265,6 +224,7 @@ def start_text_sink(df: DataFrame, output: str | None, checkpoint: str, sep: str
     """Print every batch (``output=None``) or save it as text lines in one folder per batch id.
 
     Running counts need ``mode`` ``update`` (changed totals) or ``complete`` (all totals).
+    A replayed batch replaces its own folder.
     """
     if output is None:
         return _start(df.writeStream.outputMode(mode).format("console").option("truncate", "false"), checkpoint, available_now)

@@ -17,9 +17,17 @@ def test_fixed_network_argmax(spark):
     assert [r.c for r in out] == [0, 1, 0]
 
 
-def test_classify_images_beats_chance(spark, sf001):
+def test_stored_network_is_right_for_most_images(spark, sf001):
     out = P.classify_images(spark, sf001)
-    n_classes = out.select("label").distinct().count()
-    acc = out.agg(F.avg((F.col("label") == F.col("predicted")).cast("double"))).first()[0]
-    assert out.count() == spark.read.parquet(f"{sf001}/embeddings.parquet").count()
-    assert acc > 1.5 / n_classes
+    images = spark.read.parquet(f"{sf001}/images.parquet")
+    short = images.where(F.size("image") != 3072).count()
+    n, missing, right = out.agg(F.count("*"), F.count_if(F.col("predicted").isNull()),
+                                F.count_if(F.col("label") == F.col("predicted"))).first()
+    assert n == images.count() and missing == short
+    assert right > 0.8 * n
+
+
+def test_wrong_lengths_and_nulls_give_no_scores(spark):
+    df = spark.createDataFrame([(1, [1.0, 2.0]), (2, [1.0]), (3, None), (4, [])], "id int, px array<double>")
+    scorer = dense_network_scorer([(np.eye(2), np.zeros(2))])
+    assert {r.id: r.c for r in df.select("id", argmax(scorer(F.col("px"))).alias("c")).collect()} == {1: 1, 2: None, 3: None, 4: None}

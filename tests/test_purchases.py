@@ -96,3 +96,10 @@ def test_scoring_matches_model(spark, sf001):
 def test_polynomial_ridge_runs(spark, sf001):
     rows = P.polynomial_ridge_regression(spark, sf001).collect()
     assert len(rows) == 11 and rows[0].train_rmse > 0
+
+
+def test_given_linear_model_is_applied_to_every_row(spark, odd_dir):
+    got = P.score_with_fitted_model(spark, odd_dir, [0.0] * 7 + [2.0, 3.0], 1.0)
+    want = P.encode_purchase_features(spark, odd_dir).select(
+        "User_ID", "Product_ID", "Purchase", (F.col("cat2") * 2.0 + F.col("cat3") * 3.0 + 1.0).alias("prediction"))
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()

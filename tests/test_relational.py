@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from rivulet.functions import scalars as S
 from rivulet.functions.text import concat_columns, pad_repeat, split_column
 from rivulet.models.features import case_label, lookup_encode
 from rivulet.operators import relational as R
+from rivulet.sources.files import read_csv
 
 
 @pytest.fixture()
@@ -146,8 +148,7 @@ def test_stop_words_and_ngrams(spark):
 
 
 def test_csv_drop_malformed_checks_whole_rows(spark, tmp_out):
-    import os
-    from rivulet.sources.files import read_csv, write_csv
+    from rivulet.sources.files import write_csv
     # Made-up rows: one bad year, one row with a missing field, one with an empty grade.
     text = "Id,Name,Year,Grade\n1,Ann,1990,5\n2,Bob,nineteen,3\n3,Cid,1985\n4,Dee,2000,\n"
     path = os.path.join(tmp_out, "p.csv")
@@ -164,7 +165,6 @@ def test_csv_drop_malformed_checks_whole_rows(spark, tmp_out):
 
 
 def test_array_struct_json_helpers_and_text_styles(spark, tmp_out):
-    import os
     from pyspark.ml.linalg import Vectors
     from rivulet.sources.files import write_text
     from pyspark.ml.linalg import VectorUDT
@@ -200,3 +200,11 @@ def test_short_lines_give_nulls(spark):
     from rivulet.sources.files import parse_delimited
     rows = parse_delimited(spark.createDataFrame([("1,a",), ("2",)], "value string"), "n int, s string").collect()
     assert [tuple(r) for r in rows] == [(1, "a"), (2, None)]
+
+
+def test_csv_with_more_columns_than_the_schema(spark, tmp_out):
+    path = os.path.join(tmp_out, "wide.csv")
+    with open(path, "w") as f:
+        f.write('id,name,extra\n1,"a, b",x\n2,c\nbad,d,y\n3\n')
+    got = read_csv(spark, path, "id int, name string", mode="DROPMALFORMED", header=True)
+    assert sorted(map(tuple, got.collect())) == [(1, "a, b"), (2, "c")]

@@ -12,6 +12,7 @@ from rivulet.plans import routes as P
 from tests.compare import assert_same
 
 CASES = [
+    (P.reachable_airports, P.REACHABLE_AIRPORTS_SQL),
     (P.route_graph, P.ROUTE_GRAPH_SQL),
     (P.route_triplets, P.ROUTE_TRIPLETS_SQL),
     (P.airport_in_degrees, P.AIRPORT_IN_DEGREES_SQL),

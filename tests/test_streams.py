@@ -23,6 +23,8 @@ CASES = [
     (P.stream_trailing_word_count, P.STREAM_TRAILING_WORD_COUNT_SQL),
     (P.stream_window_line_count, P.STREAM_WINDOW_LINE_COUNT_SQL),
     (P.stream_windows_to_csv, P.STREAM_WINDOWS_TO_CSV_SQL),
+    (P.stream_windows_to_csv_dated, P.STREAM_WINDOWS_TO_CSV_DATED_SQL),
+    (P.stream_saved_counts, P.STREAM_SAVED_COUNTS_SQL),
     (P.stream_message_word_count, P.STREAM_MESSAGE_WORD_COUNT_SQL),
     (P.stream_upsert_counts, P.STREAM_UPSERT_COUNTS_SQL),
     (P.stream_leaderboard, P.STREAM_LEADERBOARD_SQL),
@@ -101,14 +103,25 @@ def test_watermark_windows_known_batches(spark, tmp_out):
     assert got == want
 
 
-def test_per_row_watermark_known_rows(spark):
-    t0 = dt.datetime(2026, 1, 1, 0, 0, 0)
-    rows = [(i, k, t0 + dt.timedelta(seconds=s)) for i, (k, s) in enumerate(
-        [("a", 5), ("a", 20), ("b", 70), ("b", 71), ("late", 6), ("half", 44), ("z", 200)])]
-    df = spark.createDataFrame(rows, "o long, value string, timestamp timestamp").repartition(3)
-    got = sorted(((r.window_start - t0).total_seconds(), r.value, r["count"]) for r in J.closed_window_counts(df, "o").collect())
-    # per-row watermarks also drop 'half' from its earliest window, which closed at 45 s
-    assert got == [(-15.0, "a", 1), (0.0, "a", 2), (15.0, "a", 1), (30.0, "half", 1), (45.0, "b", 2), (60.0, "b", 2)]
+def test_arrival_time_of_a_table(spark, odd_dir):
+    got = P.stream_arrival_time(spark, odd_dir)
+    path = os.path.join(odd_dir, "number_events.parquet")
+    assert [r.timestamp.timestamp() for r in got.select("timestamp").distinct().collect()] == [
+        pytest.approx(os.path.getmtime(path), abs=0.001)]
+    assert got.select("number").exceptAll(spark.read.parquet(path).select("value")).isEmpty()
+    assert got.count() == spark.read.parquet(path).count()
+
+
+def test_window_csv_keeps_odd_lines(spark, tmp_out):
+    t0 = dt.datetime(2026, 1, 1)
+    odd = [' "a" , b ', "two\nlines", "cr\r\nlf", 'back\\"slash', "tab\t", ""]
+    rows = [(v, t0) for v in odd] + [("last", t0 + dt.timedelta(seconds=90))]
+    src, out = os.path.join(tmp_out, "src"), os.path.join(tmp_out, "out")
+    _write_batches(spark, src, [rows], "value string, timestamp timestamp")
+    lines = folder_stream(spark, src, "value string, timestamp timestamp", recursive=True)
+    J.start_windows_to_csv(lines, out, out + "-ck", dated=True).awaitTermination()
+    back = P.read_window_csv(spark, out).where(F.col("window") == "20260101000000-20260101000030").collect()
+    assert sorted(r.value for r in back) == sorted(odd)
 
 
 def test_number_model_reload_between_batches(spark, tmp_out):
