@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rivulet.llm.common import store
 from rivulet.llm.decontaminate import drop_contaminated
 from rivulet.llm.line_dedup import drop_repeated_lines
 from rivulet.llm.quality import keep_good
 from rivulet.llm.simhash import keep_first_of_groups
 from rivulet.llm.source_mix import mixed_documents
+from rivulet.session import store
 from rivulet.sources.files import read_table
 
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from rivulet.session import store
 
-from rivulet.llm.common import store
 
 
 def _attach_to_least(edges: DataFrame, small: bool) -> DataFrame:

@@ -16,8 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import store
-from rivulet.session import ship_package
+from rivulet.session import ship_package, store
 from rivulet.sources.files import read_table
 
 #: Lines under the rolling hash, and one boundary in so many lines on average.

@@ -17,8 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import store
-from rivulet.session import ship_package
+from rivulet.session import ship_package, store
 from rivulet.sources.files import read_table
 
 #: A subtree is template from so many pages on, and from this share of its host's pages.

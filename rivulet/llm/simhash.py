@@ -14,9 +14,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import mix64, store
+from rivulet.llm.common import mix64
 from rivulet.llm.components import connected_components
-from rivulet.session import ship_package
+from rivulet.session import ship_package, store
 from rivulet.sources.files import read_table
 
 SHINGLE_WORDS, MAX_BITS = 3, 2

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import BLANKS, store, word_total
+from rivulet.llm.common import BLANKS, word_total
+from rivulet.session import store
 from rivulet.sources.files import read_table
 
 WEIGHTS = (1, 2, 3)

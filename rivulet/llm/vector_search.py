@@ -12,8 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import store
-from rivulet.session import ship_package
+from rivulet.session import ship_package, store
 from rivulet.sources.files import read_table
 
 #: Rows of a query block and of a candidate block.
