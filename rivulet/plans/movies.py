@@ -13,7 +13,7 @@ from rivulet.functions.hashing import hash_side
 from rivulet.operators import recommend as C
 from rivulet.operators.metrics import regression_metrics
 from rivulet.operators.relational import cogroup
-from rivulet.session import checkpoint_dir
+from rivulet.session import checkpoint_dir, store
 from rivulet.sources.files import read_table
 
 SPLIT_SEED = 42
@@ -86,8 +86,11 @@ def split_ratings(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED,
                     hash_side(seed, fraction, "userId", "movieId").alias("side"))
 
 
-def _sides(spark, data_dir):
+def _sides(spark, data_dir, stored=False):
+    """Train and test rows; ``stored`` writes the split once for jobs that read it several times."""
     s = split_ratings(spark, data_dir)
+    if stored:
+        s = store(s, "rating-split")
     train = s.where(F.col("side") == "train").drop("side")
     test = s.where(F.col("side") == "test").drop("side")
     return train, test
@@ -132,7 +135,7 @@ def _item_predictions(train: DataFrame, test: DataFrame) -> DataFrame:
 
 def recommender_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out RMSE and coverage of the item-based recommender."""
-    train, test = _sides(spark, data_dir)
+    train, test = _sides(spark, data_dir, stored=True)
     scored = test.join(_item_predictions(train, test), ["userId", "movieId"], "left")
     e = F.col("item_based") - F.col("rating")
     agg = scored.agg(F.count(F.lit(1)).alias("n_test"), F.count("item_based").alias("n_predicted"),
@@ -179,7 +182,7 @@ def compare_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
     ``rmse`` covers the rows that a model predicts, ``rmse_common`` only those
     that the item-based model predicts, so that all are judged on equal rows.
     """
-    train, test = _sides(spark, data_dir)
+    train, test = _sides(spark, data_dir, stored=True)
     mean = _train_mean(train)
     scored = (_als_predictions(train, test, mean)
               .join(_item_predictions(train, test), ["userId", "movieId"], "left"))
