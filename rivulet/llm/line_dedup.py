@@ -1,121 +1,140 @@
 """Remove passages of several lines that occur earlier in the corpus.
 
-A document's lines are cut into chunks where a rolling hash over neighbouring
-line hashes hits a fixed pattern, so that inserted or deleted lines move the
-boundaries only near the change. Chunks of two or more lines that occur more
-than once are removed from all places but the first, after their bytes have been
-compared with those of the first place.
+A rolling hash over every two neighbouring lines finds the pairs that several
+documents may share; only these travel as text and are compared byte by byte.
+A repeated passage of any length is a chain of such pairs, so all its lines go,
+wherever it starts and whatever stands around it.
+
+Pairs travel once per group of documents, however often the group holds them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rivulet.session import ship_package, store
+from rivulet.llm.common import mix64
+from rivulet.llm.substring_dedup import BASE, GROUP_CHARS, MESSAGE, NO_ID, _find_shared, _received, _send
+from rivulet.session import ship_package
 from rivulet.sources.files import read_table
 
-#: Lines under the rolling hash, and one boundary in so many lines on average.
-WINDOW, MEAN_LINES = 2, 3
-
-CHUNKS = "doc_id long, text_key long, first int, last int, hash_a long, hash_b long"
-ORIGINALS = "hash_a long, hash_b long, original string"
-
-
-def cut_lines(lines: list[str], window: int = WINDOW, mean_lines: int = MEAN_LINES) -> Iterator[tuple[int, int]]:
-    """First and last index of each chunk of a document's lines."""
-    base, mask = 0x9E3779B97F4A7C15, (1 << 64) - 1
-    drop = pow(base, window, 1 << 64)
-    hashes = [xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass")) for line in lines]
-    rolling = start = 0
-    for i, h in enumerate(hashes):
-        rolling = (rolling * base + h - (hashes[i - window] * drop if i >= window else 0)) & mask
-        if i + 1 - start >= 2 and (rolling >> 32) % mean_lines == 0:
-            yield start, i
-            start = i + 1
-    if start < len(lines):
-        yield start, len(lines) - 1
+PLACE = "id long, text_key long, line long"
+SHOWN = f"receiver long, sender long, {PLACE}, passage binary"
+LATER = f"receiver long, {PLACE}"
 
 
-def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
-    types = {"long": pa.int64(), "int": pa.int32(), "string": pa.string()}
+def _table(rows: list[tuple], schema: str) -> pa.Table:
+    types = {"long": pa.int64(), "binary": pa.binary()}
     fields = [c.split() for c in schema.split(", ")]
     columns = zip(*rows, strict=True) if rows else [[]] * len(fields)
-    return pa.record_batch([pa.array(c, types[t]) for c, (_, t) in zip(columns, fields, strict=True)], [n for n, _ in fields])
-
-
-def _chunks_of(window: int, mean_lines: int):
-    def chunks(batches):
-        for batch in batches:
-            rows: list[tuple] = []
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                for doc_id, key, text in zip(*(part.column(i).to_pylist() for i in range(3)), strict=True):
-                    lines = text.split("\n")
-                    for first, last in cut_lines(lines, window, mean_lines):
-                        if last > first:
-                            h = xxhash.xxh3_128_intdigest("\n".join(lines[first:last + 1]).encode("utf-8", "surrogatepass"))
-                            a, b = h >> 64, h & ((1 << 64) - 1)
-                            rows.append((doc_id, key, first, last, a - (a >> 63 << 64), b - (b >> 63 << 64)))
-            yield _batch(rows, CHUNKS)
-    return chunks
-
-
-def _cut_originals(batches):
-    """Text of the chunks that ``_firsts`` names in each document."""
-    for batch in batches:
-        rows = []
-        for at in range(0, batch.num_rows, 256):
-            part = batch.slice(at, 256)
-            for text, firsts in zip(part.column("text").to_pylist(), part.column("_firsts").to_pylist(), strict=True):
-                lines = text.split("\n")
-                rows += [(f["hash_a"], f["hash_b"], "\n".join(lines[f["first"]:f["last"] + 1])) for f in firsts]
-        yield _batch(rows, ORIGINALS)
-
-
-def drop_repeated_lines(docs: DataFrame, window: int = WINDOW, mean_lines: int = MEAN_LINES) -> DataFrame:
-    """``docs`` (doc_id, text and others) without line chunks that occur earlier, plus two counts.
-
-    Earlier means a smaller doc_id (null ids last), then an earlier line.
-    Columns ``n_lines`` and ``n_removed`` are added, replacing any of these
-    names. A null text stays null with 0 lines; single lines are never removed;
-    rows equal in doc_id and text count as one document and are treated alike.
-    ``n_chars``, if present, follows the new text.
+    return pa.table([pa.array(c, types[t]) for c, (_, t) in zip(columns, fields, strict=True)], [n for n, _ in fields])
+
+
+def _texts(docs: pa.Table) -> list[bytes | None]:
+    return docs.column("text").cast(pa.binary()).to_pylist()
+
+
+def neighbours(text: bytes) -> tuple[list[bytes], list[int], np.ndarray]:
+    """Lines of a text, which of them are not blank, and the rolling hash of each two neighbours among those."""
+    lines = text.split(b"\n")
+    filled = [i for i, line in enumerate(lines) if line.strip()]
+    hashes = np.fromiter((xxhash.xxh64_intdigest(lines[i]) for i in filled), np.uint64, len(filled))
+    return lines, filled, mix64(hashes[:-1] * BASE + hashes[1:])
+
+
+def _pairs(docs: pa.Table, only: Collection[int] | None = None) -> Iterator[tuple[int, tuple[int, int, int], range, int, bytes]]:
+    """Row, place, lines, hash and bytes of all pairs of neighbouring lines, or of those with a hash in ``only``."""
+    places = zip(docs.column("_id").to_pylist(), docs.column("_text_key").to_pylist(), strict=True)
+    for row, (text, (doc, key)) in enumerate(zip(_texts(docs), places, strict=True)):
+        if text and b"\n" in text:
+            lines, filled, names = neighbours(text)
+            for k, name in enumerate(names.tolist()):
+                if only is None or name in only:
+                    span = range(filled[k], filled[k + 1] + 1)
+                    yield row, (doc, key, k), span, name, b"\n".join(lines[span.start:span.stop])
+
+
+def _ask(groups: int):
+    def ask(key: tuple[pa.Scalar, ...], docs: pa.Table) -> pa.Table:
+        names = [neighbours(t)[2] for t in _texts(docs) if t and b"\n" in t]
+        return _send(np.unique(np.concatenate([np.zeros(0, np.uint64), *names])), None, groups, key[0].as_py())
+    return ask
+
+
+def _show(groups: int):
+    """Send the bytes and first place of each pair whose hash other groups hold too."""
+    def show(key: tuple[pa.Scalar, ...], docs: pa.Table, shared: pa.Table) -> pa.Table:
+        first: dict[bytes, tuple] = {}
+        if docs.num_rows and shared.num_rows:
+            for _, place, _, name, passage in _pairs(docs, set(_received(shared)[0].tolist())):
+                if passage not in first or place < first[passage][1]:
+                    first[passage] = name, place
+        return _table([((name * groups) >> 64, key[0].as_py(), *place, passage) for passage, (name, place) in first.items()], SHOWN)
+    return show
+
+
+def _find_later(key: tuple[pa.Scalar, ...], shown: pa.Table) -> pa.Table:
+    """Tell each sender which of its pairs have an earlier place in another group."""
+    senders, *places, passages = (shown.column(c).to_pylist() for c in ("sender", "id", "text_key", "line", "passage"))
+    places = list(zip(*places, strict=True))
+    first: dict[bytes, tuple] = {}
+    for place, passage in zip(places, passages, strict=True):
+        first[passage] = min(first.get(passage, place), place)
+    return _table([(s, *place) for s, place, passage in zip(senders, places, passages, strict=True) if first[passage] < place], LATER)
+
+
+def _remove(schema: StructType):
+    def remove(key: tuple[pa.Scalar, ...], docs: pa.Table, later: pa.Table) -> pa.Table:
+        elsewhere = set(zip(*(later.column(c).to_pylist() for c in ("id", "text_key", "line")), strict=True)) if later.num_rows else set()
+        pairs = list(_pairs(docs))
+        first: dict[bytes, tuple] = {}
+        for _, place, _, _, passage in pairs:
+            first[passage] = min(first.get(passage, place), place)
+        gone: dict[int, set[int]] = {}
+        for row, place, span, _, passage in pairs:
+            start = first[passage]
+            # Within a document, a pair that overlaps its first place is no second copy.
+            if start in elsewhere or start[:2] != place[:2] or place[2] - start[2] > 1:
+                gone.setdefault(row, set()).update(span)
+        texts = _texts(docs)
+        sizes = [0 if t is None else t.count(b"\n") + 1 for t in texts]
+        for row, drop in gone.items():
+            texts[row] = b"\n".join(line for i, line in enumerate(texts[row].split(b"\n")) if i not in drop)
+        new = {"text": pa.array(texts, pa.binary()).view(pa.string()), "n_lines": pa.array(sizes, pa.int32()),
+               "n_removed": pa.array([len(gone.get(row, ())) for row in range(len(texts))], pa.int32())}
+        return pa.table({c: new[c] if c in new else docs.column(c) for c in schema.names})
+    return remove
+
+
+def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text and others) without passages of two or more lines that occur earlier, plus two counts.
+
+    Earlier means a smaller doc_id (null ids last), then an earlier line; places
+    are those of the input. Blank lines do not count as lines of a passage, but go
+    with it when they stand inside. Columns ``n_lines`` and ``n_removed`` are
+    added, replacing any of these names. A null text stays null with 0 lines; a
+    line that is repeated without a neighbour stays; rows equal in doc_id and text
+    count as one document and are treated alike. ``n_chars``, if present, follows
+    the new text.
     """
     ship_package(docs.sparkSession)
     columns = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
-    keyed = docs.select(*columns, F.xxhash64("text").alias("_text_key"))
-    chunks = store(docs.where(F.col("text").contains("\n"))
-                   .select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
-                   .mapInArrow(_chunks_of(window, mean_lines), CHUNKS), "line-chunks")
-
-    def with_spans(spans: DataFrame, how: str) -> DataFrame:
-        return keyed.join(spans, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), how)
-
-    hashes = ["hash_a", "hash_b"]
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "first", "last")
-    repeated = chunks.groupBy(*hashes).agg(F.min(place).alias("keep"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    firsts = (repeated.groupBy(F.col("keep.doc_id").alias("_id"), F.col("keep.text_key").alias("_key"))
-              .agg(F.collect_list(F.struct("keep.first", "keep.last", *hashes)).alias("_firsts")))
-    originals = with_spans(firsts, "inner").mapInArrow(_cut_originals, ORIGINALS).dropDuplicates(hashes)
-    spans = (chunks.join(repeated, hashes).where(place != F.col("keep")).join(originals, hashes)
-             .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-             .agg(F.collect_set(F.struct("first", "last", "original")).alias("_spans")))
-
-    lines = F.split("text", "\n")
-    same = F.filter("_spans", lambda s: F.array_join(F.slice(lines, s["first"] + 1, s["last"] - s["first"] + 1), "\n") == s["original"])
-    kept = F.filter(lines, lambda _, i: ~F.exists("_same", lambda s: i.between(s["first"], s["last"])))
-    out = (with_spans(spans, "left").withColumn("_same", same)
-           .withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)))
-           .withColumn("n_removed", F.coalesce(F.aggregate("_same", F.lit(0), lambda n, s: n + s["last"] - s["first"] + 1), F.lit(0)))
-           .withColumn("text", F.when(F.col("_same").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))))
-    if "n_chars" in columns:
-        out = out.withColumn("n_chars", F.length("text").cast("long"))
-    return out.select(*columns, "n_lines", "n_removed")
+    docs = docs.select(*columns)
+    schema = StructType(list(docs.schema)).add("n_lines", "integer").add("n_removed", "integer")
+    groups = 1 + (docs.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0) // GROUP_CHARS
+    by_group = (docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))).withColumn("_text_key", F.xxhash64("text"))
+                .withColumn("_group", F.pmod(F.xxhash64("_id", "_text_key"), F.lit(groups))).groupBy("_group"))
+    shared = by_group.applyInArrow(_ask(groups), MESSAGE).groupBy("receiver").applyInArrow(_find_shared, MESSAGE)
+    later = (by_group.cogroup(shared.groupBy("receiver")).applyInArrow(_show(groups), SHOWN)
+             .groupBy("receiver").applyInArrow(_find_later, LATER))
+    out = by_group.cogroup(later.groupBy("receiver")).applyInArrow(_remove(schema), schema)
+    return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in columns else out
 
 
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,24 +57,41 @@ def test_substring_anchors_agree_in_equal_windows():
         assert by_name.setdefault(name, anchor) == anchor
 
 
-def test_line_chunks(spark):
+def without_repeated_runs(texts):
+    """Texts by (doc_id, text) without lines in a run of two or more that stands earlier, by plain comparison of all pairs."""
+    seen, want = {}, {}
+    for i, text in sorted({t for t in texts if t[1] is not None}, key=lambda r: (r[0] is None, r[0])):
+        lines, gone = text.split("\n"), set()
+        for k, pair in enumerate(zip(lines, lines[1:], strict=False)):
+            doc, at = seen.setdefault(pair, (i, k))
+            if doc != i or k - at > 1:
+                gone |= {k, k + 1}
+        want[i, text] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
+    return want
+
+
+def test_repeated_lines(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "GROUP_CHARS", 2000)  # several groups
     body = "\n".join(f"line {i} of a passage" for i in range(40))
-    texts = [(4, f"start\n{body}\nend"), (1, f"{body}\nother"), (6, body), (8, None), (9, ""), (10, "single"), (6, body), (None, body)]
+    texts = [(4, f"start\n{body}\nend"), (1, f"{body}\nother"), (6, body), (8, None), (9, ""), (10, "single"), (6, body), (None, body),
+             (11, "la\n" * 5 + "end"), (12, "single\nla"), (13, "a\nb\n" * 4)]
+    for n in range(2, 7):  # short passages inside otherwise different documents
+        passage = "\n".join(f"shared {n} {k}" for k in range(n))
+        texts += [(100 * n + d, f"own {n} {d}\n{passage}\nlast {n} {d}\nafter {n} {d}") for d in range(4)]
     got = line_dedup.drop_repeated_lines(make(spark, texts)).collect()
-    seen: dict = {}
-    for i, t in sorted(set(texts), key=lambda r: (r[0] is None, r[0])):
-        lines, kept = (t or "").split("\n"), []
-        for a, b in line_dedup.cut_lines(lines):
-            if b > a and "\n".join(lines[a:b + 1]) in seen:
-                continue
-            kept += lines[a:b + 1]
-            if b > a:
-                seen["\n".join(lines[a:b + 1])] = i
-        want = None if t is None else "\n".join(kept)
-        rows = [r for r in got if r["doc_id"] == i and (t is None) == (r["text"] is None)]
-        assert rows and all(r["text"] == want for r in rows), i
-    assert len(got) == len(texts)
-    assert next(r for r in got if r["doc_id"] == 4)["n_removed"] > 20
+    want = without_repeated_runs(texts)
+    expected = [(i, want.get((i, t)), len(want.get((i, t)) or ""), 0 if t is None else t.count("\n") + 1) for i, t in texts]
+    assert sorted(((r["doc_id"], r["text"], r["n_chars"] or 0, r["n_lines"]) for r in got), key=str) == sorted(expected, key=str)
+    kept = {r["doc_id"]: r for r in got}
+    assert kept[4]["text"] == "start\nend" and kept[4]["n_removed"] == 40
+    assert all(kept[100 * n + 1]["text"] == f"own {n} 1\nlast {n} 1\nafter {n} 1" for n in range(2, 7))
+    assert line_dedup.drop_repeated_lines(make(spark, [])).count() == 0
+
+
+def test_blank_lines_do_not_make_a_passage(spark):
+    texts = [(1, "Title\n\nfirst\n\nsecond\n"), (2, "Title\n\nother\n\nfirst\n\nsecond\n\nend")]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(make(spark, texts)).collect()}
+    assert got == {1: texts[0][1], 2: "Title\n\nother\n\n\nend"}
 
 
 def test_simhash_groups(spark):
