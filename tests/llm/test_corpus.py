@@ -213,6 +213,8 @@ def test_restored_spelling():
     restorer = toxicity.Restorer(np.log(model / model.sum(axis=2, keepdims=True)))
     assert [restorer.plain(w) for w in ("1d10t", "idiooot!!", "st*pid", "c.l.o.w.n", "plain,")] == ["idiot", "idiot", "stupid", "clown", "plain"]
     assert "idiot" in toxicity.tokens_of("what an I D I O T he is")
+    # Insults with stretched letters and no punctuation, made up for the test.
+    assert [restorer.plain(w) for w in ("stuuupid", "idiooot", "clooown", "plain")] == ["stupid", "idiot", "clown", "plain"]
 
 
 def test_token_trees_follow_edits():
