@@ -212,11 +212,22 @@ def test_restored_spelling():
     model = model.reshape([toxicity.SYMBOLS] * 3)
     restorer = toxicity.Restorer(np.log(model / model.sum(axis=2, keepdims=True)))
     assert [restorer.plain(w) for w in ("1d10t", "idiooot!!", "st*pid", "c.l.o.w.n", "plain,")] == ["idiot", "idiot", "stupid", "clown", "plain"]
-    assert "idiot" in toxicity.tokens_of("what an I D I O T he is")
+    assert "idiot" in restorer.tokens("what an I D I O T he is")
     # Insults with stretched letters and no punctuation, made up for the test.
     assert [restorer.plain(w) for w in ("stuuupid", "idiooot", "clooown", "plain")] == ["stupid", "idiot", "clown", "plain"]
 
 
+def test_letters_standing_apart():
+    counts = {"you": 90, "a": 200, "an": 80, "idiot": 9, "moron": 7, "scum": 5, "total": 6, "i": 50, "stupid": 4, "ass": 3}
+    restorer = toxicity.Restorer(np.zeros([toxicity.SYMBOLS] * 3), counts)
+    # Disguised insults, made up for the test.
+    for text, words in (("you are a m o r o n today", {"moron"}), ("Y O U I D I O T", {"you", "idiot"}), ("he is s c u m.", {"scum"}),
+                        ("a t o t a l 1 d 1 0 t!", {"total", "idiot"}), ("s t u u u u p i d a s s", {"stupid", "ass"}),
+                        ("m - o - r - o - n", {"moron"}), ("x q z s c u m", {"xqz", "scum"})):
+        assert words <= restorer.tokens(text), text
+    assert restorer.tokens("rooms 1 2 3") == {"rooms", "1", "2", "3"}
+
+
 def test_token_trees_follow_edits():
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY)
     with open(path, "rb") as f:
