@@ -33,12 +33,12 @@ from rivulet.session import ship_package, store
 from rivulet.sources.files import read_table
 
 BYTE_LEVEL, PIECE_LEVEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
-#: Distinct pairs of all documents in one part, and links formed at a time.
-PART_PAIRS, LINKS = 2_000_000, 1 << 22
+#: Distinct pairs of all documents in one part, links formed at a time, and tokens of the texts worked on at a time.
+PART_PAIRS, LINKS, TOKENS = 2_000_000, 1 << 20, 1 << 18
 COLUMNS = ["a_ids", "b_ids", "a_ends", "b_ends"]
 ALIGNED = ", ".join(f"{c} array<int>" for c in COLUMNS)
 #: The id of the first tokenizer stands in the upper half of a pair, that of the second in the lower one.
-PAIRS = "n_links long, pairs array<long>, times array<long>"
+PAIRS = "n_links long, pairs array<long>, times array<int>"
 
 
 class ByteLevel:
@@ -186,8 +186,20 @@ def _text_of_groups(aligned: pa.Array) -> tuple[list[tuple[np.ndarray, np.ndarra
     return sides, row
 
 
+def _in_slices(work: Callable[[pa.Array], pa.Array], aligned: pa.Array) -> pa.Array:
+    """Apply ``work`` to stretches of texts with about TOKENS tokens each."""
+    starts = _lists(aligned.field("a_ids"))[1]
+    cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, starts[-1] + 1, TOKENS)), [0, len(aligned)]))
+    parts = [work(aligned.slice(i, j - i)) for i, j in zip(cuts.tolist(), cuts[1:].tolist(), strict=False)]
+    return pa.concat_arrays(parts or [work(aligned)])
+
+
 def link_pairs(aligned: pa.Array) -> pa.Array:
     """The distinct id pairs linked in each text, rising, and how often each is linked there."""
+    return _in_slices(_link_pairs, aligned)
+
+
+def _link_pairs(aligned: pa.Array) -> pa.Array:
     ((a_ids, a_cuts), (b_ids, b_cuts)), row = _text_of_groups(aligned)
     group = np.repeat(np.arange(len(row)), np.diff(a_cuts))  # of every token of the first side
     partners = np.diff(b_cuts)[group]
@@ -205,7 +217,7 @@ def link_pairs(aligned: pa.Array) -> pa.Array:
     found = np.concatenate([[0], np.cumsum(np.bincount(keys[:, 0], minlength=len(aligned)))])
     sums = np.concatenate([[0], np.cumsum(times)])[found]
     return pa.StructArray.from_arrays([pa.array(np.diff(sums)), _list_array(keys[:, 1], found, pa.int64()),
-                                       _list_array(times, found, pa.int64())], ["n_links", "pairs", "times"])
+                                       _list_array(times, found, pa.int32())], ["n_links", "pairs", "times"])
 
 
 def _summed(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -224,6 +236,10 @@ def _marked_numbers(limit: int) -> list[str]:
 
 def group_digests(aligned: pa.Array) -> pa.Array:
     """SHA-256 (hex) of each text's groups, written ``a1,a2|b1;a3|b2``; an empty string without tokens."""
+    return _in_slices(_group_digests, aligned)
+
+
+def _group_digests(aligned: pa.Array) -> pa.Array:
     ((a_ids, a_cuts), (b_ids, b_cuts)), row = _text_of_groups(aligned)
     # Tokens in writing order: each goes behind the tokens of both sides that stand before it.
     size = np.diff(a_cuts), np.diff(b_cuts)
@@ -248,7 +264,7 @@ def _report(key: tuple[pa.Scalar, ...], texts: pa.Table) -> pa.Table:
 def _weigh(names: list[str]) -> Callable:
     def weigh(key: tuple[pa.Scalar, ...], texts: pa.Table, totals: pa.Table) -> pa.Table:
         pairs, starts = _lists(texts.column("pairs"))
-        times = _lists(texts.column("times"))[0]
+        times = _lists(texts.column("times"))[0].astype(np.int64)
         totals = totals.sort_by("pair")
         at = np.searchsorted(totals.column("pair").to_numpy(), pairs)
         sums = []

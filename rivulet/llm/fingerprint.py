@@ -88,6 +88,22 @@ def winnow(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
         _let(found, lambda f: F.struct(f["hash"].alias("hashes"), f["place"].alias("places")))))
 
 
+def rewinnow(chosen: Column, text: Column, same: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
+    """Fingerprint of a text whose first ``same`` characters are those of a text with the fingerprint ``chosen``.
+
+    Only windows that reach beyond these characters are searched again, and one
+    before them. Windows choose rising places, so all that was chosen before its place stays.
+    """
+    start = F.greatest(same - (gram + window - 1), F.lit(0))
+
+    def join(new: Column) -> Column:
+        first = F.get(new["places"], F.lit(0)) + start
+        kept = F.when(start == 0, F.lit(0)).otherwise(F.size(F.filter(chosen["places"], lambda p: p < first)))
+        return F.struct(F.concat(F.slice(chosen["hashes"], F.lit(1), kept), new["hashes"]).alias("hashes"),
+                        F.concat(F.slice(chosen["places"], F.lit(1), kept), F.transform(new["places"], lambda p: p + start)).alias("places"))
+    return _let(winnow(F.substring(text, start + 1, F.length(text)), gram, window), join)
+
+
 def as_text(chosen: Column) -> Column:
     """A fingerprint as text: ``hash@place`` for every chosen hash, in hexadecimal and decimal digits."""
     return F.array_join(F.zip_with(chosen["hashes"], chosen["places"], lambda h, p: F.concat(F.hex(h), F.lit("@"), p.cast("string"))), " ")
@@ -119,8 +135,8 @@ def with_next(docs: DataFrame, key: str, columns: list[str], size: Column) -> Da
     low, high = (F.get(limits, cell - 1 + i).cast("double") for i in (0, 1))
     part = F.coalesce(F.floor(parts * (order.cast("double") - low) / F.nullif(high - low, F.lit(0.0))), F.lit(0))
     stretch = cell.cast("long") * parts + F.greatest(F.least(part, F.lit(parts - 1)), F.lit(0))
-    dealt = docs.select(F.struct(*[c for c in docs.columns if c != "_next"]).alias("row"), order.alias("_order"), stretch.alias("_stretch"))
-    following = F.struct(*[F.col("row")[c].alias(c) for c in columns])
+    dealt = docs.select(F.struct(*[c for c in docs.columns if c != "_next"]).alias("row"), order.alias("_order"), stretch.alias("_stretch"),
+                        F.xxhash64(*columns).alias("_tie"))
     starts = dealt.groupBy("_stretch").agg(F.min("_order").alias("_order"))
     by_start = Window.orderBy("_stretch")
     # One row per stretch: small enough to send to every task.
@@ -128,8 +144,9 @@ def with_next(docs: DataFrame, key: str, columns: list[str], size: Column) -> Da
     seats = F.array_compact(F.array(F.struct(F.lit(False).alias("guest"), F.col("_stretch").alias("at")),
                                     F.when(F.col("_before").isNotNull(), F.struct(F.lit(True).alias("guest"), F.col("_before").alias("at")))))
     seated = dealt.join(F.broadcast(guests), "_order", "left").withColumn("_seat", F.explode(seats))
-    row = Window.partitionBy("_seat.at").orderBy("_seat.guest", "_order", F.xxhash64(following))
-    return seated.withColumn("_next", F.lead(following).over(row)).where("not _seat.guest").select("row.*", "_next")
+    row = Window.partitionBy("_seat.at").orderBy("_seat.guest", "_order", "_tie")
+    return (seated.withColumn("_after", F.lead("row").over(row)).where("not _seat.guest")
+            .select("row.*", F.struct(*[F.col("_after")[c].alias(c) for c in columns]).alias("_next")))
 
 
 def fingerprint_edits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,8 +160,8 @@ def fingerprint_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     length = F.length("text")
     tail = F.floor(length / 4).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), length - tail), F.substring(F.col("_next.text"), F.lit(1), tail))
-    both = (chosen.select("doc_id", length.cast("long").alias("n_chars"), "chosen", F.col("_next.chosen").alias("next"), edited.alias("edited"))
-            .withColumn("edited_chosen", winnow(F.col("edited"))))
+    both = (chosen.select("doc_id", length.cast("long").alias("n_chars"), (length - tail).alias("same"), "chosen", F.col("_next.chosen").alias("next"), edited.alias("edited"))
+            .withColumn("edited_chosen", rewinnow(F.col("chosen"), F.col("edited"), F.col("same"))))
     return both.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), as_text(F.col("chosen")).alias("fingerprint"),
                        as_text(F.col("edited_chosen")).alias("edited_fingerprint"), likeness(F.col("chosen"), F.col("edited_chosen")).alias("near_edited"),
                        likeness(F.col("chosen"), F.col("next")).alias("near_next"))

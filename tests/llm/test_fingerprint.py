@@ -37,6 +37,19 @@ def test_every_window_has_its_least_hash(spark):
             assert list(zip(r["w"]["hashes"], r["w"]["places"], strict=True)) == plain_winnow(texts[r["i"]], gram, window), (r["i"], gram)
 
 
+def test_changed_endings(spark):
+    rng = np.random.default_rng(9)
+    rows = []
+    for n in (0, 3, 10, 21, 22, 40, 300, 5000):
+        for m in (0, 1, 30, 400):
+            start = "".join(rng.choice(list("abc"), n))
+            rows.append((start + "".join(rng.choice(list("abc"), 100)), start + "".join(rng.choice(list("abc"), m)), n))
+    texts = spark.createDataFrame(rows, "old string, new string, same int")
+    old, new = (fingerprint.winnow(F.col(c), 8, 14) for c in ("old", "new"))
+    changed = fingerprint.rewinnow(old, F.col("new"), F.least("same", F.length("new")), 8, 14)
+    assert texts.where(changed != new).count() == 0
+
+
 def test_following_rows(spark, monkeypatch):
     keys = [5, 3, None, 900, 3, 12, 7_000_000, -4, 13, 14, 15]
     for size in (1, 1 << 20):
