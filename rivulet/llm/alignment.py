@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
 from hashlib import sha256
 from itertools import chain
@@ -39,6 +39,7 @@ COLUMNS = ["a_ids", "b_ids", "a_ends", "b_ends"]
 ALIGNED = ", ".join(f"{c} array<int>" for c in COLUMNS)
 #: The id of the first tokenizer stands in the upper half of a pair, that of the second in the lower one.
 PAIRS = "n_links long, pairs array<long>, times array<int>"
+SUMMARY = f"n_a long, n_b long, n_groups long, groups_sha256 string, {PAIRS}"
 
 
 class ByteLevel:
@@ -149,6 +150,27 @@ class Aligner:
                 + [_list_array(cut[1:] - start[row], groups, pa.int32()) for cut, start in zip(cuts, starts, strict=True)])
 
 
+def _map_aligned(docs: DataFrame, files: tuple[str, str], kept: list[str], schema: str, work: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """Columns ``kept`` of ``docs`` and those that ``work`` makes of its aligned texts, stretch by stretch."""
+    spark = docs.sparkSession
+    ship_package(spark)
+    contents = []
+    for path in files:
+        with open(path, "rb") as f:
+            contents.append(f.read())
+    vocabularies = spark.sparkContext.broadcast(contents)
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner = Aligner(ByteLevel(vocabularies.value[0]), PieceLevel(vocabularies.value[1]))
+        for batch in batches:
+            for at, texts in slices(batch.column(len(kept)).to_pylist()):
+                made = work(pa.StructArray.from_arrays(aligner.align(texts), COLUMNS))
+                rows = batch.slice(at, len(texts)).columns[:len(kept)]
+                yield pa.RecordBatch.from_arrays([*rows, *made.flatten()], [*kept, *[f.name for f in made.type]])
+    rows = docs.select(*kept, F.col("text").alias("_text"))
+    return rows.mapInArrow(align, StructType([*rows.schema[:-1], *StructType.fromDDL(schema)]))
+
+
 def align_tokens(docs: DataFrame, byte_level: str, piece_level: str) -> DataFrame:
     """``docs`` with the token ids of its column ``text`` by two tokenizers and their groups.
 
@@ -157,22 +179,7 @@ def align_tokens(docs: DataFrame, byte_level: str, piece_level: str) -> DataFram
     empty, or that a tokenizer does not keep byte by byte, have no tokens. Columns
     that bear one of the four new names are replaced; repeated rows are treated alike.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    files = []
-    for path in (byte_level, piece_level):
-        with open(path, "rb") as f:
-            files.append(f.read())
-    vocabularies = spark.sparkContext.broadcast(files)
-    loaded: list[Aligner] = []
-
-    def align(texts: pa.Array) -> pa.Array:
-        if not loaded:
-            loaded.append(Aligner(ByteLevel(vocabularies.value[0]), PieceLevel(vocabularies.value[1])))
-        parts = [some for _, some in slices(texts.to_pylist())] or [[]]
-        return pa.concat_arrays([pa.StructArray.from_arrays(loaded[0].align(some), COLUMNS) for some in parts])
-    kept = [c for c in docs.columns if c not in COLUMNS]
-    return docs.select(*kept, F.arrow_udf(align, ALIGNED)("text").alias("_found")).select(*kept, "_found.*")
+    return _map_aligned(docs, (byte_level, piece_level), [c for c in docs.columns if c not in COLUMNS], ALIGNED, lambda aligned: aligned)
 
 
 def _text_of_groups(aligned: pa.Array) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
@@ -255,6 +262,13 @@ def _group_digests(aligned: pa.Array) -> pa.Array:
                      for i, j in zip(written, written[1:], strict=False)])
 
 
+def summarize(aligned: pa.Array) -> pa.Array:
+    """Numbers of tokens and groups, the groups' digest and the linked pairs of each text."""
+    numbers = [pa.array(np.diff(_lists(aligned.field(c))[1]).astype(np.int64)) for c in ("a_ids", "b_ids", "a_ends")]
+    return pa.StructArray.from_arrays([*numbers, group_digests(aligned), *link_pairs(aligned).flatten()],
+                                      ["n_a", "n_b", "n_groups", "groups_sha256", "n_links", "pairs", "times"])
+
+
 def _report(key: tuple[pa.Scalar, ...], texts: pa.Table) -> pa.Table:
     """How many texts of a part hold each pair."""
     pair, n = np.unique(_lists(texts.column("pairs"))[0], return_counts=True)
@@ -303,10 +317,6 @@ def count_links(spark: SparkSession, data_dir: str, tokenizers: str | None = Non
     the environment variable TOKENIZER_DIR.
     """
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    aligned = align_tokens(docs, os.path.join(folder, BYTE_LEVEL), os.path.join(folder, PIECE_LEVEL)).drop("text")
-    tokens = F.struct(*COLUMNS)
-    linked = aligned.select("doc_id", *[F.size(c).cast("long").alias(n) for c, n in (("a_ids", "n_a"), ("b_ids", "n_b"), ("a_ends", "n_groups"))],
-                            F.arrow_udf(group_digests, "string")(tokens).alias("groups_sha256"), F.arrow_udf(link_pairs, PAIRS)(tokens).alias("links"))
-    counted = with_link_counts(linked.select("doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links.*"))
-    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    files = os.path.join(folder, BYTE_LEVEL), os.path.join(folder, PIECE_LEVEL)
+    linked = _map_aligned(read_table(spark, data_dir, "documents"), files, ["doc_id"], SUMMARY, summarize)
+    return with_link_counts(linked).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
