@@ -21,7 +21,7 @@ from rivulet.session import scratch_path
 from rivulet.sources.files import read_table
 from rivulet.streaming import jobs as J
 from rivulet.streaming import sinks
-from rivulet.streaming.sources import table_stream
+from rivulet.streaming.sources import BATCH_ROWS, ordered_stream, table_stream
 
 
 def _paths(spark: SparkSession, name: str):
@@ -76,15 +76,15 @@ def stream_trailing_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
         "window_start", "window_end", "word", "count")
 
 
-def stream_window_line_count(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_window_line_count(spark: SparkSession, data_dir: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """Counts of identical lines in 30-second windows every 15 seconds, each written once when it closes.
 
-    A backlog is read in one batch, so none of its rows is late; a second batch
-    emits the windows that the watermark has passed. ``max_files_per_trigger``
-    bounds a batch; files then have to arrive in time order.
+    The lines are replayed in stored order in batches of at most ``batch_rows`` rows. After each
+    batch the watermark moves on: closed windows are written and forgotten, and
+    rows that come too late for a closed window no longer count in it.
     """
     out, ckpt = _paths(spark, "window-line-count")
-    counts = J.window_line_counts(table_stream(spark, data_dir, "socket_lines", max_files_per_trigger))
+    counts = J.window_line_counts(ordered_stream(spark, data_dir, "socket_lines", batch_rows))
     _await(J.start_append(counts, out, ckpt))
     return spark.read.schema(counts.schema).parquet(out)
 
@@ -92,7 +92,7 @@ def stream_window_line_count(spark: SparkSession, data_dir: str, max_files_per_t
 def _windows_to_csv(spark: SparkSession, data_dir: str, output: str | None, dated: bool) -> DataFrame:
     out, ckpt = _paths(spark, "windows-csv")
     out = output or out
-    _await(J.start_windows_to_csv(table_stream(spark, data_dir, "socket_lines"), out, ckpt, dated=dated))
+    _await(J.start_windows_to_csv(ordered_stream(spark, data_dir, "socket_lines"), out, ckpt, dated=dated))
     return read_window_csv(spark, out)
 
 
@@ -171,15 +171,9 @@ def stream_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_batch_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event stamped with the time its micro-batch started (shared by the batch)."""
     out, ckpt = _paths(spark, "batch-time")
-
-    def write(df, batch_id):
-        stamped = J.stamp_batch_time(df).select("value", F.col("timestamp").alias("arrival"), "batch_time",
-                                                F.lit(batch_id).cast("long").alias("batch"))
-        sinks.write_batch(stamped, out, batch_id)
-
-    q = table_stream(spark, data_dir, "number_events", max_files_per_trigger=1).writeStream.foreachBatch(write)
-    _await(J._start(q, ckpt, True))
-    return sinks.read_batches(spark, out).drop(sinks.BATCH_COL)
+    _await(J.start_batch_time(ordered_stream(spark, data_dir, "number_events"), out, ckpt))
+    return sinks.read_batches(spark, out).select("value", F.col("timestamp").alias("arrival"), "batch_time",
+                                                 F.col(sinks.BATCH_COL).alias("batch"))
 
 
 class NumberModel:
@@ -294,25 +288,18 @@ SELECT number, repeat(lpad(number, CAST(greatest(2, length(number)) AS INTEGER),
 """
 
 
-# A backlog is read in one batch, so every row counts in each of its closed windows.
-STREAM_WINDOW_LINE_COUNT_SQL = """
-WITH w AS (SELECT value, unnest([e - 15, e]) AS s
-           FROM (SELECT value, epoch_us("timestamp") // 15000000 * 15 AS e FROM socket_lines)),
-f AS (SELECT max(epoch_us("timestamp")) / 1000000 - 15 AS closed FROM socket_lines)
-SELECT to_timestamp(s) AS window_start, to_timestamp(s + 30) AS window_end, value, count(*) AS count
+# Where batches end decides whether a late row still counts. ``most`` counts every row; ``least`` leaves out
+# the rows that stand behind one with a time at least 15 seconds after the window's end.
+WINDOW_LINE_COUNT_BOUNDS_SQL = """
+WITH l AS (SELECT value, epoch_us("timestamp") AS t, row_number() OVER () AS n FROM socket_lines),
+p AS (SELECT value, t, max(t) OVER (ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM l),
+w AS (SELECT value, before, unnest([t // 15000000 * 15 - 15, t // 15000000 * 15]) AS s FROM p),
+f AS (SELECT max(t) / 1000000 - 15 AS closed FROM l)
+SELECT to_timestamp(s) AS window_start, to_timestamp(s + 30) AS window_end, value,
+       count(*) FILTER (WHERE before IS NULL OR before < (s + 45) * 1000000) AS least, count(*) AS most
 FROM w, f WHERE s + 30 <= closed GROUP BY s, value
 """
 
-STREAM_WINDOWS_TO_CSV_SQL = f"""
-SELECT strftime(window_start, '%H%M%S') || '-' || strftime(window_end, '%H%M%S') AS window, value, count
-FROM ({STREAM_WINDOW_LINE_COUNT_SQL})
-"""
-
-STREAM_WINDOWS_TO_CSV_DATED_SQL = f"""
-SELECT strftime(window_start, '%Y%m%d%H%M%S') || '-' || strftime(window_end, '%Y%m%d%H%M%S') AS window, value, count
-FROM ({STREAM_WINDOW_LINE_COUNT_SQL})
-"""
-
 STREAM_SAVED_COUNTS_SQL = f"SELECT word || chr(9) || count AS line FROM ({STREAM_RUNNING_WORD_COUNT_SQL})"
 
 

@@ -140,7 +140,11 @@ def stamp_arrival_time(df: DataFrame, source_col: str | None = None) -> DataFram
 
 
 def stamp_batch_time(df: DataFrame) -> DataFrame:
-    """One timestamp shared by every row of a micro-batch (the batch's start time)."""
+    """One timestamp shared by every row of a micro-batch (the batch's start time).
+
+    ``df`` is the stream itself: its clock is part of the checkpoint, so a batch that is
+    replayed after a failure gets the same time again. Inside ``foreachBatch`` it would get a new one.
+    """
     return df.withColumn("batch_time", F.current_timestamp())
 
 
@@ -197,6 +201,11 @@ def start_upsert_counts(counts: DataFrame, target: str, checkpoint: str, availab
                   checkpoint, available_now)
 
 
+def start_batch_time(df: DataFrame, output: str, checkpoint: str, available_now: bool = True):
+    """Store every batch under its id, each row with the time at which its batch first started."""
+    return _start(stamp_batch_time(df).writeStream.foreachBatch(sinks.batch_folder_writer(output)), checkpoint, available_now)
+
+
 def start_leaderboard(counts: DataFrame, target: str, checkpoint: str, k: int = 10, available_now: bool = True):
     """Replace a top-``k`` snapshot after each batch: new version first, then the pointer."""
     def write(df, batch_id):

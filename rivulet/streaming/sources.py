@@ -11,6 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.session import scratch_path
+
+#: Most rows of one batch when a table is replayed in order, and the least number of batches.
+BATCH_ROWS, LEAST_BATCHES = 100_000, 4
+
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Replay the Parquet files named ``<name>.parquet`` (or ``<name>/``) of a folder as a stream."""
@@ -24,6 +29,34 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
+def ordered_stream(spark: SparkSession, folder: str, name: str, batch_rows: int = BATCH_ROWS,
+                   least_batches: int = LEAST_BATCHES) -> DataFrame:
+    """Replay a table in stored order (files by name, then rows), as one bounded batch after the other.
+
+    A file source takes files whole and by the time of their arrival, so a stored backlog
+    would come as one batch or out of order. Here one pass cuts the table into
+    stretches of at most ``batch_rows`` rows, which then arrive one by one as files.
+    """
+    table = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    placed = table.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    before, rows = [], 0
+    for file, n in sorted((r["_file"], r["count"]) for r in placed.groupBy("_file").count().collect()):
+        before.append((file, rows))
+        rows += n
+    size = max(1, min(batch_rows, -(-rows // least_batches)))
+    offsets = F.broadcast(spark.createDataFrame(before, "_file string, _before long"))  # one row per file
+    stretches, arrivals = scratch_path(spark, f"{name}-stretches"), scratch_path(spark, f"{name}-arrivals")
+    batch = F.floor((F.col("_before") + F.col("_row")) / size)
+    (placed.join(offsets, "_file").withColumn("_batch", batch).repartition("_batch").sortWithinPartitions("_batch", "_file", "_row")
+     .drop("_file", "_before", "_row").write.partitionBy("_batch").parquet(stretches))
+    for number in range(-(-rows // size)):
+        (spark.read.schema(table.schema).parquet(os.path.join(stretches, f"_batch={number}")).coalesce(1)
+         .write.mode("append").parquet(arrivals))
+    if not rows:
+        table.write.parquet(arrivals)
+    return folder_stream(spark, arrivals, table.schema, max_files_per_trigger=1)
+
+
 def folder_stream(spark: SparkSession, folder: str, schema, fmt: str = "parquet",
                   max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
     """New files of a folder (and its subfolders with ``recursive``) as a stream, oldest first."""

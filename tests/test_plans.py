@@ -63,5 +63,5 @@ def test_empty_and_null_inputs(spark):
     pts = spark.createDataFrame([(1, None, None)], "id long, lng double, lat double")
     zones = spark.createDataFrame([], "location_id string, zone string, borough string, "
                                       "coordinates array<array<array<array<double>>>>")
-    out = geo.point_in_polygon_join(pts, geo.outer_rings(zones), cell_size=1.0).collect()
+    out = geo.point_in_polygon_join(pts, geo.outer_rings(zones)).collect()
     assert len(out) == 1 and out[0].location_id is None

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from rivulet.plans import streams as P
 from rivulet.streaming import jobs as J
 from rivulet.streaming import sinks
-from rivulet.streaming.sources import folder_stream
-from tests.compare import assert_same
+from rivulet.streaming.sources import folder_stream, ordered_stream
+from tests.compare import assert_same, duck
 
 CASES = [
     (P.stream_running_word_count, P.STREAM_RUNNING_WORD_COUNT_SQL),
@@ -21,9 +21,6 @@ CASES = [
     (P.stream_top_words, P.STREAM_TOP_WORDS_SQL),
     (P.stream_batch_word_count, P.STREAM_BATCH_WORD_COUNT_SQL),
     (P.stream_trailing_word_count, P.STREAM_TRAILING_WORD_COUNT_SQL),
-    (P.stream_window_line_count, P.STREAM_WINDOW_LINE_COUNT_SQL),
-    (P.stream_windows_to_csv, P.STREAM_WINDOWS_TO_CSV_SQL),
-    (P.stream_windows_to_csv_dated, P.STREAM_WINDOWS_TO_CSV_DATED_SQL),
     (P.stream_saved_counts, P.STREAM_SAVED_COUNTS_SQL),
     (P.stream_message_word_count, P.STREAM_MESSAGE_WORD_COUNT_SQL),
     (P.stream_upsert_counts, P.STREAM_UPSERT_COUNTS_SQL),
@@ -41,6 +38,57 @@ def test_matches_duckdb_sql(spark, data_root, job, sql, folder):
     assert_same(job(spark, d), d, sql)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_window_counts_lie_within_bounds(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    _, rows = duck(d, P.WINDOW_LINE_COUNT_BOUNDS_SQL)
+    bounds = {(a.replace(tzinfo=None), b.replace(tzinfo=None), value): (least, most) for a, b, value, least, most in rows}
+    got = [tuple(r) for r in P.stream_window_line_count(spark, d).collect()]
+    label = lambda t, form: t.strftime(form)
+    for form, job in ((None, None), ("%H%M%S", P.stream_windows_to_csv), ("%Y%m%d%H%M%S", P.stream_windows_to_csv_dated)):
+        want = {(f"{label(a, form)}-{label(b, form)}" if form else (a, b), value): n for (a, b, value), n in bounds.items()}
+        found = [(r.window, r.value, r["count"]) for r in job(spark, d).collect()] if form else [((a, b), value, n) for a, b, value, n in got]
+        assert len({r[:2] for r in found}) == len(found)
+        assert all(want[window, value][0] <= n <= want[window, value][1] for window, value, n in found)
+        assert {k for k, (least, _) in want.items() if least} <= {r[:2] for r in found}
+
+
+def test_tables_are_replayed_in_order(spark, tmp_out):
+    rows = [(i, f"line {i}") for i in range(95)]
+    path = os.path.join(tmp_out, "lines.parquet")
+    for at in (0, 40):  # two files, in order by name
+        spark.createDataFrame(rows[at:at + 40 if at == 0 else None], "n long, _order string").coalesce(1).write.parquet(os.path.join(path, f"part={at:02d}"))
+    seen = {}
+
+    def keep(df, batch_id):
+        seen[batch_id] = [r["n"] for r in df.collect()]
+    for limit, sizes in ((30, [24, 24, 24, 23]), (10, [10] * 9 + [5])):
+        seen.clear()
+        lines = ordered_stream(spark, tmp_out, "lines", batch_rows=limit)
+        lines.writeStream.foreachBatch(keep).option("checkpointLocation", os.path.join(tmp_out, f"ck{limit}")).trigger(availableNow=True).start().awaitTermination()
+        batches = [seen[i] for i in sorted(seen) if seen[i]]
+        assert [len(b) for b in batches] == sizes and [n for b in batches for n in sorted(b)] == list(range(95))
+
+
+def test_replayed_batch_keeps_its_time(spark, tmp_out):
+    src, out, ckpt = (os.path.join(tmp_out, n) for n in ("src", "out", "ckpt"))
+    spark.createDataFrame([("a",), ("b",)], "value string").coalesce(1).write.parquet(src)
+    stamped = J.stamp_batch_time(folder_stream(spark, src, "value string"))
+    times = []
+
+    def fail_once(df, batch_id):
+        times.append({r["batch_time"] for r in df.collect()})
+        if len(times) == 1:
+            raise RuntimeError("lost")
+    for _ in range(2):
+        query = stamped.writeStream.foreachBatch(fail_once).option("checkpointLocation", ckpt).trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        except Exception:
+            time.sleep(1.5)
+    assert len(times) == 2 and times[0] == times[1] and len(times[0]) == 1
+
+
 def _write_batches(spark, folder, batches, schema):
     """Write each batch as its own file with rising modification times."""
     for i, rows in enumerate(batches):
