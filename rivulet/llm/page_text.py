@@ -25,9 +25,10 @@ MIN_PAGES, MIN_SHARE = 5, 0.1
 #: Hosts whose template lists may be sent to every executor; more are joined by shuffling.
 BROADCAST_HOSTS = 50_000
 
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|math|object|canvas)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>",
+HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|object|canvas)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>",
                     re.S | re.I)
-TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*)((?:[^>"']++|"[^"]*"|'[^']*')*+|[^>]*)>""")
+#: Quotes count in pairs within bounds, so that stray ones cost no search through the rest of the page.
+TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*)((?:[^>"']++|"[^"]{0,5000}+"|'[^']{0,5000}+'){0,400}+|[^>]*)>""")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -37,21 +38,39 @@ SPACES = frozenset(["br", "td", "th", "option", "img"])
 #: Elements that can be template when they hold the same text again.
 CONTAINERS = frozenset("center details div dl fieldset figure menu ol section table ul".split())
 FURNITURE = frozenset("aside button dialog footer form head input label menu nav select textarea title".split())
-#: Words in a class, id or role that mark furniture.
+#: Words that mark furniture when a class, id or role of a container consists of them, alone or with plain words.
 FURNITURE_NAMES = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices popup promo promotion related
     replies respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+PLAIN_NAMES = frozenset("""area bar block bottom box button buttons col column container form global group inner item items left list main
+    outer page panel post posts right row section site slot top unit wrap wrapper""".split())
 HEADER_NAMES = frozenset(["header", "masthead"])
+#: Elements that names can mark; headings, paragraphs and parts of sentences are never judged by their names.
+NAMED = CONTAINERS | frozenset("article aside footer header main nav".split())
+
+
+def _marked(names: str, marks: frozenset[str]) -> bool:
+    """Whether one of the names is made of ``marks`` and plain words only: ``site-footer`` is, ``has-sidebar`` is not."""
+    for name in names.split():
+        words = set(re.split(r"[\W_]+", name)) - {""}
+        if words & marks and words <= marks | PLAIN_NAMES | FURNITURE_NAMES:
+            return True
+    return False
 
 
 class Page:
     """Text blocks of a page and the hashed subtrees that span them."""
 
-    def __init__(self, source: str):
+    def __init__(self, source: str, by_name: bool = True):
+        self.by_name = by_name
         self.blocks: list[tuple[str, int]] = []  # text, depth in main content: 2 article, 1 main, 0 outside
         self.subtrees: list[tuple[int, int, int, bool]] = []  # hash, first block, end block, furniture
         self._text: list[str] = []
-        self._read(HIDDEN.sub("", source))
+        # Behind the last closing bracket no tag can end.
+        end = source.rfind(">") + 1
+        self._read(HIDDEN.sub("", source[:end] + source[end:].replace("<", "&lt;")))
+        if by_name and not self.blocks:  # the names were misleading if they leave nothing
+            self.__init__(source, by_name=False)
 
     def _end_block(self, level: int) -> None:
         if self._text:
@@ -106,13 +125,13 @@ class Page:
                     close()
                 level, furniture = stack[-1][4], stack[-1][6]
             names = " ".join("".join(n) for n in NAMES.findall(attributes)).lower() if attributes else ""
-            words = set(re.split(r"[\W_]+", names)) if names else ()
-            if tag not in ("html", "body") and not furniture:
-                furniture = tag in FURNITURE or bool(FURNITURE_NAMES.intersection(words)) or (
-                    level == 0 and (tag == "header" or bool(HEADER_NAMES.intersection(words))))
+            named = self.by_name and tag in NAMED and names
+            if not furniture:
+                furniture = tag in FURNITURE or bool(named and _marked(names, FURNITURE_NAMES)) or (
+                    level == 0 and (tag == "header" or bool(named and _marked(names, HEADER_NAMES))))
             if tag in BLOCKS or furniture != stack[-1][6]:
                 self._end_block(level)
-            inside = level if furniture else max(level, 2 if tag == "article" else 1 if tag == "main" or "main" in words and "role" in attributes else 0)
+            inside = level if furniture else max(level, 2 if tag == "article" else 1 if tag == "main" or "main" in names.split() and "role" in attributes else 0)
             stack.append((tag, names, len(self.blocks), [], inside, level, furniture))
             opened[tag] = opened.get(tag, 0) + 1
         if at < len(source):

@@ -118,9 +118,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED,
     rows = sample.select(F.arrow_udf(_text_view, "array<double>")("text").alias("view"), "lang", "source", "n_chars", "_label", order.alias("place")).collect()
     rows.sort(key=lambda r: r["place"])
     text = np.array([r["view"] for r in rows]).reshape(-1, TEXT_FEATURES)
-    metadata = np.array([metadata_features(r["lang"], r["source"], r["n_chars"]) for r in rows]).reshape(len(rows), -1)
-    if not rows:
-        metadata = np.zeros((0, 2 + LANGUAGES + SOURCES))
+    metadata = np.array([metadata_features(r["lang"], r["source"], r["n_chars"]) for r in rows]).reshape(len(rows), 2 + LANGUAGES + SOURCES)
     return QualityModel(text, metadata, np.array([-1 if r["_label"] is None else r["_label"] for r in rows], np.int64))
 
 

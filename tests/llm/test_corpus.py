@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -194,6 +195,31 @@ def test_page_text(spark):
     assert got[20] == "bare <text>\n\ntail" and got[21] == got[22] == "" and len(got) == 12
 
 
+def test_names_do_not_cost_article_text():
+    for part in ("<h2 id='related-work'>Kept</h2>", "<h2 id='search-algorithms'>Kept</h2>", "<p class='share-price'>Kept</p>",
+                 "<math><mi>Kept</mi></math>", "<div class='content has-sidebar'>Kept</div>", "<span class=ad>Kept</span>"):
+        assert "Kept" in page_text.Page(f"<article><p>First</p>{part}</article>").main_text(set()), part
+    for page in ("<article class='post comments-open'><p>Kept</p></article>", "<div class='content has-sidebar'>Kept</div>", "<div id=search>Kept</div>"):
+        assert page_text.Page(page).main_text(set()) == "Kept"
+    for gone in ("<div class='site-footer'>Gone</div>", "<section id=comments>Gone</section>", "<ul class='main-nav'><li>Gone</ul>", "<div class='box ad-slot'>Gone</div>"):
+        assert page_text.Page(f"<article><p>Kept</p>{gone}</article>").main_text(set()) == "Kept"
+
+
+def test_broken_pages_take_linear_time():
+    start = time.process_time()
+    for page in ("<p " * 40_000, "<p '>" * 40_000, "<div>x" * 40_000, "<p \">" * 40_001):
+        page_text.Page(page)
+    assert time.process_time() - start < 10
+    assert page_text.Page("a <b").main_text(set()) == "a <b"
+
+
+def test_quality_of_an_empty_table(spark):
+    docs = make(spark, [])
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    assert quality.keep_good(docs, labels).count() == 0
+    assert quality.keep_good(make(spark, [(1, "a text"), (2, None)]), labels).count() in (0, 2)
+
+
 def test_quality_and_toxicity_on_stored_rows(spark, sf01):
     docs, labels = (spark.read.parquet(os.path.join(sf01, f"{t}.parquet")) for t in ("documents", "labels"))
     rows = quality.score_quality(spark, sf01).join(labels, "doc_id").where("quality is not null").select("quality", "keep").collect()
