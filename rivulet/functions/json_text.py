@@ -12,11 +12,13 @@ def json_object(value: Column, fields: str) -> Column:
     """The named fields of a text that is exactly one JSON object; null for any other text.
 
     ``fields`` lists names and types as in ``a variant, b string``. The text is
-    read as the only element of an array, so anything after the object makes it
-    invalid instead of being ignored. A ``variant`` field keeps its JSON type.
+    read as an array's first element, before an element that holds the text's hash. Only
+    if exactly these two are found did the text neither end the array early nor
+    add elements to it. A ``variant`` field keeps its JSON type.
     """
-    parsed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<struct<{fields}>>", STRICT_OPTIONS)
-    return F.when(F.size(parsed) == 1, parsed[0])
+    mark = F.xxhash64(value).cast("string")
+    parsed = F.from_json(F.concat(F.lit("["), value, F.lit(',{"_end":"'), mark, F.lit('"}]')), f"array<struct<{fields}, _end string>>", STRICT_OPTIONS)
+    return F.when((F.size(parsed) == 2) & (parsed[1]["_end"] == mark), parsed[0])
 
 
 def json_string(field: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators import reviews as R
 from rivulet.plans import reviews as P
-from rivulet.sources.reviews import typed_reviews
+from rivulet.sources.reviews import parse_review_lines, typed_reviews
 from tests.compare import assert_same
 
 CASES = [
@@ -158,3 +158,10 @@ def test_only_whole_objects_with_the_right_types_count(spark):
                                            *["INVALID_JSON"] * 4, "CORRECT", "CORRECT"]
     assert [(r["overall"], r["helpful"], r["reviewerName"], r["unixReviewTime"]) for r in rows[-2:]] == [
         (3.5, None, None, None), (1.0, [1, 2], "n", 12)]
+
+
+def test_text_behind_an_object_makes_a_line_invalid(spark):
+    good = '{"asin": "A", "overall": 5.0}'
+    lines = [good, good + "] junk", good + "," + good, good + "]", "[" + good + "]", good + ',{"_end":"1"}', "", "]"]
+    rows = parse_review_lines(spark.createDataFrame([(t,) for t in lines], "value string"), keep_value=True).collect()
+    assert [r["status"] for r in rows] == ["CORRECT"] + ["INVALID_JSON"] * 7
