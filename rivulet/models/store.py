@@ -15,6 +15,8 @@ import time
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.session import path_exists
+
 POINTER = "_pointer"
 
 
@@ -29,8 +31,7 @@ def current_version(spark: SparkSession, store: str) -> int | None:
     store would let the next publish overwrite a version in use.
     """
     pointer = os.path.join(store, POINTER)
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pointer)
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+    if not path_exists(spark, pointer):
         return None
     return spark.read.parquet(pointer).agg(F.max("version")).first()[0]
 

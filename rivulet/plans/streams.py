@@ -21,6 +21,7 @@ from rivulet.session import scratch_path
 from rivulet.sources.files import read_table
 from rivulet.streaming import jobs as J
 from rivulet.streaming import sinks
+from rivulet.streaming.keyed_table import KeyedTable
 from rivulet.streaming.sources import BATCH_ROWS, ordered_stream, table_stream
 
 
@@ -139,9 +140,10 @@ def stream_message_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table of latest totals per word, upserted each batch."""
     out, ckpt = _paths(spark, "upsert-counts")
-    counts = J.running_word_counts(J.message_contents(table_stream(spark, data_dir, "topic_records")), "content")
-    _await(J.start_upsert_counts(counts, out, ckpt))
-    return sinks.latest_per_key(sinks.read_batches(spark, out), "word").select("word", "count")
+    totals = KeyedTable(out, "word", merge_every=3)
+    counts = J.running_word_counts(J.message_contents(ordered_stream(spark, data_dir, "topic_records")), "content")
+    _await(J.start_upsert_counts(counts, totals, ckpt))
+    return totals.read(spark).select("word", "count")
 
 
 def stream_leaderboard(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from rivulet.functions.json_text import json_object, json_string
 from rivulet.functions.text import pad_repeat, words
 from rivulet.streaming import sinks
+from rivulet.streaming.keyed_table import KeyedTable
 
 
 # --- transforms ------------------------------------------------------------
@@ -195,10 +196,9 @@ def start_top_words(lines: DataFrame, output: str, checkpoint: str, k: int = 4,
     return _start(counts.writeStream.outputMode(mode).foreachBatch(write), checkpoint, available_now)
 
 
-def start_upsert_counts(counts: DataFrame, target: str, checkpoint: str, available_now: bool = True):
-    """Upsert changed totals into a keyed target: batches stored by id, newest row per key wins."""
-    return _start(counts.writeStream.outputMode("update").foreachBatch(sinks.batch_folder_writer(target)),
-                  checkpoint, available_now)
+def start_upsert_counts(counts: DataFrame, target: KeyedTable, checkpoint: str, available_now: bool = True):
+    """Keep the latest total of every key in ``target``; a replayed batch changes nothing."""
+    return _start(counts.writeStream.outputMode("update").foreachBatch(target.upsert), checkpoint, available_now)
 
 
 def start_batch_time(df: DataFrame, output: str, checkpoint: str, available_now: bool = True):

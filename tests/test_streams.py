@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from rivulet.plans import streams as P
 from rivulet.streaming import jobs as J
-from rivulet.streaming import sinks
+from rivulet.streaming import keyed_table, sinks
+from rivulet.streaming.keyed_table import KeyedTable
 from rivulet.streaming.sources import folder_stream, ordered_stream
 from tests.compare import assert_same, duck
 
@@ -282,6 +283,30 @@ def test_upsert_replay_and_snapshot_pointer(spark, tmp_out):
     assert reader.count() == 1 and sinks.read_snapshot(spark, board).count() == 2
 
 
+def test_keyed_table_merges_and_ignores_replays(spark, tmp_out):
+    table, want = KeyedTable(os.path.join(tmp_out, "totals"), "word", buckets=4, merge_every=4), {}
+    words = ["a", "b", "c", None, "d", "e", "f"]
+    for batch in range(11):
+        rows = [(w, 100 * batch + i) for i, w in enumerate(words) if (batch + i) % 3 == 0]
+        changes = spark.createDataFrame(rows, "word string, count long")
+        want |= dict(rows)
+        if batch == 7:  # the merge fails after its base is written and before the log names it
+            generation, _, folders = table._current(spark)
+            with pytest.MonkeyPatch.context() as patch:
+                patch.setattr(keyed_table, "LOG", "broken")
+                with pytest.raises(Exception):
+                    table._merge(spark, generation, batch, folders)
+        table.upsert(changes, batch)
+        table.upsert(changes, batch)
+        assert {r["word"]: r["count"] for r in table.read(spark).collect()} == want
+    generation, last_batch, folders = table._current(spark)
+    assert (generation, last_batch) == (2, 7)
+    # A merged base holds one row per key, whatever the number of batches.
+    assert spark.read.parquet(*folders.values()).count() == len(words)
+    table.upsert(spark.createDataFrame([("a", -1)], "word string, count long"), 3)  # an old batch again
+    assert {r["word"]: r["count"] for r in table.read(spark).collect()} == want
+
+
 def test_dated_window_labels(spark):
     t = dt.datetime(2026, 1, 1, 23, 59, 45)
     df = spark.createDataFrame([(t, t + dt.timedelta(seconds=30))], "s timestamp, e timestamp")
@@ -293,12 +318,12 @@ def test_dated_window_labels(spark):
 def test_upsert_job_restart_from_checkpoint(spark, tmp_out):
     src = os.path.join(tmp_out, "src")
     _write_batches(spark, src, [[("a b",), ("a",)]], "value string")
-    out, ckpt = os.path.join(tmp_out, "t"), os.path.join(tmp_out, "ck")
+    out, ckpt = KeyedTable(os.path.join(tmp_out, "t"), "word"), os.path.join(tmp_out, "ck")
 
     def run():
         lines = folder_stream(spark, src, "value string", max_files_per_trigger=1, recursive=True)
         J.start_upsert_counts(J.running_word_counts(lines), out, ckpt).awaitTermination()
-        return {r.word: r["count"] for r in sinks.latest_per_key(sinks.read_batches(spark, out), "word").collect()}
+        return {r.word: r["count"] for r in out.read(spark).collect()}
 
     first = run()
     assert first == {"a": 2, "b": 1}
