@@ -40,13 +40,11 @@ def _grams(piece: Column, gram: int) -> Column:
     four = lambda codes: F.sequence(F.lit(1), F.octet_length(codes) - 4 * half + 1, F.lit(4))  # bytes per character
     halves = _let(F.encode(piece, "UTF-32"), lambda codes: F.transform(four(codes), lambda i: F.xxhash64(F.substring(codes, i, F.lit(4 * half)))))
 
-    def roll(all_: Column) -> Column:
-        def mixed(first: Column, i: Column) -> Column:
-            turned = F.shiftleft(first, 21).bitwiseOR(F.shiftrightunsigned(first, 43))
-            value = turned.bitwiseXOR(F.get(all_, i + (gram - half)))
-            return value.bitwiseAND(F.lit(-PLACES).cast("long")).bitwiseOR((F.lit(PLACES - 1) - i).cast("long"))
-        return F.transform(F.slice(all_, F.lit(1), F.size(all_) - (gram - half)), mixed)
-    return _let(halves, roll)
+    def mix(all_: Column) -> Column:
+        # The bits below a hash are all set, so taking the place off them leaves its distance from the last one.
+        return F.transform(F.slice(all_, F.lit(1), F.size(all_) - (gram - half)),
+                           lambda first, i: F.xxhash64(first, F.get(all_, i + (gram - half))).bitwiseOR(F.lit(PLACES - 1).cast("long")) - i)
+    return _let(halves, mix)
 
 
 def _least(values: Column, window: int) -> Column:

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from rivulet.llm import fingerprint
 
-MASK = (1 << 64) - 1
-
 
 def plain_winnow(text, gram, window):
     """(hash, place) of every chosen stretch; hashes compare as signed numbers of their upper 52 bits."""
@@ -21,8 +19,10 @@ def plain_winnow(text, gram, window):
         return [(xxhash.xxh64_intdigest(text.encode(), 42) >> 12, 0)]
     half, hashes = (gram + 1) // 2, []
     for i in range(len(text) - gram + 1):
-        first = code(text[i:i + half])
-        hashes.append((((first << 21) & MASK | first >> 43) ^ code(text[i + gram - half:i + gram])) >> 12)
+        mixed = 42
+        for part in (text[i:i + half], text[i + gram - half:i + gram]):
+            mixed = xxhash.xxh64_intdigest(code(part).to_bytes(8, "little"), mixed)
+        hashes.append(mixed >> 12)
     order = [h - (1 << 52) if h >> 51 else h for h in hashes]
     places = {min(range(i, min(i + window, len(order))), key=lambda k: (order[k], -k)) for i in range(max(1, len(order) - window + 1))}
     return [(hashes[k], k) for k in sorted(places)]
