@@ -19,6 +19,15 @@ def word_total(text: Column) -> Column:
             .otherwise(F.size(F.split(trimmed, "[ \\t-\\r]+"))).cast("long"))
 
 
+def unused_names(columns: list[str], *names: str) -> list[str]:
+    """``names`` for helper columns, lengthened where a table has such a column (in any case) already."""
+    taken = {c.lower() for c in columns}
+    mark = "_"
+    while any(mark + n in taken for n in names):
+        mark += "_"
+    return [mark + n for n in names]
+
+
 def slices(values: list, limit: int = 1 << 20) -> Iterator[tuple[int, list]]:
     """Cut a list of texts (or nulls) into stretches of about ``limit`` characters, with their offsets."""
     start = size = 0

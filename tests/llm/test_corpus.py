@@ -58,15 +58,18 @@ def test_substring_anchors_agree_in_equal_windows():
         assert by_name.setdefault(name, anchor) == anchor
 
 
-def without_repeated_runs(texts):
-    """Texts by (doc_id, text) without lines in a run of two or more that stands earlier, by plain comparison of all pairs."""
+def without_repeated_runs(texts, least):
+    """Texts by (doc_id, text) without lines in a run of ``least`` bytes that stands earlier, by plain comparison of all pairs."""
     seen, want = {}, {}
     for i, text in sorted({t for t in texts if t[1] is not None}, key=lambda r: (r[0] is None, r[0])):
-        lines, gone = text.split("\n"), set()
-        for k, pair in enumerate(zip(lines, lines[1:], strict=False)):
+        lines, gone, run = text.split("\n"), set(), set()
+        for k, pair in enumerate(zip(lines, [*lines[1:], None], strict=True)):
             doc, at = seen.setdefault(pair, (i, k))
-            if doc != i or k - at > 1:
-                gone |= {k, k + 1}
+            if pair[1] is not None and (doc != i or k - at > 1):
+                run |= {k, k + 1}
+            else:
+                gone |= run if sum(len(lines[j]) for j in run) >= least else set()
+                run = set()
         want[i, text] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
     return want
 
@@ -75,22 +78,50 @@ def test_repeated_lines(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "GROUP_CHARS", 2000)  # several groups
     body = "\n".join(f"line {i} of a passage" for i in range(40))
     texts = [(4, f"start\n{body}\nend"), (1, f"{body}\nother"), (6, body), (8, None), (9, ""), (10, "single"), (6, body), (None, body),
-             (11, "la\n" * 5 + "end"), (12, "single\nla"), (13, "a\nb\n" * 4)]
-    for n in range(2, 7):  # short passages inside otherwise different documents
-        passage = "\n".join(f"shared {n} {k}" for k in range(n))
+             (11, "la\n" * 5 + "end"), (12, "single\nla"), (13, "a\nb\n" * 4), (14, "la la la\n" * 30 + "end")]
+    for n in range(2, 9):  # passages of 100 bytes or little more inside otherwise different documents
+        passage = "\n".join(f"shared {n} {k} ".ljust(-(-100 // n), "x") for k in range(n))
         texts += [(100 * n + d, f"own {n} {d}\n{passage}\nlast {n} {d}\nafter {n} {d}") for d in range(4)]
+        texts += [(100 * n + d, f"own {n} {d}\n{passage[5:-9]}\nlast {n} {d}\nafter {n} {d}") for d in range(4, 8)]  # too short
     got = line_dedup.drop_repeated_lines(make(spark, texts)).collect()
-    want = without_repeated_runs(texts)
+    want = without_repeated_runs(texts, 100)
     expected = [(i, want.get((i, t)), len(want.get((i, t)) or ""), 0 if t is None else t.count("\n") + 1) for i, t in texts]
     assert sorted(((r["doc_id"], r["text"], r["n_chars"] or 0, r["n_lines"]) for r in got), key=str) == sorted(expected, key=str)
     kept = {r["doc_id"]: r for r in got}
     assert kept[4]["text"] == "start\nend" and kept[4]["n_removed"] == 40
-    assert all(kept[100 * n + 1]["text"] == f"own {n} 1\nlast {n} 1\nafter {n} 1" for n in range(2, 7))
+    assert all(kept[100 * n + 1]["text"] == f"own {n} 1\nlast {n} 1\nafter {n} 1" for n in range(2, 9))
     assert line_dedup.drop_repeated_lines(make(spark, [])).count() == 0
 
 
+def test_passages_share_a_boundary_and_lie_near_it():
+    rng = np.random.default_rng(4)
+    line = lambda: bytes(rng.choice(list(b"abc"), rng.integers(1, rng.choice([4, 30, 130]))).tolist())
+    for _ in range(300):
+        passage = [line() for _ in range(rng.integers(2, 12))]
+        if sum(map(len, passage)) < line_dedup.LEAST_BYTES:
+            continue
+        found = []
+        for _ in range(2):
+            before = [line() for _ in range(rng.integers(0, 9))]
+            text = line_dedup.Lines(b"\n".join([*before, *passage, *(line() for _ in range(rng.integers(0, 9)))]))
+            found.append((text, len(before), {k - len(before) for k in text.chosen.tolist() if 0 <= k - len(before) < len(passage) - 1}))
+        common = found[0][2] & found[1][2]
+        assert common
+        for text, begin, _ in found:
+            shown = line_dedup.near(np.array(sorted(common)) + begin, text.ends).tolist()
+            assert set(range(begin, begin + len(passage) - 1)) <= set(shown) <= set(range(len(text.names)))
+
+
+def test_short_repeats_and_columns_of_any_name_stay(spark):
+    code = ["int first(void)\n{\n    open_door();\n    return 0;\n}", "int second(int n)\n{\n    close_window(n);\n    return 0;\n}"]
+    docs = make(spark, list(enumerate(code))).withColumns({c: F.lit("own") for c in ("_doc", "_Group", "_id", "__text_key")})
+    rows = line_dedup.drop_repeated_lines(docs).collect()
+    assert sorted(r["text"] for r in rows) == sorted(code) and all(r["_doc"] == r["_Group"] == r["_id"] == r["__text_key"] == "own" for r in rows)
+
+
 def test_blank_lines_do_not_make_a_passage(spark):
-    texts = [(1, "Title\n\nfirst\n\nsecond\n"), (2, "Title\n\nother\n\nfirst\n\nsecond\n\nend")]
+    first, second = "first " * 12, "second " * 12
+    texts = [(1, f"Title\n\n{first}\n\n{second}\n"), (2, f"Title\n\nother\n\n{first}\n\n{second}\n\nend")]
     got = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(make(spark, texts)).collect()}
     assert got == {1: texts[0][1], 2: "Title\n\nother\n\n\nend"}
 
@@ -273,3 +304,16 @@ def test_token_trees_follow_edits():
 def test_kept_words_round_trip(spark):
     row = substring_dedup.drop_repeated_words(make(spark, [(1, "a b  c\x1cd\ne")])).first()
     assert row["kept"] == "a b c\x1cd e" and hashlib.sha256(row["kept"].encode()).hexdigest()
+
+
+def test_long_tokens_take_linear_time():
+    restorer = toxicity.Restorer(np.zeros([toxicity.SYMBOLS] * 3), {"a": 2})
+    start = time.process_time()
+    for text in ("\u7684\u4e00\u662f" * 30_000, "x," * 50_000, "," * 50_000 + "x" + "," * 50_000, "w" * 100_000 + "@", "1. " * 30_000):
+        for token in restorer.tokens(text):
+            restorer.plain(token)
+        assert token_counts.private_spans(text) == []
+    assert time.process_time() - start < 15
+    assert "\u4e00\u662f" in restorer.tokens("\u7684\u4e00\u662f")
+    mail = "write to a.b@mail.example, c@d.example+e@f.example or @none"  # made up for the test
+    assert [mail[a:b] for a, b, _ in token_counts.private_spans(mail)] == ["a.b@mail.example", "c@d.example", "+e@f.example"]
