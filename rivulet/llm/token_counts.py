@@ -28,7 +28,8 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: How the byte-level vocabularies split texts.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-EMAIL = regex.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
+#: An address starts where a run of its characters does, so that long words are read once.
+EMAIL = regex.compile(r"(?:(?<![\w.+-])|\G)[\w.+-]++@[\w-]+(?:\.[\w-]+)+")
 SECRET = regex.compile(r"[0-9a-f]{32,}|\d{12,}")
 
 
