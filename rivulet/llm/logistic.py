@@ -1,7 +1,9 @@
-"""Logistic regression for small training samples held in memory."""
+"""Logistic regression: fitted to a sample in memory, then improved by sums over any number of rows."""
 
 from __future__ import annotations
 
+import copy
+
 import numpy as np
 
 
@@ -42,3 +44,19 @@ class Logistic:
 
     def chance(self, features: np.ndarray) -> np.ndarray:
         return sigmoid(self.logit(features))
+
+    def sums(self, features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """Number of rows, gradient and curvature of the loss over some rows; such sums can be added up."""
+        x = self._design(np.asarray(features, float))
+        p = sigmoid(x @ self.weights)
+        return np.concatenate([[len(x)], x.T @ (p - labels), ((x * (p * (1 - p))[:, None]).T @ x).ravel()])
+
+    def improved(self, sums: np.ndarray, penalty: float = 1.0) -> Logistic:
+        """The model after one Newton step on these sums."""
+        n = len(self.weights)
+        ridge = np.full(n, penalty)
+        ridge[0] = 1e-6
+        step = np.linalg.solve(sums[n + 1:].reshape(n, n) + np.diag(ridge), sums[1:n + 1] + ridge * self.weights)
+        out = copy.copy(self)
+        out.weights = self.weights - step * min(1.0, 1 / max(np.abs(step).max(), 1e-12))
+        return out

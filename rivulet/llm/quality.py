@@ -1,29 +1,29 @@
 """Score the quality of documents with two classifiers that teach each other.
 
 One classifier sees only the text, the other only what is known about the
-document: its language, source and length. In each round either one labels
-the documents it is surest of for the other. Both are then calibrated on labelled
-rows they have not seen and combined.
+document: its language, source and length. They start from labelled documents. In
+each round either one labels every document that it is sure of for the other, which
+learns from sums that Spark gathers over all of them. Both are then calibrated on
+labelled rows they have not seen and combined.
 """
 
 from __future__ import annotations
 
 import operator
-import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.logistic import Logistic
-from rivulet.session import ship_package
+from rivulet.session import ship_package, store
 from rivulet.sources.files import read_table
 
-#: Largest numbers of labelled and of unlabelled documents that the classifiers learn from.
-LABELLED, UNLABELLED = 20_000, 20_000
-#: Rounds of exchange, documents handed over per class and round, and the certainty they need.
-ROUNDS, HANDED_OVER, CERTAIN = 5, 500, 0.95
+#: Largest number of labelled documents that the classifiers learn from; all others take part without a label.
+LABELLED = 20_000
+#: Rounds of exchange, and the certainty that a label needs to be handed over.
+ROUNDS, CERTAIN = 5, 0.95
 
 _NOT_UPPER = bytes(c for c in range(256) if not 65 <= c <= 90)
 _NOT_DIGIT = bytes(c for c in range(256) if not 48 <= c <= 57)
@@ -47,16 +47,29 @@ def text_features(text: str | None) -> list[float]:
             float(symbols > 0.3 * n), upper, float(upper > 0.3), len(data.translate(None, _NOT_DIGIT)) / size, length, length ** 2]
 
 
-def metadata_features(lang: str | None, source: str | None, n_chars: int | None) -> np.ndarray:
-    """Length, and language and source as hashed categories."""
-    out = np.zeros(2 + LANGUAGES + SOURCES)
-    out[0] = np.log1p(max(n_chars or 0, 0))
-    out[1] = out[0] ** 2
-    out[2 + zlib.crc32((lang or "").encode()) % LANGUAGES] = 1
-    out[2 + LANGUAGES + zlib.crc32((source or "").encode()) % SOURCES] = 1
+def _known(lang: str = "lang", source: str = "source", size: str = "n_chars") -> list[Column]:
+    """What the metadata view starts from: length, and language and source as hashed categories."""
+    code = lambda c, n: (F.crc32(F.coalesce(F.col(c).cast("string"), F.lit(""))) % n).cast("int")
+    return [F.greatest(F.coalesce(F.col(size).cast("long"), F.lit(0)), F.lit(0)).cast("double").alias("size"),
+            code(lang, LANGUAGES).alias("lang"), code(source, SOURCES).alias("source")]
+
+
+def metadata_features(sizes: np.ndarray, langs: np.ndarray, sources: np.ndarray) -> np.ndarray:
+    """One row per document: length, and a column for each category."""
+    out, row = np.zeros((len(sizes), 2 + LANGUAGES + SOURCES)), np.arange(len(sizes))
+    out[:, 0] = np.log1p(sizes)
+    out[:, 1] = out[:, 0] ** 2
+    out[row, 2 + langs] = 1
+    out[row, 2 + LANGUAGES + sources] = 1
     return out
 
 
+def _views(batch: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
+    """Features of both views from stored rows."""
+    text = np.array(batch.column("view").to_pylist(), float).reshape(-1, TEXT_FEATURES)
+    return [text, metadata_features(*(batch.column(c).to_numpy() for c in ("size", "lang", "source")))]
+
+
 def _text_view(texts: pa.Array) -> pa.Array:
     rows = []
     for at in range(0, len(texts), 256):
@@ -64,36 +77,60 @@ def _text_view(texts: pa.Array) -> pa.Array:
     return pa.array(rows, pa.list_(pa.float64()))
 
 
+def _pseudo_sums(models: list[Logistic], certain: float):
+    """Sums for each pupil (0: text, 1: metadata) and class over the rows that the other model is sure of."""
+    def add_up(batches):
+        total: dict[tuple[int, int], np.ndarray] = {}
+        for batch in batches:
+            views = _views(batch)
+            for pupil, teacher in ((0, 1), (1, 0)):
+                chance = models[teacher].chance(views[teacher])
+                for label, sure in ((0, chance <= 1 - certain), (1, chance >= certain)):
+                    if sure.any():
+                        total[pupil, label] = total.get((pupil, label), 0.0) + models[pupil].sums(views[pupil][sure], np.full(sure.sum(), label))
+        for (pupil, label), sums in total.items():
+            yield pa.record_batch([pa.array(np.full(len(sums), 2 * pupil + label)), pa.array(np.arange(len(sums))), pa.array(sums)],
+                                  ["part", "place", "value"])
+    return add_up
+
+
 class QualityModel:
     """Two views of a document, trained in turn, calibrated and combined."""
 
-    def __init__(self, text: np.ndarray, metadata: np.ndarray, labels: np.ndarray, rounds: int = ROUNDS,
-                 handed_over: int = HANDED_OVER, certain: float = CERTAIN):
-        """``labels`` holds 1, 0, or -1 for documents without a label."""
-        views = [text, metadata]
-        known = np.flatnonzero(labels >= 0)
-        held = known[::4]  # for calibration
-        learned = [{int(i): int(labels[i]) for i in np.setdiff1d(known, held)} for _ in views]
-        free = [set(np.flatnonzero(labels < 0).tolist()) for _ in views]
-        for turn in range(rounds + 1):
-            self.views = []
-            for view, own in zip(views, learned, strict=True):
-                rows = np.fromiter(own, np.int64, len(own))
-                self.views.append(Logistic(view[rows], np.fromiter(own.values(), np.int64, len(own))))
-            if turn == rounds:
-                break
-            for teacher, pupil in ((0, 1), (1, 0)):
-                pool = np.array(sorted(free[pupil]), np.int64)
-                if not len(pool):
-                    continue
-                chance = self.views[teacher].chance(views[teacher][pool])
-                for label, sure in ((1, chance), (0, 1 - chance)):
-                    chosen = np.argsort(-sure, kind="stable")[:handed_over]
-                    for i in pool[chosen[sure[chosen] >= certain]].tolist():
-                        learned[pupil][i] = label
-                        free[pupil].discard(i)
-        self.calibrated = [Logistic(m.logit(v[held])[:, None], labels[held]) for m, v in zip(self.views, views, strict=True)]
-        self.combined = Logistic(np.column_stack(self._logits(text[held], metadata[held])), labels[held])
+    def __init__(self, text: np.ndarray, metadata: np.ndarray, labels: np.ndarray):
+        """Start from labelled documents; every fourth is kept for calibration."""
+        self.held = np.arange(len(labels)) % 4 == 0
+        self.sample, self.labels = [text, metadata], labels
+        self.views = [Logistic(v[~self.held], labels[~self.held]) for v in self.sample]
+        self.calibrate()
+
+    def teach(self, others: DataFrame, certain: float = CERTAIN) -> None:
+        """One round: both models take a step on the labelled sample and on what the other is sure of among ``others``.
+
+        Handed-over labels of a class weigh as much as its labelled documents at
+        most, so their number does not drown these. Sums are added as decimals and
+        so do not depend on the order of tasks.
+        """
+        rows = (others.mapInArrow(_pseudo_sums(self.views, certain), "part long, place long, value double")
+                .groupBy("part", "place").agg(F.sum(F.col("value").cast("decimal(28,8)")).cast("double").alias("value"))
+                .orderBy("part", "place").toPandas())
+        improved = []
+        for pupil, (model, view) in enumerate(zip(self.views, self.sample, strict=True)):
+            total = 0.0
+            for label in (0, 1):
+                own = ~self.held & (self.labels == label)
+                known = model.sums(view[own], self.labels[own])
+                given = rows.loc[rows["part"] == 2 * pupil + label, "value"].to_numpy(float)
+                total = total + known + (given * min(1.0, known[0] / given[0]) if len(given) else 0.0)
+            improved.append(model.improved(total))
+        self.views = improved
+
+    def calibrate(self) -> None:
+        """Fit chances of either view, and of both, to the labelled documents that were kept."""
+        text, metadata = (v[self.held] for v in self.sample)
+        labels = self.labels[self.held]
+        self.calibrated = [Logistic(m.logit(v)[:, None], labels) for m, v in zip(self.views, (text, metadata), strict=True)]
+        self.combined = Logistic(np.column_stack(self._logits(text, metadata)), labels)
 
     def _logits(self, text: np.ndarray, metadata: np.ndarray) -> list[np.ndarray]:
         return [c.logit(m.logit(v)[:, None]) for c, m, v in zip(self.calibrated, self.views, (text, metadata), strict=True)]
@@ -105,43 +142,43 @@ class QualityModel:
         return np.column_stack([1 / (1 + np.exp(-np.clip(by_text, -30, 30))), 1 / (1 + np.exp(-np.clip(by_metadata, -30, 30))), both])
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, unlabelled: int = UNLABELLED) -> QualityModel:
-    """Fit on at most ``labelled`` documents with a quality label and ``unlabelled`` others, chosen by hash."""
+def train_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, rounds: int = ROUNDS) -> QualityModel:
+    """Fit on at most ``labelled`` documents with a quality label, chosen by hash, and on all others without one."""
     order = F.xxhash64("doc_id", F.lit("quality"))
     marks = (labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("_label"))
              .orderBy(order, "doc_id").limit(labelled).withColumnRenamed("doc_id", "_marked"))
-    share = min(1.0, unlabelled / max(docs.count(), 1))
-    rows = (docs.select("doc_id", "text", "lang", "source", "n_chars")
-            .join(F.broadcast(marks), F.col("doc_id") == F.col("_marked"), "left"))
-    sample = rows.where("_label is not null").limit(labelled).unionByName(
-        rows.where(F.col("_label").isNull() & (F.pmod(order, F.lit(1_000_000)) < share * 1_000_000)).limit(unlabelled))
-    rows = sample.select(F.arrow_udf(_text_view, "array<double>")("text").alias("view"), "lang", "source", "n_chars", "_label", order.alias("place")).collect()
-    rows.sort(key=lambda r: r["place"])
-    text = np.array([r["view"] for r in rows]).reshape(-1, TEXT_FEATURES)
-    metadata = np.array([metadata_features(r["lang"], r["source"], r["n_chars"]) for r in rows]).reshape(len(rows), 2 + LANGUAGES + SOURCES)
-    return QualityModel(text, metadata, np.array([-1 if r["_label"] is None else r["_label"] for r in rows], np.int64))
-
-
-def with_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, unlabelled: int = UNLABELLED) -> DataFrame:
+    rows = store(docs.select("doc_id", "text", "lang", "source", "n_chars")
+                 .join(F.broadcast(marks), F.col("doc_id") == F.col("_marked"), "left")
+                 .select(F.arrow_udf(_text_view, "array<double>")("text").alias("view"), *_known(), "_label",
+                         order.alias("place"), F.xxhash64("text").alias("text_key")), "quality-features")
+    sample = rows.where("_label is not null").orderBy("place", "text_key").limit(labelled).toArrow()
+    model = QualityModel(*_views(sample), sample.column("_label").to_numpy().astype(np.int64))
+    if len(set(model.labels[~model.held].tolist())) == 2:
+        for _ in range(rounds):
+            model.teach(rows.where("_label is null").select("view", "size", "lang", "source"))
+        model.calibrate()
+    model.sample = model.labels = model.held = None  # scoring needs the weights only
+    return model
+
+
+def with_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED) -> DataFrame:
     """``docs`` with a struct ``_quality``: chances ``by_text``, ``by_metadata`` and ``score`` of being good."""
     ship_package(docs.sparkSession)
-    model = docs.sparkSession.sparkContext.broadcast(train_quality(docs, labels, labelled, unlabelled))
+    model = docs.sparkSession.sparkContext.broadcast(train_quality(docs, labels, labelled))
 
     @F.arrow_udf("by_text double, by_metadata double, score double")
-    def quality(texts: pa.Array, langs: pa.Array, sources: pa.Array, sizes: pa.Array) -> pa.Array:
+    def quality(texts: pa.Array, sizes: pa.Array, langs: pa.Array, sources: pa.Array) -> pa.Array:
         parts = [np.zeros((0, 3))]
         for at in range(0, len(texts), 256):
             text = np.array([text_features(t) for t in texts.slice(at, 256).to_pylist()])
-            metadata = np.array([metadata_features(*r) for r in zip(
-                *(c.slice(at, 256).to_pylist() for c in (langs, sources, sizes)), strict=True)])
-            parts.append(model.value.score(text, metadata))
+            parts.append(model.value.score(text, metadata_features(*(c.slice(at, 256).to_numpy() for c in (sizes, langs, sources)))))
         scores = np.concatenate(parts)
         return pa.StructArray.from_arrays([pa.array(scores[:, i]) for i in range(3)], ["by_text", "by_metadata", "score"])
-    return docs.withColumn("_quality", quality("text", "lang", "source", F.col("n_chars").cast("long")))
+    return docs.withColumn("_quality", quality("text", *_known()))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
-    """``docs`` whose combined score is ``least`` or more."""
+    """``docs`` whose combined score is ``least`` or more. Rows with nulls or empty texts are judged like any other."""
     return with_quality(docs, labels).where(F.col("_quality.score") >= least).select(*docs.columns)
 
 

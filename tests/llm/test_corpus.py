@@ -251,6 +251,19 @@ def test_quality_of_an_empty_table(spark):
     assert quality.keep_good(make(spark, [(1, "a text"), (2, None)]), labels).count() in (0, 2)
 
 
+def test_views_teach_each_other_from_all_rows(spark):
+    rng = np.random.default_rng(2)
+    good = rng.random(3000) < 0.5
+    words = [" ".join(rng.choice(["tree", "house", "river", "stone", "cloud", "field", "bridge"], 30)) if g else "buy! " * 30 for g in good]
+    rows = [(i, w, "en", f"{'good' if g else 'poor'}{rng.integers(3)}", len(w)) for i, (w, g) in enumerate(zip(words, good, strict=True))]
+    docs = spark.createDataFrame(rows, DOCS).repartition(3)
+    # Labelled documents come from the first source of either kind, so the others are known from handed-over labels alone.
+    labels = docs.where("source like '%0' and doc_id % 10 = 0").selectExpr("doc_id", "int(source = 'good0') as quality", "0 as toxic")
+    scored = quality.with_quality(docs, labels).selectExpr("source like 'good%' as good", "_quality.by_metadata as known", "_quality.score as score").collect()
+    assert np.mean([r["good"] == (r["score"] >= 0.5) for r in scored]) > 0.99
+    assert np.mean([r["good"] == (r["known"] >= 0.5) for r in scored]) > 0.9
+
+
 def test_quality_and_toxicity_on_stored_rows(spark, sf01):
     docs, labels = (spark.read.parquet(os.path.join(sf01, f"{t}.parquet")) for t in ("documents", "labels"))
     rows = quality.score_quality(spark, sf01).join(labels, "doc_id").where("quality is not null").select("quality", "keep").collect()
