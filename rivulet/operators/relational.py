@@ -260,28 +260,24 @@ def exact_quantile(df: DataFrame, col: str, p: float = 0.5) -> DataFrame:
 
 
 def correlation_matrix(df: DataFrame, cols) -> DataFrame:
-    """Pearson correlation of every ordered column pair over rows where both are set.
+    """Pearson correlation of every ordered column pair over rows where both are finite numbers.
 
-    Each row is unpivoted into one entry per unordered pair (diagonal
-    included) holding the two values when both are set; a small grouped
-    aggregate per pair (combined inside each task before the shuffle) gives
-    the correlation, which is mirrored for the reversed pairs. Null when a
-    pair has fewer than two rows or a zero variance.
+    One pass for the means and one for the co-moments of all pairs, which each
+    task sums up as a matrix before the shuffle. Null when a pair has fewer than
+    two rows or a zero variance.
     """
+    from rivulet.operators.moments import co_moments, column_means
     cols = list(cols)
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    entries = F.array(*[F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"),
-                                 F.col(a).cast("double").alias("xv"), F.col(b).cast("double").alias("yv"))
-                        for a, b in pairs])
-    long = df.select(F.explode(entries).alias("e")).select("e.*").where(
-        F.col("xv").isNotNull() & F.col("yv").isNotNull())
-    stats = long.groupBy("x", "y").agg(F.count(F.lit(1)).alias("n"), F.var_samp("xv").alias("vx"),
-                                       F.var_samp("yv").alias("vy"), F.corr("xv", "yv").alias("c"))
-    ok = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
-    half = stats.select("x", "y", F.when(ok, F.col("c")).alias("corr"))
-    mirror = half.where(F.col("x") != F.col("y")).select(F.col("y").alias("x"), F.col("x").alias("y"), "corr")
-    names = df.sparkSession.createDataFrame([(a, b) for a in cols for b in cols], "x string, y string")
-    return names.join(half.unionByName(mirror), ["x", "y"], "left")
+    spread_x, spread_y = (F.col(f"s{v}{v}") - F.col(f"s{v}") ** 2 / F.col("n") for v in "xy")
+    both = F.col("sxy") - F.col("sx") * F.col("sy") / F.col("n")
+    # What is left of a constant column is rounding.
+    ok = (F.col("n") >= 2) & (spread_x > 1e-12 * F.col("sxx")) & (spread_y > 1e-12 * F.col("syy"))
+    found = co_moments(df, cols, column_means(df, cols)).select(
+        "x", "y", F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), both / F.sqrt(spread_x) / F.sqrt(spread_y)))).alias("corr"))
+    names = df.sparkSession.createDataFrame([(i, j, a, b) for i, a in enumerate(cols) for j, b in enumerate(cols)],
+                                            "i long, j long, name_x string, name_y string")
+    return (names.join(found, (F.col("i") == F.col("x")) & (F.col("j") == F.col("y")), "left")
+            .select(F.col("name_x").alias("x"), F.col("name_y").alias("y"), "corr"))
 
 
 # --- windows, sorts, limits and layout ----------------------------------------

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.functions.hashing import hash_below
+from rivulet.functions.hashing import TWO_POW_32, hash_below, seeded_hash
 from rivulet.models import features as FX
+from rivulet.models.elastic_net import cross_validate
 from rivulet.models.scoring import linear_prediction
 from rivulet.operators.metrics import regression_metrics
 from rivulet.session import checkpoint_dir, store
@@ -210,28 +211,19 @@ def purchase_boosted_trees(spark: SparkSession, data_dir: str, max_iter: int = 1
     return _predictions(best, test)
 
 
-def _scaled_sides(spark, data_dir):
-    e = encoded(purchases(spark, data_dir))
-    s = FX.standardize_array(e, "features", len(FEATURES), "scaled")
-    train, test = _sides(s)
-    return _ml_frame(train, "scaled"), _ml_frame(test, "scaled")
-
-
 def fit_elastic_net_cv(spark: SparkSession, data_dir: str, regs=(0.1, 0.01), ratios=(0.0, 0.5, 1.0), folds: int = 5):
-    """Cross-validate the elastic-net grid on MAE; returns (grid rows, best model, test frame)."""
-    from pyspark.ml.evaluation import RegressionEvaluator
-    from pyspark.ml.regression import LinearRegression
-    from pyspark.ml.tuning import ParamGridBuilder
-    train, test = _scaled_sides(spark, data_dir)
-    lr = LinearRegression(featuresCol="fv", labelCol="label", solver="l-bfgs", maxIter=100)
-    grid = ParamGridBuilder().addGrid(lr.regParam, list(regs)).addGrid(lr.elasticNetParam, list(ratios)).build()
-    ev = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="mae")
-    cv = _cross_validated(lr, grid, ev, folds).fit(train)
-    metrics = list(cv.avgMetrics)
-    best_i = min(range(len(metrics)), key=lambda i: metrics[i])
-    rows = [(float(pm[lr.regParam]), float(pm[lr.elasticNetParam]), float(m), i == best_i)
-            for i, (pm, m) in enumerate(zip(grid, metrics))]
-    return rows, cv.bestModel, test
+    """Cross-validate the elastic-net grid on MAE; returns (grid rows, best model, test rows).
+
+    Folds are cut by a hash of the row's keys, so they do not depend on partitioning.
+    """
+    scaled = FX.standardize_array(encoded(purchases(spark, data_dir)), "features", len(FEATURES), "scaled")
+    fold = F.floor(seeded_hash(SPLIT_SEED + 1, "User_ID", "Product_ID") * folds / F.lit(float(TWO_POW_32)))
+    train, test = _sides(scaled.withColumn("fold", fold))
+    columns = train.select(*[F.col("scaled")[i].alias(name) for i, name in enumerate(FEATURES)], "Purchase", "fold")
+    grid = [(float(reg), float(ratio)) for reg in regs for ratio in ratios]
+    errors, models = cross_validate(columns, FEATURES, "Purchase", "fold", grid)
+    best = min(range(len(grid)), key=errors.__getitem__)
+    return [(*candidate, error, i == best) for i, (candidate, error) in enumerate(zip(grid, errors, strict=True))], models[best], test
 
 
 def purchase_elastic_net_cv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,9 +235,9 @@ def purchase_elastic_net_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 def elastic_net_report(spark: SparkSession, data_dir: str) -> dict:
     """The refitted best model's coefficients, intercept, objective history and test MAE."""
     _, model, test = fit_elastic_net_cv(spark, data_dir)
-    mae = regression_metrics(model.transform(test), "label", "prediction").first().mae
-    return {"coefficients": [float(c) for c in model.coefficients], "intercept": float(model.intercept),
-            "objective_history": list(model.summary.objectiveHistory), "test_mae": float(mae)}
+    mae = regression_metrics(test, "Purchase", linear_prediction(F.col("scaled"), model.coefficients, model.intercept)).first().mae
+    return {"coefficients": model.coefficients.tolist(), "intercept": model.intercept,
+            "objective_history": model.objective_history, "test_mae": float(mae)}
 
 
 def purchase_forest_grid_search(spark: SparkSession, data_dir: str, trees=(50, 100, 150, 200, 250),
