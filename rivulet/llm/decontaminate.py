@@ -13,21 +13,24 @@ import math
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from itertools import chain, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.session import ship_package
+from rivulet.llm.common import unused_names
+from rivulet.session import ship_package, store
 from rivulet.sources.files import read_table
 
 #: Share of an item's own BM25 score that a passage must reach to be checked.
 MIN_SCORE = 0.6
 #: Words of a shingle, and the share of shingles that counts as overlap.
 SHINGLE_WORDS, MIN_OVERLAP = 5, 0.8
-#: Items per index; larger benchmarks are searched in several indexes.
+#: Items per scan; larger benchmarks are searched in several scans, with the same word statistics.
 INDEX_ITEMS = 20_000
 #: Items of a posting block, and item ranges with bounds for whole passages.
 BLOCK, RANGES = 64, 32
@@ -58,10 +61,26 @@ def shingles(words: list[bytes], width: int = SHINGLE_WORDS) -> set[tuple[bytes,
     return {tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
 
 
+def passage_step(words: int) -> int:
+    """Half the length of the passages in which an item of so many words is looked for: 16, 64, 256 and so on."""
+    step = 16
+    while step < words:
+        step *= 4
+    return step
+
+
+class Statistics(NamedTuple):
+    """What BM25 needs to know of a whole benchmark: items with words, their mean length, and the items that hold each word."""
+    items: int
+    mean: float
+    holders: dict[bytes, int]
+
+
 class ItemIndex:
-    """BM25 index over benchmark items; an item's weights are scaled to sum to 1."""
+    """BM25 index over benchmark items of similar length; an item's weights are scaled to sum to 1."""
 
-    def __init__(self, items: list[tuple[int, str]], k1: float = 1.2, b: float = 0.75):
+    def __init__(self, items: list[tuple[int, str]], whole: Statistics | None = None, k1: float = 1.2, b: float = 0.75):
+        """``whole`` describes the benchmark that the ``items`` are a part of; by default they are all of it."""
         self.ids, self.parts, bags = [], [], []
         for item_id, text in sorted(items):
             question, answer = question_and_answer(text or "")
@@ -69,13 +88,12 @@ class ItemIndex:
                 self.ids.append(item_id)
                 self.parts.append((question, answer))
                 bags.append(Counter(question + answer))
-        df = Counter(w for bag in bags for w in bag)
-        mean = sum(map(Counter.total, bags)) / max(len(bags), 1)
-        self.longest = max(map(Counter.total, bags), default=1)
+        n_items, mean, df = whole or (len(bags), sum(map(Counter.total, bags)) / max(len(bags), 1), Counter(w for bag in bags for w in bag))
+        self.step = passage_step(max(map(Counter.total, bags), default=1))
         postings = defaultdict(list)
         for item, bag in enumerate(bags):
             norm = k1 * (1 - b + b * bag.total() / mean)
-            weights = {w: math.log(1 + (len(bags) - df[w] + 0.5) / (df[w] + 0.5)) * n * (k1 + 1) / (n + norm)
+            weights = {w: math.log(1 + (n_items - df[w] + 0.5) / (df[w] + 0.5)) * n * (k1 + 1) / (n + norm)
                        for w, n in bag.items()}
             whole = sum(weights.values())
             for w, x in weights.items():
@@ -152,19 +170,18 @@ class ItemIndex:
             cursors = moved
         return found
 
-    def hits(self, texts: list[str], least: float, overlap: float) -> dict[tuple[int, int], tuple[float, float, float]]:
-        """For each (text, item) where the text holds the item: best score, question overlap and answer overlap."""
+    def hits(self, words: list[list[bytes]], least: float, overlap: float) -> dict[tuple[int, int], tuple[float, float, float]]:
+        """For each (text, item) where a text, given by its words, holds the item: best score, question overlap and answer overlap."""
         best: dict[tuple[int, int], tuple[float, float, float]] = {}
-        words = [find_words(text) for text in texts]
         counts = np.fromiter(map(len, words), np.int64, len(words))
         terms = np.fromiter(map(self.term.get, chain.from_iterable(words), repeat(0)), np.int64, counts.sum())
         at = np.flatnonzero(terms)
         if not len(at):
             return best
         # Passages of two steps overlap by one step, so one of them holds any item whole.
-        step = self.longest
+        step = self.step
         passages = np.maximum(1, -(-counts // step) - 1)
-        text_of = np.repeat(np.arange(len(texts)), counts)[at]
+        text_of = np.repeat(np.arange(len(words)), counts)[at]
         place = (at - (np.cumsum(counts) - counts)[text_of]) // step
         offset = (np.cumsum(passages) - passages)[text_of]
         both = np.concatenate([offset + np.minimum(place, passages[text_of] - 1), offset + np.maximum(place - 1, 0)])
@@ -174,7 +191,7 @@ class ItemIndex:
         first = np.flatnonzero(np.diff(passage_of, prepend=-1))
         last = np.append(first[1:], len(pairs))
         reachable = np.add.reduceat(self.ranges[term_of], first, axis=0) >= least - 1e-4
-        owner = np.repeat(np.arange(len(texts)), passages)
+        owner = np.repeat(np.arange(len(words)), passages)
         begin_of = np.cumsum(passages) - passages
         for k in np.flatnonzero(reachable.any(axis=1)):
             here = term_of[first[k]:last[k]].tolist()
@@ -197,16 +214,23 @@ class ItemIndex:
         return best
 
 
-def _find(index, least: float, overlap: float):
+def build_indexes(items: list[tuple[int, str]], whole: Statistics | None = None) -> list[ItemIndex]:
+    """An index for each class of lengths, so that no item's passages depend on how long others are."""
+    by_step = defaultdict(list)
+    for item in items:
+        by_step[passage_step(len(find_words(item[1] or "")))].append(item)
+    return [ItemIndex(part, whole) for _, part in sorted(by_step.items())]
+
+
+def _find(indexes, least: float, overlap: float):
     def find(batches):
-        items = index.value
         for batch in batches:
             rows = []
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                ids = part.column(0).to_pylist()
-                rows += [(ids[doc], items.ids[i], *found)
-                         for (doc, i), found in items.hits(part.column(1).to_pylist(), least, overlap).items()]
+                ids, words = part.column(0).to_pylist(), [find_words(text) for text in part.column(1).to_pylist()]
+                rows += [(ids[doc], index.ids[i], *found)
+                         for index in indexes.value for (doc, i), found in index.hits(words, least, overlap).items()]
             columns = list(zip(*rows, strict=True)) if rows else [[]] * 5
             names = [c.split()[0] for c in HITS.split(", ")]
             types = [pa.int64()] * 2 + [pa.float64()] * 3
@@ -214,6 +238,27 @@ def _find(index, least: float, overlap: float):
     return find
 
 
+def _item_words(texts: pa.Array) -> pa.Array:
+    return pa.array([[w.decode() for w in find_words(t or "")] for t in texts.to_pylist()], pa.list_(pa.string()))
+
+
+def _parts(benchmark: DataFrame, items_each: int) -> Iterator[tuple[list[tuple[int, str]], Statistics]]:
+    """The benchmark in parts of about ``items_each`` items, each with the whole benchmark's statistics of its words."""
+    items = benchmark.where("item_id is not null").select(F.col("item_id").cast("long"), "text").distinct()
+    words = F.arrow_udf(_item_words, "array<string>")("text")
+    count = items.count()
+    parts = max(1, -(-count // items_each))
+    items = store(items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))).withColumn("words", words), "benchmark-items")
+    filled = items.where(F.size("words") > 0)
+    total, mean = filled.agg(F.count(F.lit(1)), F.avg(F.size("words"))).first()
+    holders = filled.select("part", F.explode(F.array_distinct("words")).alias("word")).groupBy("word", "part").count()
+    everywhere = holders.groupBy("word").agg(F.sum("count").alias("n"))
+    for part in range(parts):
+        own = holders.where(F.col("part") == part).select("word").join(everywhere, "word")
+        yield ([tuple(r) for r in items.where(F.col("part") == part).select("item_id", "text").collect()],
+               Statistics(total, mean or 1.0, {r["word"].encode(): r["n"] for r in own.collect()}))
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, least: float = MIN_SCORE, overlap: float = MIN_OVERLAP,
                          index_items: int = INDEX_ITEMS) -> DataFrame:
     """One row for each document of ``docs`` (doc_id, text) and item of ``benchmark`` (item_id, text) that it holds.
@@ -223,27 +268,27 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, least: float = M
     own BM25 score; the overlaps are the shares of the question's five-word
     shingles and of the answer's words that the passage holds. Null and empty
     texts hold nothing and items without words are never found. Repeated
-    documents repeat their rows. Each index of at most ``index_items`` items is
-    sent to the executors, so a larger benchmark takes several scans.
+    documents repeat their rows. Question and answer must stand within a passage
+    whose length follows from the item's own. About ``index_items`` items at a time
+    are sent to the executors, so a larger benchmark takes several scans; word
+    frequencies are those of the whole benchmark.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    indexes = max(1, -(-benchmark.count() // index_items))
     texts = docs.where(F.length("text") > 0).select(F.col("doc_id").cast("long"), "text")
     found = None
-    for i in range(indexes):
-        part = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(indexes)) == i)
-        items = [(r[0], r[1]) for r in part.where("item_id is not null").select("item_id", "text").distinct().collect()]
-        hits = texts.mapInArrow(_find(spark.sparkContext.broadcast(ItemIndex(items)), least, overlap), HITS)
+    for items, whole in _parts(benchmark, index_items):
+        hits = texts.mapInArrow(_find(spark.sparkContext.broadcast(build_indexes(items, whole)), least, overlap), HITS)
         found = hits if found is None else found.union(hits)
     return found
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item; rows without doc_id are judged by their text too."""
-    keyed = docs.withColumn("_text_key", F.xxhash64("doc_id", "text"))
-    held = find_benchmark_items(keyed.select(F.col("_text_key").alias("doc_id"), "text"), benchmark)
-    return keyed.join(held.select(F.col("doc_id").alias("_text_key")).distinct(), "_text_key", "left_anti").select(*docs.columns)
+    key, = unused_names(docs.columns, "text_key")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    held = find_benchmark_items(keyed.select(F.col(key).alias("doc_id"), "text"), benchmark)
+    return keyed.join(held.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(*docs.columns)
 
 
 def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -203,6 +203,21 @@ def test_benchmark_items(spark):
     assert sorted(r["doc_id"] for r in decontaminate.drop_contaminated(docs, items).collect()) == [2, 3, 4]
 
 
+def test_items_do_not_depend_on_each_other(spark):
+    rng = np.random.default_rng(6)
+    text = lambda n: " ".join(f"w{x}" for x in rng.zipf(1.3, n) % 3000)
+    items = [(i, f"{text(rng.integers(8, 60))}. {text(4)}.") for i in range(40)] + [(90, f"{text(12)}. far apart answer")]
+    question = items[-1][1].split(".")[0]
+    docs = make(spark, [(i, f"{text(200)} {items[i][1]} {text(500)}") for i in range(0, 40, 3)] + [(90, f"{question} {text(300)} far apart answer")])
+    table = lambda rows: spark.createDataFrame(rows, "item_id long, text string")
+    found = lambda rows, **how: sorted(
+        (r["doc_id"], r["item_id"], round(r["score"], 9)) for r in decontaminate.find_benchmark_items(docs, table(rows), **how).collect())
+    want = found(items)
+    assert [r[:2] for r in want] == [(i, i) for i in range(0, 40, 3)]
+    assert found(items, index_items=7) == want  # several scans, same scores
+    assert [r[:2] for r in found([*items, (99, text(1000))])] == [r[:2] for r in want]
+
+
 def test_index_search_finds_all_items_above_the_threshold():
     rng = np.random.default_rng(1)
     index = decontaminate.ItemIndex([(i, " ".join(f"w{x}" for x in rng.zipf(1.4, 12) % 200)) for i in range(500)])
