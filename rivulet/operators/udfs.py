@@ -8,6 +8,8 @@ mapper/reducer pairs.
 
 from __future__ import annotations
 
+import copy
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -110,7 +112,7 @@ def custom_aggregate(df: DataFrame, keys, value_col: str, zero, add, merge, resu
         for pdf in batches:
             out = []
             for key, grp in pdf.groupby(keys, sort=False, dropna=False):
-                acc = zero
+                acc = copy.deepcopy(zero)
                 for v in grp[value_col]:
                     acc = add(acc, v)
                 key = key if isinstance(key, tuple) else (key,)
@@ -119,7 +121,7 @@ def custom_aggregate(df: DataFrame, keys, value_col: str, zero, add, merge, resu
                 yield pd.DataFrame(out, columns=keys + ["acc"])
 
     def merge_group(pdf):
-        acc = zero
+        acc = copy.deepcopy(zero)
         for v in pdf["acc"]:
             acc = merge(acc, v)
         row = {k: [pdf[k].iloc[0]] for k in keys}

@@ -165,3 +165,15 @@ def test_text_behind_an_object_makes_a_line_invalid(spark):
     lines = [good, good + "] junk", good + "," + good, good + "]", "[" + good + "]", good + ',{"_end":"1"}', "", "]"]
     rows = parse_review_lines(spark.createDataFrame([(t,) for t in lines], "value string"), keep_value=True).collect()
     assert [r["status"] for r in rows] == ["CORRECT"] + ["INVALID_JSON"] * 7
+
+
+def test_custom_aggregate_starts_each_group_afresh(spark):
+    from rivulet.operators.udfs import custom_aggregate
+
+    def add(acc, value):
+        acc.append(value)
+        return acc
+
+    df = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3)], "k string, v long").coalesce(1)
+    rows = custom_aggregate(df, "k", "v", [], add, lambda a, b: [*a, *b], "array<long>").collect()
+    assert {r.k: sorted(r.acc) for r in rows} == {"a": [1, 3], "b": [2]}
