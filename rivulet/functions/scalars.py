@@ -50,10 +50,11 @@ def build_array(*cols) -> Column:
     return F.concat(*parts)
 
 
-def extract_fields(struct_col, field: str | None = None) -> Column:
-    """One field of a struct, or that field across an array of structs."""
-    c = _c(struct_col)
-    return c.getField(field) if field else c
+def extract_fields(struct_col: str | Column, field: str | None = None) -> Column:
+    """One field of a struct, or that field across an array of structs; without ``field``, all fields of a named struct as columns."""
+    if field is None:
+        return F.col(f"{struct_col}.*")
+    return _c(struct_col).getField(field)
 
 
 def json_field(col, path: str) -> Column:

@@ -208,3 +208,8 @@ def test_csv_with_more_columns_than_the_schema(spark, tmp_out):
         f.write('id,name,extra\n1,"a, b",x\n2,c\nbad,d,y\n3\n')
     got = read_csv(spark, path, "id int, name string", mode="DROPMALFORMED", header=True)
     assert sorted(map(tuple, got.collect())) == [(1, "a, b"), (2, "c")]
+
+
+def test_all_fields_of_a_struct_become_columns(spark):
+    df = spark.sql("SELECT 1 AS id, named_struct('a', 2, 'b', 'x') AS st")
+    assert df.select("id", S.extract_fields("st")).first().asDict() == {"id": 1, "a": 2, "b": "x"}
