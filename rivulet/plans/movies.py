@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.hashing import hash_side
 from rivulet.operators import recommend as C
 from rivulet.operators.metrics import regression_metrics
-from rivulet.operators.relational import cogroup
+from rivulet.operators.relational import cogroup, row_index
 from rivulet.session import checkpoint_dir, store
 from rivulet.sources.files import read_table
 
@@ -159,20 +159,35 @@ def mean_rating_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _als(rank=10, max_iter=10, reg=0.1, seed=123):
     from pyspark.ml.recommendation import ALS
-    return ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="userId", itemCol="movieId",
+    return ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="userNo", itemCol="movieNo",
                ratingCol="rating", coldStartStrategy="nan", nonnegative=False)
 
 
+def _with_numbers(r: DataFrame) -> DataFrame:
+    """Ratings with ``userNo`` and ``movieNo``, ids of 32 bits as ALS needs them.
+
+    Ids that fit stay as they are. If one does not, all ids of its column are numbered in order.
+    """
+    for column, number in (("userId", "userNo"), ("movieId", "movieNo")):
+        low, high = r.agg(F.min(column), F.max(column)).first()
+        if low is None or (low >= -2 ** 31 and high < 2 ** 31):
+            r = r.withColumn(number, F.col(column))
+        else:
+            r = r.join(row_index(r.select(column).distinct(), column).withColumnRenamed("_idx", number), column, "left")
+    return r
+
+
 def _als_predictions(train: DataFrame, test: DataFrame, mean: float) -> DataFrame:
     """The test rows with an ALS ``prediction``; unseen ids get the mean."""
     checkpoint_dir(train.sparkSession)
-    scored = _als().fit(train).transform(test)
+    both = store(_with_numbers(train.withColumn("known", F.lit(True)).unionByName(test.withColumn("known", F.lit(False)))), "numbered-ratings")
+    scored = _als().fit(both.where("known")).transform(both.where("not known")).drop("known", "userNo", "movieNo")
     return scored.withColumn("prediction", F.coalesce(F.nanvl(F.col("prediction").cast("double"), F.lit(mean)), F.lit(mean)))
 
 
 def als_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """ALS predictions for the test side; unseen ids fall back to the train mean."""
-    train, test = _sides(spark, data_dir)
+    train, test = _sides(spark, data_dir, stored=True)
     return _als_predictions(train, test, _train_mean(train)).select("userId", "movieId", "rating", "prediction")
 
 
@@ -200,13 +215,14 @@ def compare_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_recommend(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Top ``n`` movies per user from ALS fitted on all reduced ratings, with titles."""
     checkpoint_dir(spark)
-    r = reduced_ratings(spark, data_dir)
+    r = store(_with_numbers(reduced_ratings(spark, data_dir)), "numbered-ratings")
     model = _als().fit(r)
     recs = model.recommendForAllUsers(n)
-    flat = recs.select("userId", F.posexplode("recommendations").alias("pos", "rec"))
-    out = flat.select("userId", (F.col("pos") + 1).cast("int").alias("rank"),
-                      F.col("rec.movieId").cast("long").alias("movieId"),
+    flat = recs.select("userNo", F.posexplode("recommendations").alias("pos", "rec"))
+    out = flat.select("userNo", (F.col("pos") + 1).cast("int").alias("rank"), F.col("rec.movieNo").alias("movieNo"),
                       F.col("rec.rating").cast("double").alias("score"))
+    out = (out.join(r.select("userNo", "userId").distinct(), "userNo")
+           .join(r.select("movieNo", "movieId").distinct(), "movieNo"))
     return out.join(movies(spark, data_dir).select("movieId", "title"), "movieId", "left").select(
         "userId", "rank", "movieId", "score", "title")
 

@@ -121,3 +121,22 @@ def test_als_recommend_shape(spark, sf001):
     per_user = recs.groupBy("userId").agg(F.count("*").alias("n"), F.min("rank").alias("lo"), F.max("rank").alias("hi"))
     n_movies = P.ratings(spark, sf001).select("movieId").distinct().count()
     assert per_user.where(F.col("n") != min(10, n_movies)).count() == 0
+
+
+@pytest.fixture()
+def long_ids(spark, sf001, tmp_out):
+    """The ratings with ids of more than 32 bits."""
+    for name in ("ratings", "movies"):
+        table = spark.read.parquet(os.path.join(sf001, f"{name}.parquet"))
+        for column in {"userId", "movieId"} & set(table.columns):
+            table = table.withColumn(column, F.col(column) + F.lit(5 * 10 ** 9))
+        table.write.parquet(os.path.join(tmp_out, f"{name}.parquet"))
+    return tmp_out
+
+
+def test_factorization_takes_long_ids(spark, long_ids):
+    predicted = P.als_predict(spark, long_ids)
+    test = P.split_ratings(spark, long_ids).where("side = 'test'")
+    assert {(r.userId, r.movieId, r.rating) for r in predicted.collect()} == {(r.userId, r.movieId, r.rating) for r in test.collect()}
+    rmse = predicted.agg(F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2))).first()[0]
+    assert rmse < P.mean_rating_baseline(spark, long_ids).first().rmse
