@@ -140,3 +140,10 @@ def test_factorization_takes_long_ids(spark, long_ids):
     assert {(r.userId, r.movieId, r.rating) for r in predicted.collect()} == {(r.userId, r.movieId, r.rating) for r in test.collect()}
     rmse = predicted.agg(F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2))).first()[0]
     assert rmse < P.mean_rating_baseline(spark, long_ids).first().rmse
+
+
+def test_factorization_recommends_to_long_ids(spark, long_ids):
+    recs = P.als_recommend(spark, long_ids).collect()
+    known = {(r.userId, r.movieId) for r in P.ratings(spark, long_ids).collect()}
+    assert {r.userId for r in recs} == {u for u, _ in known} and {r.movieId for r in recs} <= {m for _, m in known}
+    assert len({(r.userId, r["rank"]) for r in recs}) == len(recs) == 10 * len({u for u, _ in known})
