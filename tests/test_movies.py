@@ -147,3 +147,8 @@ def test_factorization_recommends_to_long_ids(spark, long_ids):
     known = {(r.userId, r.movieId) for r in P.ratings(spark, long_ids).collect()}
     assert {r.userId for r in recs} == {u for u, _ in known} and {r.movieId for r in recs} <= {m for _, m in known}
     assert len({(r.userId, r["rank"]) for r in recs}) == len(recs) == 10 * len({u for u, _ in known})
+
+
+def test_recommenders_are_compared_on_long_ids(spark, long_ids):
+    got = {r.model: r for r in P.compare_recommenders(spark, long_ids).collect()}
+    assert got["als"].n_predicted == got["als"].n_test > 0 and got["als"].rmse < got["mean"].rmse
