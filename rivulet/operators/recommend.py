@@ -4,17 +4,17 @@ Item similarity is the cosine of two items' rating vectors: the dot product
 over users who rated both, divided by the norms over all of each item's
 ratings; each rating is divided by its item's norm beforehand. Computing the dot products means summing ``r(u,i) * r(u,j)`` over
 every user's pairs of rated items, which is quadratic in a user's history.
-A single user with a huge history would turn a plain self-join into one
-enormous task, so the work is split by history length:
+Pairs outnumber ratings many times, so they never travel as rows of their own.
+What is sent is packed, one row per user and lower item with arrays of the higher items:
 
-- users with at most ``heavy_threshold`` ratings emit their item pairs with
-  a self-join on the user (at most ``T(T-1)/2`` rows per user);
+- users with at most ``heavy_threshold`` ratings send the rest of their sorted
+  history with each of their items;
 - heavier users are cut into item blocks; every pair of blocks and share of
   the users becomes one group in which a dense block of the Gram matrix is
-  accumulated with NumPy, so no single user's pairs are ever listed as rows
-  and the work of one hot user is spread over all block pairs.
+  accumulated with NumPy, so the work of one hot user is spread over all block pairs.
 
-Both partial dot products are summed per item pair, so the result is exact.
+The rows are shuffled once, by the lower item. Its pairs are unpacked, summed and
+ranked where they arrive, so the result is exact.
 """
 
 from __future__ import annotations
@@ -57,14 +57,20 @@ def with_item_weights(ratings: DataFrame, user: str = "userId", item: str = "mov
     return cut_lineage(joined.select(*ratings.columns, weight, "history"))
 
 
-_DOT_SCHEMA = "p1 long, p2 long, dot double"
+#: A lower item with its value, the higher items that it meets, and their values.
+_PACKED_SCHEMA = "p1 long, v1 double, p2s array<long>, v2s array<double>"
+#: Pairs that one task unpacks and sums; the number of tasks follows from it.
+PAIRS_PER_TASK = 1_000_000
 
 
-def _light_pair_dots(r: DataFrame) -> DataFrame:
-    a, b = r.alias("a"), r.alias("b")
-    pairs = a.join(b, (F.col("a.u") == F.col("b.u")) & (F.col("a.i") < F.col("b.i")))
-    return pairs.select(F.col("a.i").alias("p1"), F.col("b.i").alias("p2"),
-                        (F.col("a.r") * F.col("b.r")).alias("dot"))
+def _light_pairs(r: DataFrame) -> DataFrame:
+    """Every item of a user with the items after it in the user's sorted history."""
+    h = (r.groupBy("u").agg(F.sort_array(F.collect_list(F.struct("i", "r"))).alias("h"))
+         .select(F.col("h.i").alias("ids"), F.col("h.r").alias("vals"), F.size("h").alias("n")))
+    each = h.select("ids", "vals", "n", F.posexplode("ids").alias("pos", "p1")).where("pos < n - 1")
+    rest = F.col("pos") + 2, F.col("n")
+    return each.select("p1", F.col("vals")[F.col("pos")].alias("v1"), F.slice("ids", *rest).alias("p2s"),
+                       F.slice("vals", *rest).alias("v2s"))
 
 
 def _accumulate_block_pair(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -84,10 +90,14 @@ def _accumulate_block_pair(pdf: pd.DataFrame) -> pd.DataFrame:
     if same_block:
         keep = p < q
         p, q, d = p[keep], q[keep], d[keep]
-    return pd.DataFrame({"p1": np.minimum(p, q), "p2": np.maximum(p, q), "dot": d})
+    low, high = np.minimum(p, q), np.maximum(p, q)
+    order = np.argsort(low, kind="stable")
+    items, starts = np.unique(low[order], return_index=True)
+    p2s, v2s = (pd.Series(np.split(x[order], starts[1:])[:len(items)], dtype=object) for x in (high, d))
+    return pd.DataFrame({"p1": items, "v1": np.ones(len(items)), "p2s": p2s, "v2s": v2s})
 
 
-def _heavy_pair_dots(r: DataFrame, n_users: int, n_items: int, block_size: int, users_per_task: int) -> DataFrame:
+def _heavy_pairs(r: DataFrame, n_users: int, n_items: int, block_size: int, users_per_task: int) -> DataFrame:
     """Dot products contributed by heavy users, accumulated per item-block pair and share of the users."""
     from rivulet.session import ship_package
     ship_package(r.sparkSession)
@@ -101,7 +111,7 @@ def _heavy_pair_dots(r: DataFrame, n_users: int, n_items: int, block_size: int,
         F.pmod(F.xxhash64("a.u"), F.lit(math.ceil(n_users / users_per_task))).alias("part"),
         F.col("a.ids").alias("ia"), F.col("a.vals").alias("va"),
         F.col("b.ids").alias("ib"), F.col("b.vals").alias("vb"))
-    return block_pairs.groupBy("bi", "bj", "part").applyInPandas(_accumulate_block_pair, _DOT_SCHEMA)
+    return block_pairs.groupBy("bi", "bj", "part").applyInPandas(_accumulate_block_pair, _PACKED_SCHEMA)
 
 
 def pair_dot_products(weighted: DataFrame, user: str = "userId", item: str = "movieId", value: str = "weight",
@@ -111,12 +121,15 @@ def pair_dot_products(weighted: DataFrame, user: str = "userId", item: str = "mo
     Takes the rows of ``with_item_weights``.
     """
     r = weighted.select(F.col(user).alias("u"), F.col(item).alias("i"), F.col(value).cast("double").alias("r"), "history")
-    dots = _light_pair_dots(r.where(F.col("history") <= heavy_threshold).drop("history"))
+    packed = _light_pairs(r.where(F.col("history") <= heavy_threshold).drop("history"))
     heavy = r.where(F.col("history") > heavy_threshold).drop("history")
     n_users, n_items = heavy.agg(F.count_distinct("u"), F.count_distinct("i")).first()
     if n_users:
-        dots = dots.unionByName(_heavy_pair_dots(heavy, n_users, n_items, block_size, users_per_task))
-    return dots.groupBy("p1", "p2").agg(F.sum("dot").alias("dot"))
+        packed = packed.unionByName(_heavy_pairs(heavy, n_users, n_items, block_size, users_per_task))
+    n_pairs = r.agg(F.sum((F.col("history") - 1) / 2)).first()[0] or 0
+    pairs = packed.repartition(math.ceil(n_pairs / PAIRS_PER_TASK) or 1, "p1").select(
+        "p1", "v1", "v2s", F.posexplode("p2s").alias("pos", "p2"))
+    return pairs.groupBy("p1", "p2").agg(F.sum(F.col("v1") * F.col("v2s")[F.col("pos")]).alias("dot"))
 
 
 def similar_items(weighted: DataFrame, top_n: int = 20, user: str = "userId", item: str = "movieId",
@@ -125,8 +138,8 @@ def similar_items(weighted: DataFrame, top_n: int = 20, user: str = "userId", it
 
     Takes the rows of ``with_item_weights``. ``sim`` is rounded to ``digits``
     places before ranking so that equal similarities tie reliably; ``rank`` keeps
-    ties, so a p1 may keep more than ``top_n`` pairs. The rank filter lets Spark
-    cut each p1's candidates inside the map tasks before the window shuffle.
+    ties, so a p1 may keep more than ``top_n`` pairs. All pairs of a p1 are in
+    one task already, so ranking needs no further shuffle.
     """
     dots = pair_dot_products(weighted, user, item, "weight", heavy_threshold, block_size)
     sims = dots.select("p1", "p2", F.round("dot", digits).alias("sim"))

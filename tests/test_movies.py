@@ -152,3 +152,13 @@ def test_factorization_recommends_to_long_ids(spark, long_ids):
 def test_recommenders_are_compared_on_long_ids(spark, long_ids):
     got = {r.model: r for r in P.compare_recommenders(spark, long_ids).collect()}
     assert got["als"].n_predicted == got["als"].n_test > 0 and got["als"].rmse < got["mean"].rmse
+
+
+def test_pairs_are_shuffled_packed_and_only_once(spark, monkeypatch):
+    """One row per user and lower item travels, and ranking needs no second shuffle of pairs."""
+    monkeypatch.setattr(C, "PAIRS_PER_TASK", 100)
+    rows = [(u, i, 1.0 + (u * i) % 5, 1) for u in range(5) for i in range(20)]
+    weighted = C.with_item_weights(spark.createDataFrame(rows, "userId long, movieId long, rating double, timestamp long"))
+    plan = C.similar_items(weighted)._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(p1")
+    assert len(plan) == 2
+    assert "Generate posexplode(p2s" in plan[0]
