@@ -61,6 +61,8 @@ def with_item_weights(ratings: DataFrame, user: str = "userId", item: str = "mov
 _PACKED_SCHEMA = "p1 long, v1 double, p2s array<long>, v2s array<double>"
 #: Pairs that one task unpacks and sums; the number of tasks follows from it.
 PAIRS_PER_TASK = 1_000_000
+#: Neighbours that an item has on average: 20 of its own, and it is one of the 20 of others.
+NEIGHBOURS = 40
 
 
 def _light_pairs(r: DataFrame) -> DataFrame:
@@ -155,17 +157,29 @@ def item_similarity(ratings: DataFrame, top_n: int = 20, user: str = "userId", i
 
 def mirrored(sims: DataFrame) -> DataFrame:
     """Read kept pairs in both directions as ``(item, neighbour, sim)``."""
-    return (sims.select(F.col("p1").alias("item"), F.col("p2").alias("nbr"), "sim")
-            .unionByName(sims.select(F.col("p2").alias("item"), F.col("p1").alias("nbr"), "sim")))
+    ends = [F.struct(F.col(a).alias("item"), F.col(b).alias("nbr")) for a, b in (("p1", "p2"), ("p2", "p1"))]
+    return sims.select(F.inline(F.array(*ends)), "sim")
 
 
 def neighbour_scores(ratings: DataFrame, sims: DataFrame, user: str = "userId", item: str = "movieId",
                      rating: str = "rating") -> DataFrame:
-    """``(user, item, den, num)`` summed over each user's rated neighbours of each item."""
+    """``(user, item, den, num)`` summed over each user's rated neighbours of each item that the user has not rated.
+
+    Each rating takes the neighbours of its item along as arrays, in one shuffle by
+    user. The item itself is among them, without a similarity: so a
+    user's rated items are known where the scores are summed.
+    """
+    near = (mirrored(sims).groupBy("nbr").agg(F.sort_array(F.collect_list(F.struct("item", "sim"))).alias("l"))
+            .select("nbr", F.concat(F.array("nbr"), F.col("l.item")).alias("items"),
+                    F.concat(F.array(F.lit(None).cast("double")), F.col("l.sim")).alias("sims")))
     r = ratings.select(F.col(user).alias("user"), F.col(item).alias("nbr"), F.col(rating).alias("r"))
-    joined = r.join(mirrored(sims), "nbr")
-    return (joined.groupBy("user", "item")
-            .agg(F.sum("sim").alias("den"), F.sum(F.col("sim") * F.col("r")).alias("num")))
+    tasks = math.ceil(r.count() * NEIGHBOURS / PAIRS_PER_TASK) or 1
+    each = r.join(near, "nbr").select("user", "r", "items", "sims").repartition(tasks, "user").select(
+        "user", "r", "sims", F.posexplode("items").alias("pos", "item"))
+    sim = F.col("sims")[F.col("pos")]
+    return (each.groupBy("user", "item")
+            .agg(F.sum(sim).alias("den"), F.sum(sim * F.col("r")).alias("num"), F.max(sim.isNull()).alias("rated"))
+            .where(~F.col("rated")).drop("rated"))
 
 
 def recommend_items(ratings: DataFrame, sims: DataFrame, top_n: int | None = 10, user: str = "userId",
@@ -183,9 +197,7 @@ def recommend_items(ratings: DataFrame, sims: DataFrame, top_n: int | None = 10,
     if users is not None:
         ratings = ratings.join(users.select(user), user, "left_semi")
     scores = neighbour_scores(ratings, sims, user, item, rating)
-    rated = ratings.select(F.col(user).alias("user"), F.col(item).alias("item"))
-    preds = (scores.join(rated, ["user", "item"], "left_anti")
-             .where(F.col("den") > 0)
+    preds = (scores.where(F.col("den") > 0)
              .select("user", "item", (F.col("num") / F.col("den")).alias("rating_pred"))
              .where(F.col("rating_pred") > 0))
     if top_n is None:

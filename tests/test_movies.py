@@ -162,3 +162,13 @@ def test_pairs_are_shuffled_packed_and_only_once(spark, monkeypatch):
     plan = C.similar_items(weighted)._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(p1")
     assert len(plan) == 2
     assert "Generate posexplode(p2s" in plan[0]
+
+
+def test_scores_are_shuffled_packed_and_only_once(spark, monkeypatch):
+    """Neighbours travel to the user as arrays; rated items are left out there, without a join."""
+    monkeypatch.setattr(C, "PAIRS_PER_TASK", 100)
+    rows = [(u, i, 1.0 + (u * i) % 5, 1) for u in range(5) for i in range(20) if (u + i) % 3]
+    ratings = spark.createDataFrame(rows, "userId long, movieId long, rating double, timestamp long")
+    sims = spark.createDataFrame([(i, i + 1, 0.5) for i in range(19)], "p1 long, p2 long, sim double")
+    plan = C.recommend_items(ratings, sims)._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" not in plan and plan.count("Exchange hashpartitioning(user") == 1
