@@ -1,10 +1,13 @@
-"""Logistic regression: fitted to a sample in memory, then improved by sums over any number of rows."""
+"""Logistic regression: fitted in memory, or by sums over any number of rows."""
 
 from __future__ import annotations
 
 import copy
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -60,3 +63,38 @@ class Logistic:
         out = copy.copy(self)
         out.weights = self.weights - step * min(1.0, 1 / max(np.abs(step).max(), 1e-12))
         return out
+
+
+def _all_sums(model: Logistic):
+    def add_up(batches):
+        total = 0.0
+        for batch in batches:
+            if batch.num_rows:
+                total = total + model.sums(np.array(batch.column(0).to_pylist()), batch.column(1).to_numpy())
+        if not np.isscalar(total):
+            yield pa.record_batch([pa.array(np.arange(len(total))), pa.array(total)], ["place", "value"])
+    return add_up
+
+
+def fit_rows(rows: DataFrame, n_features: int, steps: int = 50) -> Logistic:
+    """The model of all ``rows`` (features as array<double>, label 0 or 1), which never leave Spark.
+
+    Every Newton step is one pass that gathers sums. They are added as decimals, so reruns agree.
+    """
+    x, y = (F.col(c) for c in rows.columns)
+    found = rows.agg(F.count(y), F.coalesce(F.sum(y), F.lit(0)), *(f(x[i]) for f in (F.avg, F.stddev_pop) for i in range(n_features))).first()
+    model = Logistic(np.zeros((0, n_features)), np.zeros(0))
+    n, positive = found[:2]
+    if n:
+        spread = np.array(found[2 + n_features:])
+        model.mean, model.scale = np.array(found[2:2 + n_features]), np.where(spread > 1e-9, spread, 1.0)
+        model.weights[0] = np.log((positive + 1) / (n - positive + 1))
+    if not 0 < positive < n:
+        return model  # one class only: the smoothed share is all there is to learn
+    for _ in range(steps):
+        sums = (rows.mapInArrow(_all_sums(model), "place long, value double").groupBy("place")
+                .agg(F.sum(F.col("value").cast("decimal(28,12)")).cast("double").alias("value")).orderBy("place").toPandas())
+        before, model = model, model.improved(sums["value"].to_numpy(float))
+        if np.abs(model.weights - before.weights).max() < 1e-6:
+            break
+    return model

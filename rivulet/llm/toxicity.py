@@ -20,12 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.logistic import Logistic
+from rivulet.llm.logistic import fit_rows
 from rivulet.session import ship_package, store
 from rivulet.sources.files import read_table
 
-#: Largest number of labelled documents that the weights are learned from.
-LABELLED = 10_000
 #: Letters that a disguising character may stand for; "" means that it was put in between.
 STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s",
               "!": "i", "|": "il", "+": "t", "*": "aeiou", ".": ("",), "-": ("",), "_": ("",), "'": ("",)}
@@ -267,25 +265,25 @@ def _weigh(toxic: np.ndarray, other: np.ndarray, share: float) -> np.ndarray:
     return np.log(chance / (1 - chance)) - np.log(share / (1 - share))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED):
-    """Word weights and a model on them, from at most ``labelled`` documents of ``labels`` (doc_id, toxic).
+def train_toxicity(docs: DataFrame, labels: DataFrame):
+    """Word weights and a model on them, from all documents that ``labels`` (doc_id, toxic) names.
 
-    Weights are first learned on either half of the sample and tried on the
+    Weights are first learned on either half of these and tried on the
     other, so that the model sees them as they act on new documents.
     """
     spark = docs.sparkSession
-    order = F.xxhash64("doc_id", F.lit("toxicity"))
-    marks = (labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-             .orderBy(order, "doc_id").limit(labelled).withColumnRenamed("doc_id", "marked"))
-    sample = store(docs.where(F.length("text") > 0).select("doc_id", "text").join(F.broadcast(marks), F.col("doc_id") == F.col("marked"))
-                   .select("text", F.pmod(order, F.lit(2)).cast("int").alias("fold"), "toxic").limit(labelled).repartition(16), "toxicity-sample")
-    restorer = Restorer(character_model(docs), word_counts(sample))
-    sizes = {(r["fold"], r["toxic"]): r["count"] for r in sample.groupBy("fold", "toxic").count().collect()}
+    marks = (labels.where("doc_id is not null and toxic in (0, 1)")
+             .groupBy(F.col("doc_id").alias("marked")).agg(F.max("toxic").cast("int").alias("toxic")))
+    half = F.pmod(F.xxhash64("doc_id", F.lit("toxicity")), F.lit(2)).cast("int").alias("fold")
+    labelled = store(docs.where(F.length("text") > 0).select("doc_id", "text").join(marks, F.col("doc_id") == F.col("marked"))
+                   .repartition("doc_id").select("text", half, "toxic"), "toxicity-labelled")
+    restorer = Restorer(character_model(docs), word_counts(labelled))
+    sizes = {(r["fold"], r["toxic"]): r["count"] for r in labelled.groupBy("fold", "toxic").count().collect()}
     total = sum(sizes.values())
     share = (sum(n for (_, t), n in sizes.items() if t) + 1) / (total + 2)
     by = {f"{'toxic' if t else 'other'}{fold}": F.coalesce(F.sum(F.when((F.col("fold") == fold) & (F.col("toxic") == t), F.col("n"))), F.lit(0))
           for fold in (0, 1) for t in (0, 1)}
-    words = (sample.mapInArrow(_count_words(spark.sparkContext.broadcast(restorer)), "word string, fold int, toxic int, n long")
+    words = (labelled.mapInArrow(_count_words(spark.sparkContext.broadcast(restorer)), "word string, fold int, toxic int, n long")
              .groupBy("word").agg(*(c.alias(k) for k, c in by.items()))
              .where("toxic0 + toxic1 >= 2 and toxic0 + toxic1 > 0.3 * (other0 + other1)").toPandas())
     toxic, other = words[["toxic0", "toxic1"]].to_numpy(float), words[["other0", "other1"]].to_numpy(float)
@@ -299,19 +297,19 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED)
     def judge(texts: pa.Array, folds: pa.Array) -> pa.Array:
         return pa.array([halves.value[f].document(t) for t, f in zip(texts.to_pylist(), folds.to_pylist(), strict=True)],
                         pa.list_(pa.float64()))
-    rows = sample.select(F.arrow_udf(judge, "array<double>")("text", "fold").alias("x"), "toxic").collect()
-    model = Logistic(np.array([r["x"] for r in rows]).reshape(-1, 5), np.array([r["toxic"] for r in rows], np.int64))
+    judged = store(labelled.select(F.arrow_udf(judge, "array<double>")("text", "fold").alias("x"), "toxic"), "toxicity-features")
+    model = fit_rows(judged, 5)
     return WordWeights(weights(toxic.sum(axis=1), other.sum(axis=1)), restorer), model
 
 
-def with_toxicity(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED) -> DataFrame:
+def with_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with ``_toxicity``, the chance from 0 to 1 that the text is toxic.
 
     Only texts are judged. Null and empty texts are judged as texts without
     weighty words; without labels all documents score the same.
     """
     ship_package(docs.sparkSession)
-    trained = docs.sparkSession.sparkContext.broadcast(train_toxicity(docs, labels, labelled))
+    trained = docs.sparkSession.sparkContext.broadcast(train_toxicity(docs, labels))
 
     def score(texts: pa.Array) -> pa.Array:
         weights, model = trained.value

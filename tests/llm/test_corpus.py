@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rivulet.llm import (components, decontaminate, line_dedup, page_text, quality, simhash, source_mix,
                          substring_dedup, token_counts, toxicity, vector_search)
+from rivulet.llm.logistic import Logistic, fit_rows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -345,3 +346,21 @@ def test_long_tokens_take_linear_time():
     assert "\u4e00\u662f" in restorer.tokens("\u7684\u4e00\u662f")
     mail = "write to a.b@mail.example, c@d.example+e@f.example or @none"  # made up for the test
     assert [mail[a:b] for a, b, _ in token_counts.private_spans(mail)] == ["a.b@mail.example", "c@d.example", "+e@f.example"]
+
+
+def test_toxic_words_are_learned_from_all_labelled_documents(spark):
+    """Made-up words, each in three toxic documents among 24,000 labelled ones."""
+    words = ["".join("bdfgklmnprst"[(i // 12 ** k) % 12] + "aeiou"[(i + k) % 5] for k in range(4)) for i in range(40)]
+    rows = [(i, f"plain talk {words[i // 3]}" if i < 120 else "plain talk again", int(i < 120)) for i in range(24_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    weights, model = toxicity.train_toxicity(docs, docs.select("doc_id", "toxic"))
+    assert set(words) <= set(weights.weights)
+    toxic, plain = model.chance(np.array([weights.document(f"talk {words[0]}"), weights.document("plain talk")]))
+    assert toxic > plain
+
+
+def test_logistic_fit_by_sums_equals_the_fit_in_memory(spark):
+    x = np.random.default_rng(3).normal(size=(600, 2))
+    y = (x @ [2.0, -1.0] + np.random.default_rng(4).normal(size=600) > 0.5).astype(int)
+    rows = spark.createDataFrame([(a.tolist(), int(b)) for a, b in zip(x, y, strict=True)], "x array<double>, toxic int")
+    assert np.allclose(fit_rows(rows, 2).chance(x), Logistic(x, y).chance(x), atol=1e-6)
