@@ -12,8 +12,8 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections import Counter
-from itertools import chain
+from collections import Counter, defaultdict
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -43,11 +43,21 @@ _CODE = np.array([0 if c < 33 else 1 + (c | 32) - 97 if chr(c).isascii() and chr
 STRETCHED, LETTER, SIGN = re.compile(r"(.)\1\1"), re.compile(r"[^\W\d_]"), re.compile(r"[\d@$!|+*._-]")
 SPACED = re.compile(r"(?<!\S)[^\w\s]*?(\S(?:\s\S)+)[^\w\s]*(?!\S)")
 INNER = re.compile(r"[\w@$|+*]")
+#: Common punctuation around words; none of it may stand for a letter there.
+EDGES = ".,;:!?\"'()[]-"
+#: Most tokens that a task remembers at a time.
+REMEMBERED = 300_000
 #: Runs of scripts that put no spaces between words (Thai to Khmer, kana, Chinese), and the lengths of the pieces read from them.
 UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]{2,}")
 PIECES = (2, 3)
 
 
+@lru_cache(maxsize=4096)
+def _classes(letters: str) -> tuple[int, ...]:
+    """Character classes of the bytes of some letters."""
+    return tuple(_CODE[np.frombuffer(letters.encode("utf-8", "surrogatepass"), np.uint8)].tolist())
+
+
 def looks_disguised(token: str) -> bool:
     """Whether characters are stretched, or letters stand beside signs that may replace or part them."""
     letter = LETTER.search(token)
@@ -133,8 +143,8 @@ class Restorer:
             for (a, b), (score, spelt) in states.items():
                 for letters, cost in options:
                     total, x, y = score + cost, a, b
-                    for code in _CODE[np.frombuffer(letters.encode("utf-8", "surrogatepass"), np.uint8)].tolist():
-                        total += float(self.model[x, y, code])
+                    for code in _classes(letters):
+                        total += self.model.item(x, y, code)
                         x, y = y, code
                     if (x, y) not in reached or total > reached[x, y][0]:
                         reached[x, y] = (total, (spelt, letters))
@@ -204,8 +214,9 @@ class Restorer:
 
     def plain(self, token: str) -> str:
         """A token in lower case without punctuation around it, restored if it looks disguised."""
-        if token.isalpha() and not looks_disguised(token):
-            return token
+        core = token.strip(EDGES)
+        if core.isalpha() and not STRETCHED.search(core):
+            return core
         core = without_edges(token)
         bare = core.strip("*$%&|+")
         if bare.isalpha() and not STRETCHED.search(bare):
@@ -219,18 +230,41 @@ def features_of(word: str) -> list[str]:
     return [word, *(f"^{word[:n]}" for n in BEGINNINGS if len(word) >= n)]
 
 
+class TokenFeatures(dict):
+    """Features of each raw token (those among ``wanted``, if given), worked out once; forgets all when it holds too many."""
+
+    def __init__(self, restorer: Restorer, wanted: set[str] | None = None, limit: int = REMEMBERED):
+        super().__init__()
+        self.restorer, self.wanted, self.limit = restorer, wanted, limit
+
+    def __missing__(self, token: str) -> list[str]:
+        if len(self) >= self.limit:
+            self.clear()
+        features, wanted = features_of(self.restorer.plain(token)), self.wanted
+        found = self[token] = features if wanted is None else [f for f in features if f in wanted]
+        return found
+
+    def __reduce__(self):
+        return TokenFeatures, (self.restorer, self.wanted, self.limit)
+
+    def document(self, text: str) -> set[str]:
+        """Distinct features of a text."""
+        return set().union(*filter(None, map(self.__getitem__, self.restorer.tokens(text))))
+
+
 class WordWeights(dict):
     """Weight of each raw token, worked out once; forgets all when it holds too many."""
 
-    def __init__(self, weights: dict[str, float], restorer: Restorer, limit: int = 300_000):
+    def __init__(self, weights: dict[str, float], restorer: Restorer, limit: int = REMEMBERED):
         super().__init__()
         self.weights, self.restorer, self.limit = weights, restorer, limit
+        self.beginnings = {f[1:]: w for f, w in weights.items() if f.startswith("^")}
 
     def __missing__(self, token: str) -> float:
         if len(self) >= self.limit:
             self.clear()
-        known = self.weights
-        found = self[token] = max(known.get(f, 0.0) for f in features_of(self.restorer.plain(token)))
+        word, begins = self.restorer.plain(token), self.beginnings
+        found = self[token] = max(self.weights.get(word, 0.0), *[begins.get(word[:n], 0.0) for n in BEGINNINGS])
         return found
 
     def __reduce__(self):
@@ -245,17 +279,15 @@ class WordWeights(dict):
         return [*(found + [0.0] * 3)[:3], sum(found) / (1 + np.sqrt(len(tokens))), float(np.log1p(len(tokens)))]
 
 
-def _count_words(restorer):
+def _count_words(features):
     def count(batches):
-        plain, tokens = restorer.value.plain, restorer.value.tokens
         for batch in batches:
-            counts: Counter = Counter()
-            for text, fold, toxic in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-                counts.update((f, fold, toxic) for f in set(chain.from_iterable(features_of(plain(t)) for t in tokens(text))))
-            rows = list(counts)
-            yield pa.record_batch([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int32()),
-                                   pa.array([r[2] for r in rows], pa.int32()), pa.array(list(counts.values()), pa.int64())],
-                                  ["word", "fold", "toxic", "n"])
+            counts: defaultdict[int, Counter] = defaultdict(Counter)
+            for text, fold in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                counts[fold].update(features.value.document(text))
+            for fold, found in counts.items():
+                yield pa.record_batch([pa.array(list(found), pa.string()), pa.array(np.full(len(found), fold), pa.int32()),
+                                       pa.array(list(found.values()), pa.int64())], ["word", "fold", "n"])
     return count
 
 
@@ -281,11 +313,18 @@ def train_toxicity(docs: DataFrame, labels: DataFrame):
     sizes = {(r["fold"], r["toxic"]): r["count"] for r in labelled.groupBy("fold", "toxic").count().collect()}
     total = sum(sizes.values())
     share = (sum(n for (_, t), n in sizes.items() if t) + 1) / (total + 2)
-    by = {f"{'toxic' if t else 'other'}{fold}": F.coalesce(F.sum(F.when((F.col("fold") == fold) & (F.col("toxic") == t), F.col("n"))), F.lit(0))
-          for fold in (0, 1) for t in (0, 1)}
-    words = (labelled.mapInArrow(_count_words(spark.sparkContext.broadcast(restorer)), "word string, fold int, toxic int, n long")
-             .groupBy("word").agg(*(c.alias(k) for k, c in by.items()))
-             .where("toxic0 + toxic1 >= 2 and toxic0 + toxic1 > 0.3 * (other0 + other1)").toPandas())
+
+    def counted(toxic: int, wanted: set[str] | None = None) -> DataFrame:
+        """Number of toxic or other documents with each feature, in either half."""
+        name = "toxic" if toxic else "other"
+        halves = [F.sum(F.when(F.col("fold") == fold, F.col("n")).otherwise(0)).alias(f"{name}{fold}") for fold in (0, 1)]
+        features = spark.sparkContext.broadcast(TokenFeatures(restorer, wanted))
+        return (labelled.where(F.col("toxic") == toxic).mapInArrow(_count_words(features), "word string, fold int, n long")
+                .groupBy("word").agg(*halves))
+    # Only words of several toxic documents can tell; the many other documents are searched for these alone.
+    words = counted(1).where("toxic0 + toxic1 >= 2").toPandas()
+    words = words.merge(counted(0, set(words["word"])).toPandas(), "left", "word").fillna({"other0": 0, "other1": 0})
+    words = words[words.toxic0 + words.toxic1 > 0.3 * (words.other0 + words.other1)]
     toxic, other = words[["toxic0", "toxic1"]].to_numpy(float), words[["other0", "other1"]].to_numpy(float)
 
     def weights(t: np.ndarray, o: np.ndarray) -> dict[str, float]:

@@ -335,6 +335,17 @@ def test_kept_words_round_trip(spark):
     assert row["kept"] == "a b c\x1cd e" and hashlib.sha256(row["kept"].encode()).hexdigest()
 
 
+def test_words_are_searched_only_for_wanted_features():
+    restorer = toxicity.Restorer(np.zeros([toxicity.SYMBOLS] * 3))
+    text = 'Plainly, "plain" planes; plan.'  # made up for the test
+    everything = toxicity.TokenFeatures(restorer).document(text)
+    assert everything == {"plainly", "^plai", "^plain", "^plainl", "^plainly", "plain", "planes", "^plan", "^plane", "^planes", "plan"}
+    wanted = {"plain", "^plan", "^other"}
+    assert toxicity.TokenFeatures(restorer, wanted).document(text) == {"plain", "^plan"}
+    weights = toxicity.WordWeights({"plain": 2.0, "^plan": 3.0}, restorer)
+    assert [weights[t] for t in ("plain,", "planes;", "Plan.".lower(), "plai")] == [2.0, 3.0, 3.0, 0.0]
+
+
 def test_long_tokens_take_linear_time():
     restorer = toxicity.Restorer(np.zeros([toxicity.SYMBOLS] * 3), {"a": 2})
     start = time.process_time()
