@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -85,9 +85,9 @@ def _triples(batches):
 
 def character_model(docs: DataFrame) -> np.ndarray:
     """Log-probability of each character class after any two others, from all texts of ``docs``."""
-    rows = (docs.select("text").mapInArrow(_triples, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n")).toPandas())
+    rows = docs.select("text").mapInArrow(_triples, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(SYMBOLS ** 3)
-    counts[rows["triple"].to_numpy(np.int64)] = rows["n"].to_numpy(float)
+    counts[rows["triple"].to_numpy()] = rows["n"].to_numpy()
     counts = counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
     single = counts.sum(axis=(0, 1)) + 1
     pairs = counts.sum(axis=0) + 5 * single / single.sum()
@@ -96,27 +96,41 @@ def character_model(docs: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True)).astype(np.float32)
 
 
-def word_counts(docs: DataFrame) -> dict[str, int]:
-    """In how many texts of ``docs`` each word stands, for words of letters only in two texts or more."""
+def word_counts(docs: DataFrame) -> pa.Table:
+    """In how many texts of ``docs`` each word stands (word, n), for words of letters only in two texts or more."""
     words = F.array_distinct(F.transform(F.split(F.lower("text"), "\\s+"), lambda w: F.regexp_replace(w, r"^\P{L}+|\P{L}+$", "")))
-    rows = (docs.select(F.explode(words).alias("word")).where(F.col("word").rlike(r"^\p{L}+$"))
-            .groupBy("word").agg(F.count(F.lit(1)).alias("n")).where("n > 1").toPandas())
-    return dict(zip(rows["word"].tolist(), rows["n"].tolist(), strict=True))
+    return (docs.select(F.explode(words).alias("word")).where(F.col("word").rlike(r"^\p{L}+$"))
+            .groupBy("word").agg(F.count(F.lit(1)).alias("n")).where("n > 1").toArrow())
 
 
 class Restorer:
     """Plain spelling of disguised words.
 
-    ``counts`` says how often words are used; with it, letters that stand apart are
-    divided into words.
+    ``counts`` (word, n) says how often words are used; with it, letters that stand apart are
+    divided into words. It stays a packed table until the first such letters are met, which
+    happens in tasks: there may be too many words to hold each as an object where the model is learned.
     """
 
-    def __init__(self, model: np.ndarray, counts: dict[str, int] | None = None):
+    def __init__(self, model: np.ndarray, counts: pa.Table | dict[str, int] | None = None):
         self.model = model
-        counts = counts or {}
-        self.unknown = -float(np.log(1 + sum(counts.values())))  # log-probability of a letter outside known words
-        self.known = {word: float(np.log(n)) + self.unknown for word, n in counts.items()}
-        self.ordered = sorted(counts)
+        if not isinstance(counts, pa.Table):
+            counts = pa.table({"word": pa.array(list(counts or {}), pa.string()), "n": pa.array(list((counts or {}).values()), pa.int64())})
+        self.counts = counts
+
+    @cached_property
+    def unknown(self) -> float:
+        """Log-probability of a letter outside known words."""
+        return -float(np.log(1 + self.counts["n"].to_numpy().sum()))
+
+    @cached_property
+    def known(self) -> dict[str, float]:
+        """Log-probability of each known word."""
+        chances = np.log(self.counts["n"].to_numpy()) + self.unknown
+        return dict(zip(self.counts["word"].to_pylist(), chances.tolist(), strict=True))
+
+    @cached_property
+    def ordered(self) -> list[str]:
+        return sorted(self.known)
 
     def choices(self, word: str) -> list[list[tuple[str, float]]]:
         """What each character may stand for, with the log-probability of the disguise."""
@@ -322,8 +336,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame):
         return (labelled.where(F.col("toxic") == toxic).mapInArrow(_count_words(features), "word string, fold int, n long")
                 .groupBy("word").agg(*halves))
     # Only words of several toxic documents can tell; the many other documents are searched for these alone.
-    words = counted(1).where("toxic0 + toxic1 >= 2").toPandas()
-    words = words.merge(counted(0, set(words["word"])).toPandas(), "left", "word").fillna({"other0": 0, "other1": 0})
+    words = counted(1).where("toxic0 + toxic1 >= 2").toArrow().to_pandas()
+    words = words.merge(counted(0, set(words["word"])).toArrow().to_pandas(), "left", "word").fillna({"other0": 0, "other1": 0})
     words = words[words.toxic0 + words.toxic1 > 0.3 * (words.other0 + words.other1)]
     toxic, other = words[["toxic0", "toxic1"]].to_numpy(float), words[["other0", "other1"]].to_numpy(float)
 

@@ -7,6 +7,7 @@ import math
 import os
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -359,6 +360,18 @@ def test_long_tokens_take_linear_time():
     assert [mail[a:b] for a, b, _ in token_counts.private_spans(mail)] == ["a.b@mail.example", "c@d.example", "+e@f.example"]
 
 
+def test_known_words_stay_packed_where_the_model_is_learned(spark):
+    """100,000 made-up words in two texts each take a few bytes more than their letters."""
+    docs = spark.range(200_000).selectExpr("translate(id % 100000, '0123456789', 'abcdefghij') as text")
+    tracemalloc.start()
+    try:
+        restorer = toxicity.Restorer(np.zeros([toxicity.SYMBOLS] * 3, np.float32), toxicity.word_counts(docs))
+        assert tracemalloc.get_traced_memory()[1] < 5e6
+    finally:
+        tracemalloc.stop()
+    assert len(restorer.known) == 100_000 and restorer.ordered[:2] == ["a", "b"]
+
+
 def test_toxic_words_are_learned_from_all_labelled_documents(spark):
     """Made-up words, each in three toxic documents among 24,000 labelled ones."""
     words = ["".join("bdfgklmnprst"[(i // 12 ** k) % 12] + "aeiou"[(i + k) % 5] for k in range(4)) for i in range(40)]
