@@ -83,6 +83,28 @@ def test_small_forest_grid(spark, sf001):
     assert len(rows) == 4 and sum(r.best for r in rows) == 1
 
 
+def test_grid_search_holds_few_trees_and_scores_whole_forests(spark, sf001, monkeypatch):
+    from pyspark.ml.evaluation import RegressionEvaluator
+    from pyspark.ml.regression import RandomForestRegressor
+    from pyspark.ml.tuning import CrossValidator
+    train = P._train_test(spark, sf001)[0]
+    forest = RandomForestRegressor(featuresCol="fv", labelCol="label", numTrees=12, maxDepth=6, seed=1)
+    whole = CrossValidator(estimator=forest, estimatorParamMaps=[{}], numFolds=2, seed=7,
+                           evaluator=RegressionEvaluator(metricName="mae")).fit(train).avgMetrics[0]
+    nodes, fit = [], RandomForestRegressor.fit
+
+    def counted(self, data):
+        model = fit(self, data)
+        nodes.append(model.totalNumNodes)
+        return model
+    monkeypatch.setattr(RandomForestRegressor, "fit", counted)
+    monkeypatch.setattr(P, "NODES_HELD", 512)
+    rows = P.purchase_forest_grid_search(spark, sf001, trees=(5, 12), depths=(6,), folds=2).collect()
+    assert max(nodes) <= 512 and len(nodes) == 24
+    assert [r.num_trees for r in rows] == [5, 12]
+    assert -rows[1].mean_score == pytest.approx(whole, rel=0.15)  # other seeds alone change it by 7 %
+
+
 def test_scoring_matches_model(spark, sf001):
     coef = {r.term: r.coefficient for r in P.purchase_linear_regression(spark, sf001).collect()}
     scored = P.score_with_fitted_model(spark, sf001).join(
