@@ -61,13 +61,15 @@ def with_item_weights(ratings: DataFrame, user: str = "userId", item: str = "mov
 _PACKED_SCHEMA = "p1 long, v1 double, p2s array<long>, v2s array<double>"
 #: Pairs that one task unpacks and sums; the number of tasks follows from it.
 PAIRS_PER_TASK = 1_000_000
+#: Packed pairs that one task sends, so that it holds them in memory; each takes 16 bytes.
+PAIRS_SENT_PER_TASK = 4_000_000
 #: Neighbours that an item has on average: 20 of its own, and it is one of the 20 of others.
 NEIGHBOURS = 40
 
 
-def _light_pairs(r: DataFrame) -> DataFrame:
-    """Every item of a user with the items after it in the user's sorted history."""
-    h = (r.groupBy("u").agg(F.sort_array(F.collect_list(F.struct("i", "r"))).alias("h"))
+def _light_pairs(r: DataFrame, tasks: int) -> DataFrame:
+    """Every item of a user with the items after it in the user's sorted history, made by ``tasks`` tasks."""
+    h = (r.repartition(tasks, "u").groupBy("u").agg(F.sort_array(F.collect_list(F.struct("i", "r"))).alias("h"))
          .select(F.col("h.i").alias("ids"), F.col("h.r").alias("vals"), F.size("h").alias("n")))
     each = h.select("ids", "vals", "n", F.posexplode("ids").alias("pos", "p1")).where("pos < n - 1")
     rest = F.col("pos") + 2, F.col("n")
@@ -123,12 +125,13 @@ def pair_dot_products(weighted: DataFrame, user: str = "userId", item: str = "mo
     Takes the rows of ``with_item_weights``.
     """
     r = weighted.select(F.col(user).alias("u"), F.col(item).alias("i"), F.col(value).cast("double").alias("r"), "history")
-    packed = _light_pairs(r.where(F.col("history") <= heavy_threshold).drop("history"))
+    n_pairs = r.agg(F.sum((F.col("history") - 1) / 2)).first()[0] or 0
+    packed = _light_pairs(r.where(F.col("history") <= heavy_threshold).drop("history"),
+                          math.ceil(n_pairs / PAIRS_SENT_PER_TASK) or 1)
     heavy = r.where(F.col("history") > heavy_threshold).drop("history")
     n_users, n_items = heavy.agg(F.count_distinct("u"), F.count_distinct("i")).first()
     if n_users:
         packed = packed.unionByName(_heavy_pairs(heavy, n_users, n_items, block_size, users_per_task))
-    n_pairs = r.agg(F.sum((F.col("history") - 1) / 2)).first()[0] or 0
     pairs = packed.repartition(math.ceil(n_pairs / PAIRS_PER_TASK) or 1, "p1").select(
         "p1", "v1", "v2s", F.posexplode("p2s").alias("pos", "p2"))
     return pairs.groupBy("p1", "p2").agg(F.sum(F.col("v1") * F.col("v2s")[F.col("pos")]).alias("dot"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -164,6 +165,15 @@ def test_pairs_are_shuffled_packed_and_only_once(spark, monkeypatch):
     assert "Generate posexplode(p2s" in plan[0]
 
 
+def test_tasks_send_a_bounded_number_of_pairs(spark, monkeypatch):
+    """950 pairs are sent by 10 tasks, so that none has to move them to disk."""
+    monkeypatch.setattr(C, "PAIRS_SENT_PER_TASK", 100)
+    rows = [(u, i, 1.0 + (u * i) % 5, 1) for u in range(5) for i in range(20)]
+    weighted = C.with_item_weights(spark.createDataFrame(rows, "userId long, movieId long, rating double, timestamp long"))
+    plan = C.similar_items(weighted)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(u#\d+L?, 10\)", plan)) == 1
+
+
 def test_scores_are_shuffled_packed_and_only_once(spark, monkeypatch):
     """Neighbours travel to the user as arrays; rated items are left out there, without a join."""
     monkeypatch.setattr(C, "PAIRS_PER_TASK", 100)
