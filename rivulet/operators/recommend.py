@@ -172,12 +172,14 @@ def neighbour_scores(ratings: DataFrame, sims: DataFrame, user: str = "userId",
     user. The item itself is among them, without a similarity: so a
     user's rated items are known where the scores are summed.
     """
-    near = (mirrored(sims).groupBy("nbr").agg(F.sort_array(F.collect_list(F.struct("item", "sim"))).alias("l"))
+    r = ratings.select(F.col(user).alias("user"), F.col(item).alias("nbr"), F.col(rating).alias("r"))
+    sent = r.count() * NEIGHBOURS
+    senders = math.ceil(sent / PAIRS_SENT_PER_TASK) or 1
+    near = (mirrored(sims).repartition(senders, "nbr").groupBy("nbr").agg(F.sort_array(F.collect_list(F.struct("item", "sim"))).alias("l"))
             .select("nbr", F.concat(F.array("nbr"), F.col("l.item")).alias("items"),
                     F.concat(F.array(F.lit(None).cast("double")), F.col("l.sim")).alias("sims")))
-    r = ratings.select(F.col(user).alias("user"), F.col(item).alias("nbr"), F.col(rating).alias("r"))
-    tasks = math.ceil(r.count() * NEIGHBOURS / PAIRS_PER_TASK) or 1
-    each = r.join(near, "nbr").select("user", "r", "items", "sims").repartition(tasks, "user").select(
+    each = r.repartition(senders, "nbr").join(near, "nbr").select("user", "r", "items", "sims").repartition(
+        math.ceil(sent / PAIRS_PER_TASK) or 1, "user").select(
         "user", "r", "sims", F.posexplode("items").alias("pos", "item"))
     sim = F.col("sims")[F.col("pos")]
     return (each.groupBy("user", "item")

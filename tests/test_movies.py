@@ -182,3 +182,13 @@ def test_scores_are_shuffled_packed_and_only_once(spark, monkeypatch):
     sims = spark.createDataFrame([(i, i + 1, 0.5) for i in range(19)], "p1 long, p2 long, sim double")
     plan = C.recommend_items(ratings, sims)._jdf.queryExecution().executedPlan().toString()
     assert "LeftAnti" not in plan and plan.count("Exchange hashpartitioning(user") == 1
+
+
+def test_tasks_send_a_bounded_number_of_neighbours(spark, monkeypatch):
+    """100 ratings with room for 40 neighbours each are sent by 4 tasks; both sides of the join are dealt out once."""
+    monkeypatch.setattr(C, "PAIRS_SENT_PER_TASK", 1000)
+    rows = [(u, i, 1.0 + (u * i) % 5, 1) for u in range(5) for i in range(20)]
+    ratings = spark.createDataFrame(rows, "userId long, movieId long, rating double, timestamp long")
+    sims = spark.createDataFrame([(i, i + 1, 0.5) for i in range(19)], "p1 long, p2 long, sim double")
+    plan = C.recommend_items(ratings, sims)._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"hashpartitioning\(nbr#\d+L?, (\d+)\)", plan) == ["4", "4"]
