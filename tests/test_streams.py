@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import time
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rivulet.plans import streams as P
+from rivulet.session import checkpoint_dir
 from rivulet.streaming import jobs as J
 from rivulet.streaming import keyed_table, sinks
 from rivulet.streaming.keyed_table import KeyedTable
@@ -54,6 +56,20 @@ def test_window_counts_lie_within_bounds(spark, data_root, folder):
         assert {k for k, (least, _) in want.items() if least} <= {r[:2] for r in found}
 
 
+def test_window_state_has_no_spare_partitions(spark, data_root):
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        found = set(glob.glob(os.path.join(checkpoint_dir(spark).removeprefix("file:"), "window-line-count-*")))
+        P.stream_window_line_count(spark, os.path.join(data_root, "sf0.001"), batch_rows=20_000)
+        (new,) = set(glob.glob(os.path.join(checkpoint_dir(spark).removeprefix("file:"), "window-line-count-*"))) - found
+        assert len([p for p in os.listdir(os.path.join(new, "checkpoint", "state", "0")) if p.isdigit()]) == 2
+        assert spark.conf.get(key) == "7"
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_tables_are_replayed_in_order(spark, tmp_out):
     rows = [(i, f"line {i}") for i in range(95)]
     path = os.path.join(tmp_out, "lines.parquet")
