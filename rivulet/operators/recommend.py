Best item pairs are found from blocks of ratings: recommend_for_chosen_users

Symptom: recommend_for_chosen_users shuffled 545 MB for 773,322 ratings (0.01 GB).
Evidence: 325 MB of it were item pairs. Every user sent each rated item together with all later ones, so a rating travelled about 60 times; one stage then spent 53 CPU seconds on unpacking and adding the pairs.
Fix: Items are cut into blocks of ids. A task gets the users' ratings in two blocks, adds up their pairs item by item and passes on only the best neighbours. Users still send packed pairs where blocks would be more to send. All pairs of an operator call without top_n are made as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1425 -> 689 s, shuffle 8.85 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 4 -> 9 s, peak JVM execution memory of a task 268 -> 135 MB; at 6 GB of input CPU 8353 -> 2714 s, shuffle 59.15 -> 23.14 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.92 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 504 -> 470 MB.

@@ -5,7 +5,13 @@ over users who rated both, divided by the norms over all of each item's
 ratings; each rating is divided by its item's norm beforehand. Computing the dot products means summing ``r(u,i) * r(u,j)`` over
 every user's pairs of rated items, which is quadratic in a user's history.
 Pairs outnumber ratings many times, so they never travel as rows of their own.
-What is sent is packed, one row per user and lower item with arrays of the higher items:
+
+Where only the best neighbours are asked for, items are cut into blocks by their ids. A task gets
+every user's ratings in two of the blocks, sums their pairs and passes on the best
+of each item. A rating is sent once per block, not once per item that its user rated.
+
+Where all pairs are asked for, or histories are so short that blocks would be more to send, pairs
+are sent packed, one row per user and lower item with arrays of the higher items:
 
 - users with at most ``heavy_threshold`` ratings send the rest of their sorted
   history with each of their items;
@@ -13,8 +19,8 @@ What is sent is packed, one row per user and lower item with arrays of the highe
   the users becomes one group in which a dense block of the Gram matrix is
   accumulated with NumPy, so the work of one hot user is spread over all block pairs.
 
-The rows are shuffled once, by the lower item. Its pairs are unpacked, summed and
-ranked where they arrive, so the result is exact.
+Either way the packed pairs are shuffled once, by the lower item. They are unpacked,
+summed and ranked where they arrive, so the result is exact.
 """
 
 from __future__ import annotations
@@ -23,6 +29,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,6 +70,8 @@ _PACKED_SCHEMA = "p1 long, v1 double, p2s array<long>, v2s array<double>"
 PAIRS_PER_TASK = 1_000_000
 #: Packed pairs that one task sends, so that it holds them in memory; each takes 16 bytes.
 PAIRS_SENT_PER_TASK = 4_000_000
+#: Pairs that one task sums up when it gets two blocks of items, and ratings that it holds for that (about 65 bytes each).
+BLOCK_PAIRS_PER_TASK, RATINGS_PER_TASK = 10_000_000, 2_000_000
 #: Neighbours that an item has on average: 20 of its own, and it is one of the 20 of others.
 NEIGHBOURS = 40
 
@@ -118,20 +127,82 @@ def _heavy_pairs(r: DataFrame, n_users: int, n_items: int, block_size: int, user
     return block_pairs.groupBy("bi", "bj", "part").applyInPandas(_accumulate_block_pair, _PACKED_SCHEMA)
 
 
+def _best_of_blocks(table: pa.Table, top_n: int, margin: float) -> pa.Table:
+    """Each item of a lower block with the ``top_n`` items of a higher one that have the greatest dot products with it.
+
+    Items that come within ``margin`` of these are kept too. A row has one user's
+    ratings in both blocks. Lower items are summed one after the other, so memory
+    holds the ratings of two blocks but never all their pairs.
+    """
+    def flat(side):
+        parts = table[side].combine_chunks()
+        return parts.value_lengths().to_numpy(), parts.flatten().to_numpy()
+    (sizes, low), low_values = flat("low"), flat("low_values")[1]
+    (lengths, high), high_values = flat("high"), flat("high_values")[1]
+    starts = np.cumsum(lengths) - lengths
+    order = np.argsort(low, kind="stable")
+    owners, low_values = np.repeat(np.arange(len(sizes)), sizes)[order], low_values[order]
+    items, firsts = np.unique(low[order], return_index=True)
+    best, dots = [], []
+    for item, users, values in zip(items, np.split(owners, firsts[1:]), np.split(low_values, firsts[1:]), strict=True):
+        n = lengths[users]
+        places = np.repeat(starts[users] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        met, which = np.unique(high[places], return_inverse=True)
+        dot = np.bincount(which, np.repeat(values, n) * high_values[places])
+        met, dot = met[met > item], dot[met > item]
+        if len(dot) > top_n:
+            keep = ~(dot < np.partition(dot, -top_n)[-top_n] - margin)  # keeps NaN, the greatest value in Spark's order
+            met, dot = met[keep], dot[keep]
+        best.append(met)
+        dots.append(dot)
+    ends = np.cumsum([0, *map(len, best)])
+    return pa.table({"p1": items, "v1": np.ones(len(items)), "p2s": pa.ListArray.from_arrays(ends, np.concatenate(best)),
+                     "v2s": pa.ListArray.from_arrays(ends, np.concatenate(dots))})
+
+
+def _best_pairs(r: DataFrame, tasks: int, blocks: int, top_n: int, margin: float) -> DataFrame:
+    """The best pairs within every two blocks of items; blocks are ranges of ids with about equally many ratings."""
+    from rivulet.session import ship_package
+    ship_package(r.sparkSession)
+    borders = r.agg(F.percentile_approx("i", [k / blocks for k in range(blocks)])).first()[0]
+    block = F.size(F.filter(F.array(*map(F.lit, borders)), lambda b: b <= F.col("i")))
+    parts = (r.repartition(tasks, "u").groupBy("u", block.alias("block")).agg(F.collect_list(F.struct("i", "r")).alias("rated"))
+             .groupBy("u").agg(F.collect_list(F.struct("block", F.col("rated.i").alias("i"), F.col("rated.r").alias("r"))).alias("parts")))
+    met = (parts.select("parts", F.explode("parts").alias("a"))
+           .select("a", F.explode(F.filter("parts", lambda b: b["block"] >= F.col("a.block"))).alias("b")))
+    a, b = F.col("a.block"), F.col("b.block")
+    return (met.select((b * (b - 1) / 2 + a - 1).cast("int").alias("pair"), F.col("a.i").alias("low"), F.col("a.r").alias("low_values"),
+                       F.col("b.i").alias("high"), F.col("b.r").alias("high_values"))
+            .repartitionById(blocks * (blocks + 1) // 2, "pair").groupBy("pair")
+            .applyInArrow(lambda table: _best_of_blocks(table, top_n, margin), _PACKED_SCHEMA))
+
+
 def pair_dot_products(weighted: DataFrame, user: str = "userId", item: str = "movieId", value: str = "weight",
-                      heavy_threshold: int = 1000, block_size: int = 2000, users_per_task: int = 500) -> DataFrame:
+                      heavy_threshold: int = 1000, block_size: int = 2000, users_per_task: int = 500,
+                      top_n: int | None = None, margin: float = 0.0) -> DataFrame:
     """``(p1, p2, dot)`` for every item pair with ``p1 < p2`` rated by a common user.
 
-    Takes the rows of ``with_item_weights``.
+    Takes the rows of ``with_item_weights``. With ``top_n``, only pairs within
+    ``margin`` of the ``top_n`` best of their ``p1`` are sure to be there. Then users
+    can send blocks of ratings instead of pairs, if that is less.
     """
     r = weighted.select(F.col(user).alias("u"), F.col(item).alias("i"), F.col(value).cast("double").alias("r"), "history")
-    n_pairs = r.agg(F.sum((F.col("history") - 1) / 2)).first()[0] or 0
-    packed = _light_pairs(r.where(F.col("history") <= heavy_threshold).drop("history"),
-                          math.ceil(n_pairs / PAIRS_SENT_PER_TASK) or 1)
+    n_pairs, n_ratings = r.agg(F.sum((F.col("history") - 1) / 2), F.count(F.lit(1))).first()
+    n_pairs = n_pairs or 0
+    senders = math.ceil(n_pairs / PAIRS_SENT_PER_TASK) or 1
+    blocks = math.ceil(max(math.sqrt(2 * n_pairs / BLOCK_PAIRS_PER_TASK), 2 * n_ratings / RATINGS_PER_TASK)) or 1
+    if top_n and n_ratings * (blocks + 1) < n_pairs:
+        return _summed(_best_pairs(r.drop("history"), senders, blocks, top_n, margin), n_pairs)
+    packed = _light_pairs(r.where(F.col("history") <= heavy_threshold).drop("history"), senders)
     heavy = r.where(F.col("history") > heavy_threshold).drop("history")
     n_users, n_items = heavy.agg(F.count_distinct("u"), F.count_distinct("i")).first()
     if n_users:
         packed = packed.unionByName(_heavy_pairs(heavy, n_users, n_items, block_size, users_per_task))
+    return _summed(packed, n_pairs)
+
+
+def _summed(packed: DataFrame, n_pairs: float) -> DataFrame:
+    """Dot products from packed pairs, each item's in the task of the lower one."""
     pairs = packed.repartition(math.ceil(n_pairs / PAIRS_PER_TASK) or 1, "p1").select(
         "p1", "v1", "v2s", F.posexplode("p2s").alias("pos", "p2"))
     return pairs.groupBy("p1", "p2").agg(F.sum(F.col("v1") * F.col("v2s")[F.col("pos")]).alias("dot"))
@@ -146,7 +217,8 @@ def similar_items(weighted: DataFrame, top_n: int = 20, user: str = "userId", it
     ties, so a p1 may keep more than ``top_n`` pairs. All pairs of a p1 are in
     one task already, so ranking needs no further shuffle.
     """
-    dots = pair_dot_products(weighted, user, item, "weight", heavy_threshold, block_size)
+    dots = pair_dot_products(weighted, user, item, "weight", heavy_threshold, block_size,
+                             top_n=top_n, margin=2 * 10.0 ** -digits)
     sims = dots.select("p1", "p2", F.round("dot", digits).alias("sim"))
     w = Window.partitionBy("p1").orderBy(F.desc("sim"))
     return sims.withColumn("rk", F.rank().over(w)).where(F.col("rk") <= top_n).select("p1", "p2", "sim")

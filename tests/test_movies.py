@@ -6,6 +6,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rivulet.operators import recommend as C
@@ -174,6 +175,21 @@ def test_tasks_send_a_bounded_number_of_pairs(spark, monkeypatch):
     assert len(re.findall(r"hashpartitioning\(u#\d+L?, 10\)", plan)) == 1
 
 
+def test_best_pairs_from_blocks_of_items(spark, monkeypatch):
+    """Users send ratings by blocks of items, not pairs; the neighbours are those found among all pairs, ties included."""
+    monkeypatch.setattr(C, "BLOCK_PAIRS_PER_TASK", 5000)
+    rows = [(u, i * i, float((u * i) % 6), 1) for u in range(40) for i in range(60) if (u * 7 + i * 3) % 5 and (i != 7 or u == 3)]
+    rows += [(u, 10 ** 12, float("nan"), 1) for u in (1, 2)]
+    weighted = C.with_item_weights(spark.createDataFrame(rows, "userId long, movieId long, rating double, timestamp long"))
+    for digits in (12, 1):
+        sims = C.similar_items(weighted, 5, digits=digits)
+        assert "FlatMapGroupsInArrow" in sims._jdf.queryExecution().executedPlan().toString()
+        every = C.pair_dot_products(weighted).select("p1", "p2", F.round("dot", digits).alias("sim"))
+        best = every.withColumn("rk", F.rank().over(Window.partitionBy("p1").orderBy(F.desc("sim")))).where("rk <= 5").drop("rk")
+        got, want = (sorted((r.p1, r.p2, str(r.sim)) for r in t.collect()) for t in (sims, best))
+        assert got == want and len(got) > 250
+
+
 def test_scores_are_shuffled_packed_and_only_once(spark, monkeypatch):
     """Neighbours travel to the user as arrays; rated items are left out there, without a join."""
     monkeypatch.setattr(C, "PAIRS_PER_TASK", 100)
