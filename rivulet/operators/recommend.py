Neighbours are sent once per task instead of once per rating: recommend_grouped

Symptom: recommend_grouped shuffled 282 MB for 773,322 ratings (0.01 GB), and one stage took 25 of its CPU seconds.
Evidence: 149 MB of the shuffle were neighbour lists. Every rating took the list of its item along to the user, so an item's list travelled as often as it was rated; the last stage then unpacked and added them.
Fix: Users are dealt out to tasks. An item's neighbours go once to each task that has raters of it, together with these raters. The task adds up the scores user by user and passes on only the best items.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1440 -> 632 s, shuffle 9.15 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 319 -> 140 MB; at 6 GB of input CPU 6872 -> 2346 s, shuffle 61.18 -> 25.03 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 504 -> 470 MB.

@@ -72,6 +72,12 @@ PAIRS_PER_TASK = 1_000_000
 PAIRS_SENT_PER_TASK = 4_000_000
 #: Pairs that one task sums up when it gets two blocks of items, and ratings that it holds for that (about 65 bytes each).
 BLOCK_PAIRS_PER_TASK, RATINGS_PER_TASK = 10_000_000, 2_000_000
+#: A task that passes on only the best scores has room for so many times PAIRS_PER_TASK.
+ROOM_FOR_BEST = 5
+#: Ratings of a user whose neighbours are added up at a time.
+RATINGS_AT_A_TIME = 10_000
+#: Places of a prediction that count when predictions are ranked.
+RANK_DIGITS = 9
 #: Neighbours that an item has on average: 20 of its own, and it is one of the 20 of others.
 NEIGHBOURS = 40
 
@@ -127,6 +133,24 @@ def _heavy_pairs(r: DataFrame, n_users: int, n_items: int, block_size: int, user
     return block_pairs.groupBy("bi", "bj", "part").applyInPandas(_accumulate_block_pair, _PACKED_SCHEMA)
 
 
+def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The lengths of all lists of a column, and their values in a row."""
+    lists = lists.combine_chunks()
+    return lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
+
+
+def _places(starts: np.ndarray, lengths: np.ndarray, lists: np.ndarray) -> np.ndarray:
+    """Where the values of the chosen ``lists`` stand among the values of all lists."""
+    n = lengths[lists]
+    return np.repeat(starts[lists] - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+
+def _sums(ids: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct ``ids`` in order, and for each the sum of its ``values``."""
+    distinct, which = np.unique(ids, return_inverse=True)
+    return distinct, *(np.bincount(which, v) for v in values)
+
+
 def _best_of_blocks(table: pa.Table, top_n: int, margin: float) -> pa.Table:
     """Each item of a lower block with the ``top_n`` items of a higher one that have the greatest dot products with it.
 
@@ -134,21 +158,16 @@ def _best_of_blocks(table: pa.Table, top_n: int, margin: float) -> pa.Table:
     ratings in both blocks. Lower items are summed one after the other, so memory
     holds the ratings of two blocks but never all their pairs.
     """
-    def flat(side):
-        parts = table[side].combine_chunks()
-        return parts.value_lengths().to_numpy(), parts.flatten().to_numpy()
-    (sizes, low), low_values = flat("low"), flat("low_values")[1]
-    (lengths, high), high_values = flat("high"), flat("high_values")[1]
+    (sizes, low), low_values = _flat(table["low"]), _flat(table["low_values"])[1]
+    (lengths, high), high_values = _flat(table["high"]), _flat(table["high_values"])[1]
     starts = np.cumsum(lengths) - lengths
     order = np.argsort(low, kind="stable")
     owners, low_values = np.repeat(np.arange(len(sizes)), sizes)[order], low_values[order]
     items, firsts = np.unique(low[order], return_index=True)
     best, dots = [], []
     for item, users, values in zip(items, np.split(owners, firsts[1:]), np.split(low_values, firsts[1:]), strict=True):
-        n = lengths[users]
-        places = np.repeat(starts[users] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        met, which = np.unique(high[places], return_inverse=True)
-        dot = np.bincount(which, np.repeat(values, n) * high_values[places])
+        places = _places(starts, lengths, users)
+        met, dot = _sums(high[places], np.repeat(values, lengths[users]) * high_values[places])
         met, dot = met[met > item], dot[met > item]
         if len(dot) > top_n:
             keep = ~(dot < np.partition(dot, -top_n)[-top_n] - margin)  # keeps NaN, the greatest value in Spark's order
@@ -236,27 +255,65 @@ def mirrored(sims: DataFrame) -> DataFrame:
     return sims.select(F.inline(F.array(*ends)), "sim")
 
 
+def _scores_of_users(table: pa.Table, top_n: int | None) -> pa.Table:
+    """Score the items near a user's rated ones, user by user; see ``neighbour_scores``.
+
+    A row has one item with its neighbours and with the users of this task who rated it.
+    """
+    rated = table["nbr"].to_numpy()
+    lengths, items = _flat(table["items"])
+    sims = _flat(table["sims"])[1]
+    starts = np.cumsum(lengths) - lengths
+    sizes = table["users"].combine_chunks().value_lengths().to_numpy()
+    users = table["users"].combine_chunks().flatten().dictionary_encode(null_encoding="encode")
+    codes = users.indices.to_numpy()
+    order = np.argsort(codes, kind="stable")
+    rows, ratings = np.repeat(np.arange(len(sizes)), sizes)[order], _flat(table["ratings"])[1][order]
+    firsts = np.unique(codes[order], return_index=True)[1]
+    found = []
+    for own, values in zip(np.split(rows, firsts[1:]), np.split(ratings, firsts[1:]), strict=True):
+        parts = []
+        for k in range(0, len(own), RATINGS_AT_A_TIME):
+            some = own[k:k + RATINGS_AT_A_TIME]
+            places = _places(starts, lengths, some)
+            weights = np.repeat(values[k:k + RATINGS_AT_A_TIME], lengths[some])
+            parts.append(_sums(items[places], sims[places], sims[places] * weights))
+        near, den, num = parts[0] if len(parts) == 1 else _sums(*(np.concatenate(x) for x in zip(*parts, strict=True)))
+        keep = np.flatnonzero(~np.isin(near, rated[own]))
+        if top_n:
+            keep = keep[~(den[keep] <= 0) & ~(num[keep] <= 0)]
+            rank = np.nan_to_num(np.round(num[keep] / den[keep], RANK_DIGITS), nan=np.inf)  # NaN is the greatest value in Spark's order
+            keep = keep[np.lexsort((near[keep], -rank))[:top_n]]
+        found.append((near[keep], den[keep], num[keep]))
+    near, den, num = (np.concatenate(x) for x in zip(*found, strict=True))
+    user = users.dictionary.take(pa.array(np.repeat(np.arange(len(found)), [len(x[0]) for x in found])))
+    return pa.table({"user": user, "item": near, "den": den, "num": num})
+
+
 def neighbour_scores(ratings: DataFrame, sims: DataFrame, user: str = "userId", item: str = "movieId",
-                     rating: str = "rating") -> DataFrame:
+                     rating: str = "rating", top_n: int | None = None) -> DataFrame:
     """``(user, item, den, num)`` summed over each user's rated neighbours of each item that the user has not rated.
 
-    Each rating takes the neighbours of its item along as arrays, in one shuffle by
-    user. The item itself is among them, without a similarity: so a
-    user's rated items are known where the scores are summed.
+    With ``top_n``, only the items with the ``top_n`` greatest positive ``num / den`` of each user, ties by the smaller item.
+
+    Users are dealt out to tasks. An item's neighbours go once to every task that has
+    users who rated it, together with these users and their ratings, in one shuffle.
+    All ratings of a user meet there, so rated items are known where the scores are summed.
     """
-    r = ratings.select(F.col(user).alias("user"), F.col(item).alias("nbr"), F.col(rating).alias("r"))
+    from rivulet.session import ship_package
+    ship_package(ratings.sparkSession)
+    r = ratings.select(F.col(user).alias("user"), F.col(item).alias("nbr"), F.coalesce(F.col(rating).cast("double"), F.lit(0.0)).alias("r"))
     sent = r.count() * NEIGHBOURS
     senders = math.ceil(sent / PAIRS_SENT_PER_TASK) or 1
-    near = (mirrored(sims).repartition(senders, "nbr").groupBy("nbr").agg(F.sort_array(F.collect_list(F.struct("item", "sim"))).alias("l"))
-            .select("nbr", F.concat(F.array("nbr"), F.col("l.item")).alias("items"),
-                    F.concat(F.array(F.lit(None).cast("double")), F.col("l.sim")).alias("sims")))
-    each = r.repartition(senders, "nbr").join(near, "nbr").select("user", "r", "items", "sims").repartition(
-        math.ceil(sent / PAIRS_PER_TASK) or 1, "user").select(
-        "user", "r", "sims", F.posexplode("items").alias("pos", "item"))
-    sim = F.col("sims")[F.col("pos")]
-    return (each.groupBy("user", "item")
-            .agg(F.sum(sim).alias("den"), F.sum(sim * F.col("r")).alias("num"), F.max(sim.isNull()).alias("rated"))
-            .where(~F.col("rated")).drop("rated"))
+    tasks = math.ceil(sent / (PAIRS_PER_TASK * (ROOM_FOR_BEST if top_n else 1))) or 1
+    near = mirrored(sims).repartition(senders, "nbr").groupBy("nbr").agg(F.collect_list(F.struct("item", "sim")).alias("near"))
+    task = F.pmod(F.xxhash64("user"), F.lit(tasks)).cast("int").alias("task")
+    raters = r.repartition(senders, "nbr").groupBy("nbr", task).agg(F.collect_list(F.struct("user", "r")).alias("raters"))
+    return (raters.join(near, "nbr")
+            .select("task", "nbr", F.col("raters.user").alias("users"), F.col("raters.r").alias("ratings"),
+                    F.col("near.item").alias("items"), F.col("near.sim").alias("sims"))
+            .repartitionById(tasks, "task").groupBy("task")
+            .applyInArrow(lambda table: _scores_of_users(table, top_n), f"user {dict(r.dtypes)['user']}, item long, den double, num double"))
 
 
 def recommend_items(ratings: DataFrame, sims: DataFrame, top_n: int | None = 10, user: str = "userId",
@@ -273,7 +330,7 @@ def recommend_items(ratings: DataFrame, sims: DataFrame, top_n: int | None = 10,
     """
     if users is not None:
         ratings = ratings.join(users.select(user), user, "left_semi")
-    scores = neighbour_scores(ratings, sims, user, item, rating)
+    scores = neighbour_scores(ratings, sims, user, item, rating, top_n)
     preds = (scores.where(F.col("den") > 0)
              .select("user", "item", (F.col("num") / F.col("den")).alias("rating_pred"))
              .where(F.col("rating_pred") > 0))
@@ -284,8 +341,8 @@ def recommend_items(ratings: DataFrame, sims: DataFrame, top_n: int | None = 10,
 
 
 def _rank_key():
-    """Prediction rounded to 9 places, so sums taken in a different order still tie."""
-    return F.round(F.col("rating_pred"), 9)
+    """The rounded prediction, so that sums taken in a different order still tie."""
+    return F.round(F.col("rating_pred"), RANK_DIGITS)
 
 
 def recommend_grouped(ratings: DataFrame, recs: DataFrame, user: str = "userId",

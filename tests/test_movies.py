@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -200,6 +201,47 @@ def test_scores_are_shuffled_packed_and_only_once(spark, monkeypatch):
     assert "LeftAnti" not in plan and plan.count("Exchange hashpartitioning(user") == 1
 
 
+def test_scores_of_odd_ratings(spark, monkeypatch):
+    """Repeated, missing and zero ratings and a missing user count as in a plain join, for all items and for the best."""
+    monkeypatch.setattr(C, "PAIRS_PER_TASK", 300)
+    rows = [(u or None, i, None if i == 5 else float((u + i) % 6)) for u in range(12) for i in range(30) if (u * 5 + i) % 4]
+    ratings = spark.createDataFrame(rows + rows[:40] + [(77, 999, 5.0), (78, None, 4.0)], "userId long, movieId long, rating double")
+    sims = spark.createDataFrame([(i, j, 1 / (1 + (i + j) % 3) - 0.4) for i in range(30) for j in range(i + 1, 30, 4)], "p1 long, p2 long, sim double")
+    rated = ratings.select(F.col("userId").alias("user"), F.col("movieId").alias("nbr"), "rating")
+    sums = (rated.join(C.mirrored(sims), "nbr").groupBy("user", "item")
+            .agg(F.sum("sim").alias("den"), F.coalesce(F.sum(F.col("sim") * F.col("rating")), F.lit(0.0)).alias("num")))
+    known = {(r.user, r.nbr) for r in rated.collect()}
+    want = {(r.user, r.item): (r.den, r.num) for r in sums.collect() if (r.user, r.item) not in known}
+    got = {(r.user, r.item): (r.den, r.num) for r in C.neighbour_scores(ratings, sims).collect()}
+    assert got.keys() == want.keys() and None in {u for u, _ in got}
+    assert all(got[k] == pytest.approx(want[k]) for k in want)
+    ranked = {}
+    for (u, i), (den, num) in want.items():
+        if den > 1e-12 and num > 1e-12:
+            ranked.setdefault(u, []).append((-round(num / den, 9), i))
+    best = {(u, i) for u, items in ranked.items() for _, i in sorted(items)[:3]}
+    assert {(r.user, r.item) for r in C.recommend_items(ratings, sims, 3).collect()} == best
+
+
+def test_neighbours_go_once_to_each_task(spark):
+    """Two hundred users who rated the same items get their neighbours in one row per item, not one per rating."""
+    ratings = spark.range(4000).selectExpr("id % 200 as userId", "id div 200 as movieId", "1.0D + id % 5 as rating")
+    sims = spark.createDataFrame([(i, i + 20, 0.5) for i in range(20)], "p1 long, p2 long, sim double")
+    scores = C.neighbour_scores(ratings, sims, top_n=10)
+    assert scores.count() == 200 * 10
+    assert "FlatMapGroupsInArrow" in scores._jdf.queryExecution().executedPlan().toString()
+
+
+def test_long_histories_are_scored_in_parts(monkeypatch):
+    table = pa.table({"nbr": [1, 2, 3], "users": [[7], [7, 8], [7]], "ratings": [[2.0], [3.0, 1.0], [4.0]],
+                      "items": [[4, 5], [4, 3], [5, 2]], "sims": [[0.5, 1.0], [0.25, 1.0], [0.5, 1.0]]})
+    whole = C._scores_of_users(table, None)
+    monkeypatch.setattr(C, "RATINGS_AT_A_TIME", 1)
+    assert C._scores_of_users(table, None) == whole
+    assert whole.to_pylist() == [{"user": 7, "item": 4, "den": 0.75, "num": 1.75}, {"user": 7, "item": 5, "den": 1.5, "num": 4.0},
+                                 {"user": 8, "item": 3, "den": 1.0, "num": 1.0}, {"user": 8, "item": 4, "den": 0.25, "num": 0.25}]
+
+
 def test_tasks_send_a_bounded_number_of_neighbours(spark, monkeypatch):
     """100 ratings with room for 40 neighbours each are sent by 4 tasks; both sides of the join are dealt out once."""
     monkeypatch.setattr(C, "PAIRS_SENT_PER_TASK", 1000)
